@@ -1,0 +1,112 @@
+"""Training rows held as NumPy blocks on the executors, from one boosting pass to the next."""
+
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from cabstand.functions.numbers import is_finite
+from cabstand.operators.splits import TRAIN, in_subset
+from cabstand.scratch import enable_checkpoints
+
+# Shards are kept large enough to shape a tree, and small enough for one task's memory.
+MIN_SHARD_ROWS = 1_500
+MAX_SHARD_ROWS = 500_000
+
+PASSES_PER_CHECKPOINT = 10
+
+Report = TypeVar("Report")
+
+
+class Shard(NamedTuple):
+    """A random part of the rows, its train rows first, and the leaves they last reached."""
+
+    number: int
+    columns: dict[str, np.ndarray]
+    residual: np.ndarray
+    train_rows: int
+    reached: Sequence[np.ndarray] = ()
+
+
+class ShardedRows:
+    """A split table dealt into shards, whose residuals start at the label minus its train mean.
+
+    The shards are an RDD because each pass replaces whole arrays in the task that holds them.
+    A lost shard is recomputed from the last checkpoint, as every pass is deterministic.
+    """
+
+    def __init__(
+        self, split: DataFrame, features: Sequence[str], label: Column, wanted: int, seed: int
+    ) -> None:
+        enable_checkpoints(split.sparkSession)
+        rows = split.select(
+            *(F.expr(f"double(`{name}`) AS `{name}`") for name in features),
+            label.cast("double").alias("_label"),
+            in_subset(TRAIN).alias("_trains"),
+        ).where(is_finite(F.col("_label")))
+        self.train_rows, self.validation_rows, mean = rows.selectExpr(
+            "count_if(_trains)", "count_if(NOT _trains)", "avg(_label) FILTER (WHERE _trains)"
+        ).first()
+        if not (features and self.train_rows and self.validation_rows):
+            raise ValueError("boosting needs a feature, and labelled rows in both subsets")
+
+        # Single precision drops the last digits, which vary with the order of summation.
+        self.mean_label = float(np.float32(mean))
+        total = self.train_rows + self.validation_rows
+        self.shard_count = max(math.ceil(total / MAX_SHARD_ROWS), min(wanted, total // MIN_SHARD_ROWS))
+        self._shards = _deal(rows, list(features), self.mean_label, self.shard_count, seed)
+        self._cached: RDD | None = None
+        self._passes = 0
+
+    def advance(
+        self,
+        visit: Callable[[Shard], tuple[Shard, Report]],
+        combine: Callable[[Report, Report], Report],
+    ) -> Report:
+        """Replace every shard by what ``visit`` makes of it, and combine the visits' reports."""
+        visited = self._shards.map(visit).persist(StorageLevel.MEMORY_AND_DISK)
+        self._passes += 1
+        if self._passes % PASSES_PER_CHECKPOINT == 0:
+            visited.checkpoint()
+        report = visited.values().treeReduce(combine, depth=max(math.ceil(math.log(self.shard_count, 64)), 1))
+        self.close()
+        self._shards, self._cached = visited.keys(), visited
+        return report
+
+    def close(self) -> None:
+        """Release the executors' copies of the shards."""
+        if self._cached is not None:
+            self._cached.unpersist()
+
+
+def _deal(rows: DataFrame, features: list[str], mean: float, shard_count: int, seed: int) -> RDD:
+    """Deal rows to shards by a hash of their values, and the copies of a row round the table."""
+    start = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(shard_count))
+    dealt = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"), start.alias("_start"))
+        .withColumn("_turn", F.expr(f"explode(sequence(1, least(_copies, {shard_count})))"))
+        .selectExpr(
+            *(f"`{name}`" for name in rows.columns),
+            f"int((_start + _turn) % {shard_count}) AS _shard",
+            f"(_copies - _turn) DIV {shard_count} + 1 AS _copies",
+        )
+    )
+
+    def pack(table: pa.Table) -> pa.Table:
+        ordered = table.sort_by([(name, "descending") for name in ("_trains", "_label", *features)])
+        block = np.stack([ordered[name].to_numpy() for name in (*features, "_label", "_trains")])
+        block = block.repeat(ordered["_copies"].to_numpy(), axis=1)
+        return pa.table({"number": table["_shard"][:1], "block": [block.tobytes()]})
+
+    def unpack(packed: Row) -> Shard:
+        *columns, labels, trains = np.frombuffer(packed.block).reshape(len(features) + 2, -1)
+        return Shard(packed.number, dict(zip(features, columns)), labels - mean, int(trains.sum()))
+
+    by_shard = dealt.repartitionById(shard_count, "_shard").groupBy("_shard")
+    return by_shard.applyInArrow(pack, "number int, block binary").rdd.map(unpack)

@@ -1,0 +1,52 @@
+"""Connected components of a graph of any size."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabstand.scratch import collect_if_small, materialize
+from cabstand.spatial.arrays import spanning_forest
+
+MAX_LOCAL_EDGES = 250_000
+
+
+def connected_components(
+    edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES, seed: int = 0
+) -> DataFrame:
+    """For edges between long ids ``a`` and ``b``: each ``node`` and the id of its ``component``.
+
+    A node that names its own component may be left out, as :func:`relabel` expects. A large graph
+    is first shrunk by random mating: each node tosses a coin, and tails merge into a neighbouring
+    head. That removes at least a quarter of the nodes per step, on chains as on stars.
+    """
+    edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    small = collect_if_small(edges, max_local_edges)
+    if small is not None:
+        nodes, (a, b) = np.unique(np.stack([small["a"], small["b"]]), return_inverse=True)
+        _, component = spanning_forest(a, b, len(nodes))
+        found = pa.table({"node": nodes, "component": nodes[component]})
+        return edges.sparkSession.createDataFrame(found, "node long, component long")
+
+    edges = materialize(edges)
+    mates = materialize(
+        both_ways(edges)
+        .where(f"xxhash64(a, {seed}) < 0 AND xxhash64(b, {seed}) >= 0")
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.min("b").alias("component"))
+    )
+    rest = connected_components(relabel(edges, mates, "a", "b"), max_local_edges, seed + 1)
+    return materialize(relabel(mates, rest, "component").unionByName(rest))
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge once from ``a`` to ``b`` and once the other way round."""
+    return edges.unionByName(edges.withColumns({"a": F.col("b"), "b": F.col("a")}))
+
+
+def relabel(df: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Replace the node ids in ``columns`` by their components. Unlisted nodes stay as they are."""
+    for name in columns:
+        joined = df.join(components.selectExpr(f"node AS {name}", "component AS _new"), name, "left")
+        df = joined.withColumn(name, F.coalesce("_new", name)).select(*df.columns)
+    return df
