@@ -120,3 +120,10 @@ class TreeEnsemble:
             return df.withColumn(PREDICTION, self.tree_sum(df))
         on_log_scale = df.withColumn("pred_log", self.tree_sum(df))
         return on_log_scale.withColumn(PREDICTION, F.expm1("pred_log"))
+
+
+def predict_with_each(models: Mapping[int, TreeEnsemble], df: DataFrame) -> DataFrame:
+    """One row per row of ``df`` and ``model_version``, from a single read of ``df``."""
+    scores = F.array(*(F.struct(F.lit(no), model.seconds(df)) for no, model in models.items()))
+    layout = f"array<struct<model_version: int, {PREDICTION}: double>>"
+    return df.select("*", F.inline(scores.cast(layout)))

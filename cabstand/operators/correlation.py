@@ -17,6 +17,11 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return dict(zip(columns, means.first(), strict=True))
 
 
+def centred(name: str, centre: float) -> str:
+    """SQL for a column's distance from ``centre``; null where the column is not finite."""
+    return f"({_finite(name)} - ({centre!r}D))"
+
+
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair: ``n`` rows and their correlation ``r``, null if either side is constant there.
 
@@ -26,11 +31,11 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     columns = sorted({name for pair in pairs for name in pair})
     means = column_means(df, columns)
     slot = {name: f"c{index}" for index, name in enumerate(columns)}
-    centred = df.selectExpr(*(f"{_finite(c)} - ({means[c]!r}D) AS {slot[c]}" for c in columns))
+    offsets = df.selectExpr(*(f"{centred(name, means[name])} AS {slot[name]}" for name in columns))
 
     pattern = [F.expr(f"{name} IS NULL") for name in slot.values()]
     sums = ", ".join(_pair_sums(slot[a], slot[b]) for a, b in pairs)
-    by_pattern = centred.groupBy(*pattern).agg(F.expr(f"array({sums}) AS pairs"))
+    by_pattern = offsets.groupBy(*pattern).agg(F.expr(f"array({sums}) AS pairs"))
     by_pair = (
         by_pattern.selectExpr("posexplode(pairs) AS (pair_no, sums)")
         .select("pair_no", "sums.*")

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.times import month_name
 from cabstand.operators.columns import (
     MEASURE,
     VALUE,
@@ -73,7 +74,7 @@ def count_trips(df: DataFrame, by: str) -> DataFrame:
 def profile_groups(
     df: DataFrame,
     by: Sequence[str],
-    means: Mapping[str, str | Column] = TRIP_MEANS,
+    means: Mapping[str, str] = TRIP_MEANS,
     medians: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per group: ``trip_count``, and means and exact medians under the names given to them."""
@@ -90,6 +91,18 @@ def profile_groups(
     return profile.unionByName(middles, allowMissingColumns=True).groupBy(*by).agg(*figures)
 
 
+def quartiles_by_period(df: DataFrame, column: str, rank_error: float) -> DataFrame:
+    """Approximate quartiles per date, per month and over ``all`` dated rows, in one pass."""
+    day = F.col(PICKUP_DATE)
+    periods = F.explode(F.array(day.cast("string"), month_name(day), F.lit("all")))
+    return (
+        df.where(day.isNotNull())
+        .select(periods.alias("period"), column)
+        .groupBy("period")
+        .agg(F.count(column).alias("n"), *approximate_quantiles(F.col(column), rank_error))
+    )
+
+
 def daily_totals(features: DataFrame) -> DataFrame:
     """Per pickup date, the figures by which two states of a feature store are reconciled."""
     return features.groupBy(PICKUP_DATE).agg(

@@ -25,9 +25,10 @@ def in_subset(name: str) -> Column:
     return F.col(SUBSET) == name
 
 
-def labelled_rows(df: DataFrame, label: str = LABEL, time_column: str = PICKUP_TIME) -> DataFrame:
-    """The rows that have a label, with their time parsed; unreadable times become null."""
-    labelled = drop_unlabelled(df, label)
+def training_rows(df: DataFrame, label: str = LABEL, time_column: str = PICKUP_TIME) -> DataFrame:
+    """The id, time, label and features of the labelled rows. Unreadable times become null."""
+    needed = {"id", time_column, label, *feature_columns(df, label)}
+    labelled = drop_unlabelled(df, label).select(*(name for name in df.columns if name in needed))
     if time_column not in df.columns:
         return labelled
     return with_parsed_time(labelled, time_column, strict=False)
@@ -35,10 +36,9 @@ def labelled_rows(df: DataFrame, label: str = LABEL, time_column: str = PICKUP_T
 
 def training_matrix(df: DataFrame, label: str = LABEL, time_column: str = PICKUP_TIME) -> DataFrame:
     """Labelled rows numbered in time order, with their numeric features as one array."""
-    labelled = labelled_rows(df, label, time_column)
-    features = feature_columns(labelled, label)
-    kept = [name for name in df.columns if name in ("id", time_column, label, *features)]
-    numbered = number_rows(labelled.select(*kept), time_order(df, time_column))
+    rows = training_rows(df, label, time_column)
+    features = feature_columns(rows, label)
+    numbered = number_rows(rows, time_order(rows, time_column))
     return numbered.rows.select(
         ROW_NO,
         "id",

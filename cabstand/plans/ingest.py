@@ -41,7 +41,7 @@ def convert_csv_leniently(
     spark: SparkSession, csv_path: str, output: str, partitions: int = 8
 ) -> None:
     """Like :func:`convert_csv`, but with unfit values made null and every number a double."""
-    _replace_table(read_widened(spark, csv_path, partitions), output)
+    _replace_table(read_widened(CsvFiles.at(spark, csv_path), partitions=partitions), output)
 
 
 def _replace_table(records: DataFrame, output: str) -> None:

@@ -58,3 +58,13 @@ CSV_LINES = StructType(
         StructField("line_text", StringType()),
     ]
 )
+
+CSV_REJECTS = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("reason", StringType()),
+        StructField("bad_column", StringType()),
+        StructField("line_text", StringType()),
+    ]
+)

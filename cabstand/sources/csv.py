@@ -5,6 +5,7 @@ One line is one record. Empty lines are skipped, and an empty first line means n
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -83,7 +84,7 @@ class CsvFiles:
 
     def infer_schema(self, time_columns: Sequence[str] = TIME_COLUMNS) -> StructType:
         """For files of any layout: every named column, typed by all of its values."""
-        records = HeadedLines(self._records(self._headed.lines), *self._layout())
+        records = replace(self._headed, lines=self._records(self._headed.lines))
         by_name = records.field_classes().groupBy("column_name")
         totals = by_name.agg(
             F.min("column_no").alias("place"), *(F.sum(name).alias(name) for name in FIELD_CLASSES)
@@ -116,9 +117,6 @@ class CsvFiles:
             rows = rows.orderBy("file_name", "line_no").limit(limit)
         return rows.select(*schema.names)
 
-    def _layout(self) -> tuple[DataFrame, str]:
-        return self._headed.headers, self._headed.separator
-
     def _parse(self, schema: StructType) -> DataFrame:
         # An accepted line's text is of no further use, so it is left out of the scratch table.
         text = F.when(~is_accepted() | (F.col("line_text") == ""), F.col("line_text"))
@@ -143,12 +141,14 @@ class CsvFiles:
 
 
 def read_widened(
-    spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS, limit: int | None = None
+    files: CsvFiles,
+    schema: StructType | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Read trip files leniently into ``partitions`` even parts, with every number a double."""
-    files = CsvFiles.at(spark, path)
+    """Read files leniently into ``partitions`` even parts, with every number a double."""
     widened = [
         StructField(field.name, DoubleType()) if isinstance(field.dataType, IntegralType) else field
-        for field in files.trip_schema()
+        for field in schema or files.trip_schema()
     ]
     return files.read_leniently(StructType(widened), limit).repartition(partitions)

@@ -21,7 +21,7 @@ def write_parquet(
     mode = "overwrite" if overwrite else "append" if partition_by else "errorifexists"
     writer = partitioned_writer(df, partition_by) if partition_by else df.write
     writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
-    record_schema(df, path)
+    record_schema(df.sparkSession, path, df.schema)
 
 
 def partitioned_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
@@ -29,9 +29,9 @@ def partitioned_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter
     return df.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
-def record_schema(df: DataFrame, path: str) -> None:
-    """Save the layout of ``df`` as that of the table at ``path``, unless it already has one."""
-    (SharedPath(df.sparkSession, path) / SCHEMA_FILE).create_json(df.schema.jsonValue())
+def record_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Save the layout of the table at ``path``, unless it already has one."""
+    (SharedPath(spark, path) / SCHEMA_FILE).create_json(schema.jsonValue())
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstand.schema import PICKUP_DATE
 from cabstand.scratch import collect_bounded
@@ -90,16 +91,19 @@ class FeatureStore:
 
     def prepare_for_change(self) -> None:
         """Finish any rewrite that was stopped midway, and refuse a store that a stream fills."""
-        if self.is_streamed():
+        if self._folder(_STREAM_LOG).exists():
             raise ValueError(f"{self.path} is filled by a stream, which would hide other writes")
         entries = set(self._folder(_JOURNAL).names())
         for name, _, state in (entry.rpartition(".") for entry in entries):
             if state == "begun" and f"{name}.done" not in entries:
                 self._finish_rewrite(name)
 
-    def is_streamed(self) -> bool:
-        """Whether a stream fills this store. Readers then see only the files the stream logged."""
-        return self._folder(_STREAM_LOG).exists()
+    def reserve_for_stream(self, schema: StructType) -> None:
+        """Hand the store to a stream. Readers then see only the files that the stream logs."""
+        names = SharedPath(self.spark, self.path).names()
+        if _STREAM_LOG not in names and any(name[0] not in "_." for name in names):
+            raise ValueError(f"{self.path} holds rows written in batch, which a stream would hide")
+        record_schema(self.spark, self.path, schema)
 
     def _finish_rewrite(self, name: str) -> None:
         journal = self._folder(_JOURNAL)
@@ -114,7 +118,7 @@ class FeatureStore:
     def _swap_in(self, features: DataFrame) -> None:
         writer = partitioned_writer(features, [PICKUP_DATE])
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        record_schema(features, self.path)
+        record_schema(self.spark, self.path, features.schema)
 
     def _folder(self, name: str) -> SharedPath:
         return SharedPath(self.spark, self.path) / name

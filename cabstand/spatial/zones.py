@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def _fit_centres(points: DataFrame, zones: int, seed: int) -> list[Centre]:
     partitions = max(math.ceil(count / POINTS_PER_PARTITION), MIN_PARTITIONS)
     laid_out = points.repartition(partitions, "y", "x").sortWithinPartitions("y", "x")
     estimator = KMeans(k=zones, weightCol="weight", seed=seed, solver="row")
-    model = estimator.fit(laid_out.withColumn("features", F.array("y", "x")))
+    model = estimator.fit(laid_out.withColumn("features", array_to_vector(F.array("y", "x"))))
     return [_rounded(centre) for centre in model.clusterCenters()]
 
 
