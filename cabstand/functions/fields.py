@@ -31,26 +31,24 @@ TIME_FORM = DATE_FORM + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def split_fields(line: Column, separator: str = ",") -> Column:
-    """Split a line at the separators outside double quotes. Fields keep their quotes."""
+    """Split a line at the separators outside double quotes, and unquote the fields."""
     if len(separator) != 1 or separator == '"':
         raise ValueError(f"not a usable field separator: {separator!r}")
     mark = re.escape(separator)
     # Possessive quantifiers keep the match linear, and off the stack, on very long lines.
     field = rf'{mark}((?:[^{mark}"]++|"[^"]*+"?)*+)'
     quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, mark))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, mark))
 
 
-def unquote(field: Column) -> Column:
-    """Take the enclosing double quotes off a field and undo the doubling of those inside."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def is_missing(text: Column) -> Column:
+    """Whether a field stands for a missing value."""
+    return text.isin(*MISSING_TOKENS)
 
 
-def is_missing(text: Column) -> Column:
-    """Whether an unquoted field is absent or stands for a missing value."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+def unless_missing(text: Column) -> Column:
+    """A field, or null if it stands for a missing value."""
+    return F.when(~is_missing(text), text)
 
 
 def has_form(text: Column, form: str) -> Column:
@@ -59,18 +57,25 @@ def has_form(text: Column, form: str) -> Column:
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:
-    """An unquoted field as ``data_type``; null if it is missing or unfit. Nothing is trimmed."""
+    """A field as ``data_type``, or null if it is unfit. Nothing is trimmed."""
     match data_type:
         case StringType():
-            return F.when(~is_missing(text), text)
+            return text
         case IntegralType():
             digits = F.substring_index(text, ".", 1)
             return F.when(has_form(text, WHOLE_NUMBER_FORM), digits.try_cast(data_type))
         case FractionalType():
-            number = text.try_cast(data_type)
-            return F.when(has_form(text, DECIMAL_FORM) & is_finite(number), number)
+            number = F.when(has_form(text, DECIMAL_FORM), text).cast(data_type)
+            return F.when(is_finite(number), number)
         case DateType():
             return F.when(has_form(text, DATE_FORM), text.try_cast(data_type))
         case TimestampNTZType():
             return F.when(has_form(text, TIME_FORM), text.try_cast(data_type))
     raise TypeError(f"cannot read {data_type.simpleString()} from CSV")
+
+
+def _unquote(field: Column) -> Column:
+    """Take the enclosing double quotes off a field and undo the doubling of those inside."""
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -16,6 +16,7 @@ from cabstand.schema import LABEL, PREDICTION
 
 ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 8
+HISTOGRAM_MEGABYTES = 64
 
 # MLlib refuses missing features. A value below all real ones lets a tree set them apart.
 _MISSING = "-1e30D"
@@ -68,7 +69,8 @@ def fit_forest(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
-        maxMemoryInMB=48,
+        maxMemoryInMB=HISTOGRAM_MEGABYTES,
+        cacheNodeIds=True,
         featureSubsetStrategy="all",
         seed=settings.seed,
     )

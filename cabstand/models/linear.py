@@ -47,7 +47,8 @@ def fit_least_squares(train: DataFrame, features: Sequence[str], label: str = LA
     MLlib's solver falls back to an iterative estimate on dependent features; this stays exact.
     """
     centres = column_means(train, [*features, label])
-    return _solve(train.agg(F.expr(_product_sums(centres))).first()[0], centres)
+    [sums] = _product_sums(train, centres).first()
+    return _solve(sums, centres)
 
 
 def fit_lines(df: DataFrame, by: Sequence[str], feature: str, label: str = LABEL) -> DataFrame:
@@ -84,10 +85,10 @@ def backtest_by_month(
     month = month_name(F.col(PICKUP_TIME)).alias("validation_month")
     rows = df.where(F.isnotnull(PICKUP_TIME)).select(month, *features, label)
     centres = column_means(rows, [*features, label])
-    monthly = rows.groupBy("validation_month").agg(F.expr(f"{_product_sums(centres)} AS sums"))
+    monthly = collect_bounded(_product_sums(rows, centres, ["validation_month"]), MAX_MONTHS, "months")
 
     fits, earlier = [], np.zeros((len(centres) + 1,) * 2)
-    for row in collect_bounded(monthly, MAX_MONTHS, "months").sort_by("validation_month").to_pylist():
+    for row in monthly.sort_by("validation_month").to_pylist():
         count = int(earlier[0, 0])
         if count >= max(min_rows, 1):
             model = _solve(earlier, centres)
@@ -121,12 +122,19 @@ def _formula(intercept: str, weights: Mapping[str, str], centres: Mapping[str, f
     return " + ".join([intercept, *terms])
 
 
-def _product_sums(centres: Mapping[str, float]) -> str:
-    """An aggregate for the matrix of summed products of 1, the centred features and the label."""
-    terms = ["1D", *(_offset(name, centre) for name, centre in centres.items())]
-    # Writing each product one way round lets Spark compute it once for both halves.
-    rows = (", ".join(f"sum({min(a, b)} * {max(a, b)})" for b in terms) for a in terms)
-    return f"array({', '.join(f'array({row})' for row in rows)})"
+def _product_sums(df: DataFrame, means: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the matrix ``sums`` of the products of 1 and the columns less their ``means``."""
+    offsets = {f"c{index}": F.expr(_offset(*column)) for index, column in enumerate(means.items())}
+
+    def entry(first: str, second: str) -> str:
+        # Spark generates code for at most 100 aggregates, so none is spent on a known value:
+        # a product is written one way round, and offsets sum to zero over the whole table.
+        first, second = sorted((first, second))
+        return "0D" if first == "1D" != second and not by else f"sum({first} * {second})"
+
+    terms = ["1D", *offsets]
+    rows = (f"array({', '.join(entry(first, second) for second in terms)})" for first in terms)
+    return df.withColumns(offsets).groupBy(*by).agg(F.expr(f"array({', '.join(rows)}) AS sums"))
 
 
 def _solve(product_sums: Sequence[Sequence[float]], centres: Mapping[str, float]) -> LinearModel:
@@ -137,8 +145,8 @@ def _solve(product_sums: Sequence[Sequence[float]], centres: Mapping[str, float]
     means, products = moments[0, 1:], moments[1:, 1:]
     covariance = products - np.outer(means, means)
     variance = covariance.diagonal()[:-1]
-    varies = variance > _NEGLIGIBLE * products.diagonal()[:-1]
-    scale = np.where(varies, variance, np.inf) ** -0.5
+    magnitude = products.diagonal()[:-1] + [centres[name] ** 2 * 1e-6 for name in features]
+    scale = np.where(variance > _NEGLIGIBLE * magnitude, variance, np.inf) ** -0.5
 
     correlation = covariance[:-1, :-1] * np.outer(scale, scale)
     solution, _, rank, _ = np.linalg.lstsq(correlation, covariance[:-1, -1] * scale, _NEGLIGIBLE)

@@ -1,15 +1,16 @@
 """Tree ensembles: their table form, and scoring with them."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.models.routing import EMPTY_LEAF, Node, Router, Tree, leaves_of
 from cabstand.operators.columns import numeric_columns, small_table
 from cabstand.schema import PREDICTION
 from cabstand.scratch import collect_bounded
@@ -17,49 +18,14 @@ from cabstand.scratch import collect_bounded
 # A model is sent to every task, so its size is checked when it is loaded.
 MAX_MODEL_NODES = 2_000_000
 
+# A router's tables grow with the square of its trees.
+TREES_PER_ROUTER = 64
+
 NODE_COLUMNS = (
     "tree_no int, node_no long, feature string, node_value double, categories array<double>"
 )
 
 
-class Node(NamedTuple):
-    """A test of ``feature``, or a leaf worth ``value`` if there is no feature.
-
-    A row goes right if its feature is above ``value`` or, for an unordered feature, is one of
-    ``categories``. All other rows go left, also those where the feature is missing.
-    """
-
-    feature: str | None
-    value: float
-    categories: list[float] | None = None
-
-
-# Nodes by number. The root is 1, the children of n are 2n and 2n + 1, and absent nodes are worth 0.
-Tree = dict[int, Node]
-EMPTY_LEAF = Node(None, 0.0)
-
-
-def find_leaves(
-    tree: Tree, columns: Mapping[str, np.ndarray], rows: int
-) -> tuple[list[int], np.ndarray]:
-    """The tree's leaf numbers, and for each row the place in that list of the leaf it reaches."""
-    leaves = []
-    index_type = np.min_scalar_type(len(tree) + 1).type
-
-    def descend(number: int) -> np.ndarray:
-        node = tree.get(number, EMPTY_LEAF)
-        if node.feature is None:
-            leaves.append(number)
-            return index_type(len(leaves) - 1)
-        values = columns[node.feature]
-        goes_right = np.isin(values, node.categories) if node.categories else values > node.value
-        left, right = descend(2 * number), descend(2 * number + 1)
-        # Arithmetic on small integers is several times faster than np.where.
-        return left + goes_right.view(np.uint8) * (right - left)
-
-    return leaves, np.broadcast_to(descend(1), rows)
-
-
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A sum of regression trees. With ``log_target`` the sum is ln(1 + seconds)."""
@@ -97,18 +63,12 @@ class TreeEnsemble:
         present = [name for name in numeric_columns(df) if name in tested]
 
         @F.arrow_udf("double")
-        def sum_trees(*batch: pa.Array) -> pa.Array:
-            rows = len(batch[0])
-            columns = dict.fromkeys(tested, np.full(rows, np.nan))
-            columns.update(zip(present, (array.to_numpy(zero_copy_only=False) for array in batch)))
-            total = np.zeros(rows)
-            for tree in trees:
-                leaves, reached = find_leaves(tree, columns, rows)
-                total += np.take([tree.get(leaf, EMPTY_LEAF).value for leaf in leaves], reached)
-            return pa.array(total)
-
-        # A constant stands in when no column is tested, as the batch must still have a length.
-        return sum_trees(*([F.expr(f"double(`{name}`)") for name in present] or [F.lit(0.0)]))
+        def sum_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            return _sum_trees(trees, present, batches)
+
+        # Constants pad the arguments to two, so that a batch is always a tuple and has a length.
+        arguments = [F.expr(f"double(`{name}`)") for name in present]
+        return sum_trees(*arguments, *(F.lit(0.0) for _ in range(len(present), 2)))
 
     def seconds(self, df: DataFrame) -> Column:
         """The predicted duration in seconds for each row of ``df``."""
@@ -127,3 +87,17 @@ def predict_with_each(models: Mapping[int, TreeEnsemble], df: DataFrame) -> Data
     scores = F.array(*(F.struct(F.lit(no), model.seconds(df)) for no, model in models.items()))
     layout = f"array<struct<model_version: int, {PREDICTION}: double>>"
     return df.select("*", F.inline(scores.cast(layout)))
+
+
+def _sum_trees(
+    trees: Sequence[Tree], names: Sequence[str], batches: Iterator[tuple[pa.Array, ...]]
+) -> Iterator[pa.Array]:
+    routers = [Router(block) for block in batched(trees, TREES_PER_ROUTER)]
+    worth = [np.array([tree.get(n, EMPTY_LEAF).value for n in leaves_of(tree)]) for tree in trees]
+    for batch in batches:
+        columns = {name: array.to_numpy(zero_copy_only=False) for name, array in zip(names, batch)}
+        total = np.zeros(len(batch[0]))
+        routes = chain.from_iterable(router.route(columns, len(total)) for router in routers)
+        for leaf_values, reached in zip(worth, routes):
+            total += leaf_values.take(reached)
+        yield pa.array(total)

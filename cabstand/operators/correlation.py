@@ -10,6 +10,9 @@ from cabstand.operators.columns import numeric_columns, small_table
 from cabstand.operators.ordering import first_rows
 from cabstand.schema import CALENDAR_FEATURES, LABEL
 
+# A spread this small next to the sum of squares that it came from is rounding error.
+_NEGLIGIBLE = 1e-9
+
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The mean of each column's finite values, or 0 if it has none."""
@@ -33,9 +36,9 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     slot = {name: f"c{index}" for index, name in enumerate(columns)}
     offsets = df.selectExpr(*(f"{centred(name, means[name])} AS {slot[name]}" for name in columns))
 
-    pattern = [F.expr(f"{name} IS NULL") for name in slot.values()]
+    pattern = F.array(*map(F.isnull, slot.values()))
     sums = ", ".join(_pair_sums(slot[a], slot[b]) for a, b in pairs)
-    by_pattern = offsets.groupBy(*pattern).agg(F.expr(f"array({sums}) AS pairs"))
+    by_pattern = offsets.groupBy(pattern).agg(F.expr(f"array({sums}) AS pairs"))
     by_pair = (
         by_pattern.selectExpr("posexplode(pairs) AS (pair_no, sums)")
         .select("pair_no", "sums.*")
@@ -43,10 +46,11 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         .groupBy("pair_no")
         .agg(
             F.sum("n").alias("n"),
-            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"),
             F.expr("sum(ab) - sum(a) * sum(b) / sum(n) AS together"),
             F.expr("sum(aa) - sum(a) * sum(a) / sum(n) AS spread_a"),
             F.expr("sum(bb) - sum(b) * sum(b) / sum(n) AS spread_b"),
+            F.sum("aa").alias("aa"),
+            F.sum("bb").alias("bb"),
         )
     )
     named = small_table(
@@ -54,11 +58,12 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         [(index, *pair) for index, pair in enumerate(pairs)],
         "pair_no int, feature_a string, feature_b string",
     )
+    both_vary = f"spread_a > {_NEGLIGIBLE} * aa AND spread_b > {_NEGLIGIBLE} * bb"
     return named.join(by_pair, "pair_no", "left").selectExpr(
         "feature_a",
         "feature_b",
         "coalesce(n, 0) AS n",
-        "if(both_vary, try_divide(together, sqrt(spread_a * spread_b)), NULL) AS r",
+        f"if({both_vary}, try_divide(together, sqrt(spread_a * spread_b)), NULL) AS r",
     )
 
 
@@ -83,7 +88,6 @@ def _finite(name: str) -> str:
 
 def _pair_sums(a: str, b: str) -> str:
     return f"""struct(
-        count(*) AS n, sum({a} * {b}) AS ab,
-        sum({a}) AS a, sum({a} * {a}) AS aa, min({a}) AS low_a, max({a}) AS high_a,
-        sum({b}) AS b, sum({b} * {b}) AS bb, min({b}) AS low_b, max({b}) AS high_b
+        count(*) AS n, sum({a}) AS a, sum({b}) AS b,
+        sum({a} * {a}) AS aa, sum({a} * {b}) AS ab, sum({b} * {b}) AS bb
     )"""

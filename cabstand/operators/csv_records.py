@@ -43,26 +43,28 @@ class HeadedLines:
         ``extra_fields`` is the line's field count minus its header's. ``bad_column`` names the
         leftmost column whose field is neither missing nor fit for its type.
         """
-        places = F.array(*(F.array_position(self._header_names(), name) for name in schema.names))
-        split = self._split(places.cast("array<int>").alias("_places"))
-        texts = [
-            fields.unquote(F.expr(f"get(_fields, _places[{index}] - 1)"))
-            for index in range(len(schema))
-        ]
-        picked = _with_fixed_column(split, "_texts", F.array(*texts))
-
-        values, faults = [], []
-        for index, field in enumerate(schema):
-            text = F.expr(f"_texts[{index}]")
-            values.append(fields.parse_field(text, field.dataType).alias(field.name))
-            unfit = F.isnull(F.col("_values")[field.name]) & ~fields.is_missing(text)
-            fault = F.struct(F.expr(f"_places[{index}] AS place"), F.lit(field.name).alias("name"))
-            faults.append(F.when(unfit, fault))
-        return _with_fixed_column(picked, "_values", F.struct(*values)).select(
+        names = F.lit(schema.names)
+        places = F.transform(names, lambda name: F.array_position("_names", name).cast("int"))
+        texts = F.transform("_places", lambda at: fields.unless_missing(F.get("_fields", at - 1)))
+        picked = self._split(places.alias("_places")).withColumns(
+            {"_texts": texts, "_extra": F.expr("size(_fields) - coalesce(_width, 0)")}
+        )
+
+        values = {
+            f"_value_{index}": fields.parse_field(F.expr(f"get(_texts, {index})"), field.dataType)
+            for index, field in enumerate(schema)
+        }
+        typed = picked.withColumns(values).withColumn("_unread", F.array(*map(F.isnull, values)))
+
+        bad_places = "filter(_places, (place, i) -> _unread[i] AND _texts[i] IS NOT NULL)"
+        leftmost = F.expr(f"int(array_position(_places, array_min({bad_places})))")
+        # Catalyst would copy the whole parse into every filter on a plain column. A generator,
+        # here of a single row, keeps such filters after it.
+        checks = F.inline_outer(F.array(F.struct("_extra", F.element_at(names, leftmost))))
+        return typed.select(
             *self.lines.columns,
-            "_values.*",
-            F.expr("size(_fields) - coalesce(_width, 0) AS extra_fields"),
-            F.array_min(F.array(*faults))["name"].alias("bad_column"),
+            *(F.col(value).alias(name) for value, name in zip(values, schema.names)),
+            checks.alias("extra_fields", "bad_column"),
         )
 
     def field_classes(self) -> DataFrame:
@@ -80,8 +82,7 @@ class HeadedLines:
         counts = (
             self._split()
             .where("size(_fields) = _width")
-            .select("file_name", F.posexplode("_fields"))
-            .withColumn("text", fields.unquote(F.col("col")))
+            .select("file_name", F.posexplode("_fields").alias("pos", "text"))
             .select("file_name", F.expr("pos + 1 AS column_no"), first_fit.alias("class"))
             .groupBy("file_name", "column_no")
             .agg(*(F.expr(f"count_if(class = {i}) AS {c}") for i, c in enumerate(FIELD_CLASSES)))
@@ -90,15 +91,15 @@ class HeadedLines:
         return columns.fillna(0, list(FIELD_CLASSES))
 
     def _header_names(self) -> Column:
-        return F.transform(fields.split_fields(F.col("header"), self.separator), fields.unquote)
+        return fields.split_fields(F.col("header"), self.separator)
 
     def _split(self, *per_file: Column) -> DataFrame:
-        """The lines with their ``_fields``, their header's ``_width`` and other facts about it."""
-        width = F.array_size(self._header_names()).alias("_width")
-        layouts = Lookup(self.headers.select("file_name", width, *per_file))
+        """The lines with their ``_fields``, their header's ``_names`` and other facts about it."""
+        named = self.headers.select("file_name", self._header_names().alias("_names"))
+        layouts = Lookup(named.select("file_name", F.array_size("_names").alias("_width"), *per_file))
         headed = layouts.join_to(self.lines, ["file_name"], "left")
         split = fields.split_fields(F.col("line_text"), self.separator)
-        return _with_fixed_column(headed, "_fields", split)
+        return headed.withColumn("_fields", split)
 
 
 def is_accepted() -> Column:
@@ -128,12 +129,3 @@ def inferred_type() -> Column:
             ELSE 'double'
         END AS inferred_type"""
     )
-
-
-def _with_fixed_column(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    Catalyst copies a plain column's expression into every later filter that uses it. It does
-    not do so across a generator, here one that yields a single row.
-    """
-    return df.withColumn(name, F.explode_outer(F.array(value)))

@@ -37,9 +37,11 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> Numbered:
     Copies are told apart by the partition they came from, which spreads a mass of them over tasks.
     """
     keys = [*order, F.col("_content"), F.col("_origin")]
+    # Copies compress to almost nothing, so partitions sized by bytes would gather them again.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = materialize(
         df.withColumns({"_content": F.xxhash64(*df.columns), "_origin": F.spark_partition_id()})
-        .repartitionByRange(*keys)
+        .repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
         .select(
             *df.columns,

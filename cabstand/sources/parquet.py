@@ -10,6 +10,8 @@ from cabstand.sources.filesystem import SharedPath
 # Folder names carry no types and an empty partitioned table has no files, so the layout is saved.
 SCHEMA_FILE = "_schema.json"
 
+MAX_ROWS_PER_FILE = 1_000_000
+
 
 def write_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite: bool = False
@@ -26,7 +28,8 @@ def write_parquet(
 
 def partitioned_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer that gives a quiet partition one file and shares a hot one out among tasks."""
-    return df.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer = df.hint("rebalance", *columns).write.partitionBy(*columns)
+    return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
 
 def record_schema(spark: SparkSession, path: str, schema: StructType) -> None:
