@@ -28,7 +28,7 @@ class ForestSettings:
 
     trees: int = 200
     max_depth: int = 7
-    max_bins: int = 32
+    max_bins: int = 64
     seed: int = SEED
 
 

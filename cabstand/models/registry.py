@@ -50,9 +50,9 @@ class ModelRegistry:
 
     def save_run(self, record: RunRecord, model: TreeEnsemble, features: Sequence[str]) -> None:
         """Save a run's model with its feature list, and then add the run to the log."""
-        folder = self._folder("runs") / record.run_id
-        write_parquet(model.to_nodes(self.spark).coalesce(1), (folder / "nodes").uri)
-        (folder / "model.json").create_json({"features": features, "log_target": model.log_target})
+        write_parquet(model.to_nodes(self.spark), self._nodes(record.run_id))
+        description = {"features": list(features), "log_target": model.log_target}
+        self._description(record.run_id).create_json(description)
         # A folder per entry lets runs that finish together append without getting in each other's way.
         entry = self._folder("log") / record.run_id
         write_parquet(small_table(self.spark, [record], RUN_COLUMNS), entry.uri)
@@ -78,7 +78,7 @@ class ModelRegistry:
     def run_id(self, uri: str) -> str:
         """The run behind ``runs:/<id>``, ``models:/<name>/<version>`` or ``models:/<name>/latest``."""
         match uri.split("/"):
-            case ["runs:", run_id] | ["runs:", run_id, "model"]:
+            case ["runs:", run_id] | ["runs:", run_id, "model"] if self._description(run_id).exists():
                 return run_id
             case ["models:", name, "latest"] if versions := self.versions(name):
                 return self._version_file(name, versions[-1]).read_json()
@@ -88,13 +88,19 @@ class ModelRegistry:
 
     def features(self, uri: str) -> list[str]:
         """The features that a model was trained on."""
-        return (self._folder("runs") / self.run_id(uri) / "model.json").read_json()["features"]
+        return self._description(self.run_id(uri)).read_json()["features"]
 
     def load(self, uri: str) -> TreeEnsemble:
         """The model of a run or of a registered version."""
-        folder = self._folder("runs") / self.run_id(uri)
-        log_target = (folder / "model.json").read_json()["log_target"]
-        return TreeEnsemble.from_nodes(read_parquet(self.spark, (folder / "nodes").uri), log_target)
+        run_id = self.run_id(uri)
+        log_target = self._description(run_id).read_json()["log_target"]
+        return TreeEnsemble.from_nodes(read_parquet(self.spark, self._nodes(run_id)), log_target)
+
+    def _nodes(self, run_id: str) -> str:
+        return (self._folder("runs") / run_id / "nodes").uri
+
+    def _description(self, run_id: str) -> SharedPath:
+        return self._folder("runs") / run_id / "model.json"
 
     def _version_file(self, name: str, version: int) -> SharedPath:
         return self._folder("models") / name / f"{version}.json"

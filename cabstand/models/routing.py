@@ -1,5 +1,6 @@
 """Regression trees, and finding the leaves that a batch of rows reaches in many of them at once."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -7,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 
 _WORD = 64
-_ROWS_IN_CACHE = 512
+_ALL_BITS = 2**_WORD - 1
+_WORDS_IN_CACHE = 32_768
 
 
 class Node(NamedTuple):
@@ -37,34 +39,36 @@ def leaves_of(tree: Tree, number: int = 1) -> list[int]:
 class Router:
     """Routes rows through trees by table lookups, in the manner of QuickScorer (Lucchese, 2015).
 
-    Every leaf is a bit. For each feature, a table gives the leaves that its value leaves open,
-    and ANDing a row's entries keeps one bit per tree. That costs a lookup per feature, not per node.
+    Every leaf is a bit, and a test that sends a row right rules out the leaves on its left. A table
+    per feature gives the bits that a value leaves set. The row's leaf is the leftmost one that no
+    feature rules out, so routing costs a lookup per feature instead of one per node.
     """
 
     def __init__(self, trees: Sequence[Tree]) -> None:
-        tests, all_leaves, self._words = defaultdict(list), [], []
+        tests = defaultdict(list)
+        self._width, self._words = 0, []
         for tree in trees:
-            first = len(all_leaves)
-            end = _list_tests(tree, 1, first * _WORD, tests)
-            all_leaves += [2 ** min(end - bit, _WORD) - 1 for bit in range(first * _WORD, end, _WORD)]
-            self._words.append(range(first, len(all_leaves)))
-        self._all_leaves = np.array(all_leaves, dtype=np.uint64)
-        self._tables = {name: _open_leaves(found, self._all_leaves) for name, found in tests.items()}
+            end = _list_tests(tree, 1, self._width * _WORD, tests)
+            self._words.append(range(self._width, math.ceil(end / _WORD)))
+            self._width = self._words[-1].stop
+        self._tables = {name: _tabulate(found, self._width) for name, found in tests.items()}
 
     def route(self, columns: Mapping[str, np.ndarray], rows: int) -> Iterator[np.ndarray]:
         """Per tree, each row's place in :func:`leaves_of`. Absent columns count as missing."""
-        entries = [
-            (table, np.searchsorted(cuts, columns.get(name, np.full(rows, np.nan))))
+        lookups = [
+            (table, np.searchsorted(cuts, columns[name]))
             for name, (cuts, table) in self._tables.items()
+            if name in columns
         ]
-        places = np.empty((len(self._all_leaves), rows), dtype=np.uint8)
-        for start in range(0, rows, _ROWS_IN_CACHE):
-            chunk = slice(start, min(start + _ROWS_IN_CACHE, rows))
-            bits = np.tile(self._all_leaves, (chunk.stop - start, 1))
-            for table, entry in entries:
-                bits &= table.take(entry[chunk], axis=0)
-            # Counts the zeros under a word's only bit, and gives 64 for an empty word.
-            places[:, chunk] = np.bitwise_count(bits - 1).T
+        places = np.empty((self._width, rows), dtype=np.uint8)
+        step = max(_WORDS_IN_CACHE // max(self._width, 1), 1)
+        for start in range(0, rows, step):
+            chunk = slice(start, min(start + step, rows))
+            bits = np.full((chunk.stop - start, self._width), _ALL_BITS, dtype=np.uint64)
+            for table, entries in lookups:
+                bits &= table.take(entries[chunk], axis=0)
+            # Counts the zeros under a word's lowest set bit, and gives 64 for an empty word.
+            places[:, chunk] = np.bitwise_count(~bits & (bits - 1)).T
 
         for first, *more in self._words:
             place = places[first]
@@ -74,26 +78,32 @@ class Router:
 
 
 def _list_tests(tree: Tree, number: int, first_bit: int, tests: dict[str, list]) -> int:
-    """File each test under its feature with the bits on either side; return the next free bit."""
+    """File each test under its feature, with the bits on its left. Return the next free bit."""
     node = tree.get(number, EMPTY_LEAF)
     if node.feature is None:
         return first_bit + 1
     middle = _list_tests(tree, 2 * number, first_bit, tests)
-    end = _list_tests(tree, 2 * number + 1, middle, tests)
-    tests[node.feature].append((node, first_bit, middle, end))
-    return end
+    tests[node.feature].append((node, range(first_bit, middle)))
+    return _list_tests(tree, 2 * number + 1, middle, tests)
 
 
-def _open_leaves(tests: list[tuple], all_leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cuts between which a feature's tests do not change, and the open leaves up to each cut."""
-    categories = np.array(list({value for node, *_ in tests for value in node.categories or ()}))
-    thresholds = [node.value for node, *_ in tests] + [np.inf, np.nan]
-    cuts = np.unique(np.concatenate([thresholds, categories, np.nextafter(categories, -np.inf)]))
+def _tabulate(tests: list[tuple[Node, range]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts between which a feature's tests do not change, and the bits left set up to each cut.
 
-    table = np.repeat(all_leaves[:, None], len(cuts), axis=1)
-    for node, *borders in tests:
-        right = np.equal.outer(node.categories, cuts).any(0) if node.categories else cuts > node.value
-        for word in range(borders[0] // _WORD, -(-borders[2] // _WORD)):
-            start, middle, end = (1 << min(max(bit - word * _WORD, 0), _WORD) for bit in borders)
-            table[word] &= ~np.where(right, np.uint64(middle - start), np.uint64(end - middle))
+    The last cut is NaN, which rules out nothing.
+    """
+    categories = list({value for node, _ in tests for value in node.categories or ()})
+    thresholds = [node.value for node, _ in tests] + [np.inf, np.nan]
+    cuts = np.unique(np.concatenate([thresholds, categories, np.nextafter(categories, -np.inf)]))
+    place = {cut: index for index, cut in enumerate(cuts.tolist())}
+
+    table = np.full((width, len(cuts)), _ALL_BITS, dtype=np.uint64)
+    for node, left in tests:
+        above = slice(place.get(node.value, len(cuts)) + 1, -1)
+        goes_right = [place[value] for value in node.categories] if node.categories else above
+        word, shift = divmod(left.start, _WORD)
+        ruled_out = (2 ** len(left) - 1) << shift
+        while ruled_out:
+            table[word, goes_right] &= ~ruled_out & _ALL_BITS
+            word, ruled_out = word + 1, ruled_out >> _WORD
     return cuts, np.ascontiguousarray(table.T)
