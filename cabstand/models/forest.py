@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.columns import small_table
-from cabstand.operators.ordering import ROW_NO, number_rows
 from cabstand.operators.splits import SEED
-from cabstand.schema import LABEL, PREDICTION
+from cabstand.schema import LABEL, PREDICTION, ROW_NO
+from cabstand.scratch import enable_checkpoints
 
 ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 8
@@ -57,11 +57,14 @@ def fit_forest(
     settings: ForestSettings = ForestSettings(),
     label: str = LABEL,
 ) -> Forest:
-    """Fit every tree on its own bootstrap sample, with all features eligible at every split."""
+    """Fit on the train rows of a split table.
+
+    Every tree gets its own bootstrap sample, and all features are eligible at every split.
+    """
+    enable_checkpoints(train.sparkSession)
     # MLlib draws its samples per partition, so the layout is made a function of the data alone.
-    numbered = number_rows(train.select(*features, label), order=[])
-    partitions = max(math.ceil(numbered.total / ROWS_PER_PARTITION), MIN_PARTITIONS)
-    laid_out = numbered.rows.repartition(partitions, ROW_NO).sortWithinPartitions(ROW_NO)
+    partitions = max(math.ceil(train.count() / ROWS_PER_PARTITION), MIN_PARTITIONS)
+    laid_out = train.repartition(partitions, ROW_NO).sortWithinPartitions(ROW_NO)
     estimator = RandomForestRegressor(
         featuresCol="_vector",
         labelCol=label,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.times import month_name
 from cabstand.operators.columns import small_table
 from cabstand.operators.correlation import centred, column_means
-from cabstand.operators.joins import Lookup
+from cabstand.operators.lookup import Lookup
 from cabstand.schema import LABEL, PICKUP_TIME, PREDICTION
 from cabstand.scratch import collect_bounded
 
@@ -58,8 +58,9 @@ def fit_lines(df: DataFrame, by: Sequence[str], feature: str, label: str = LABEL
     """
     points = df.selectExpr(*by, f"double({feature}) AS x", f"double({label}) AS y")
     points = points.dropna(subset=["x", "y"])
-    fitted = ("regr_intercept(y, x) AS a", "regr_slope(y, x) AS b", "min(x) AS low", "max(x) AS high")
-    lines = Lookup(points.groupBy(*by).agg(*map(F.expr, fitted)))
+    fitted = ("regr_intercept(y, x) AS a", "regr_slope(y, x) AS b")
+    extremes = ("min(x) AS low", "max(x) AS high")
+    lines = Lookup.compute(points.groupBy(*by).agg(*map(F.expr, fitted + extremes)))
     # A value strictly between the extremes is a third one, which spares a distinct count.
     has_line = F.expr("bool_or(x > low AND x < high)")
     return (
@@ -85,22 +86,22 @@ def backtest_by_month(
     month = month_name(F.col(PICKUP_TIME)).alias("validation_month")
     rows = df.where(F.isnotnull(PICKUP_TIME)).select(month, *features, label)
     centres = column_means(rows, [*features, label])
-    monthly = collect_bounded(_product_sums(rows, centres, ["validation_month"]), MAX_MONTHS, "months")
+    monthly_sums = _product_sums(rows, centres, ["validation_month"])
+    months = collect_bounded(monthly_sums, MAX_MONTHS, "months").sort_by("validation_month")
 
     fits, earlier = [], np.zeros((len(centres) + 1,) * 2)
-    for row in monthly.sort_by("validation_month").to_pylist():
+    for name, sums in zip(*months.to_pydict().values()):
         count = int(earlier[0, 0])
         if count >= max(min_rows, 1):
             model = _solve(earlier, centres)
             line = [model.intercept, *model.weights.values()] if model.unique else None
-            mean = centres[label] + earlier[0, -1] / count
-            fits.append((row["validation_month"], count, mean, line))
-        earlier += row["sums"]
+            fits.append((name, count, centres[label] + earlier[0, -1] / count, line))
+        earlier += sums
 
     layout = "validation_month string, train_rows long, mean double, line array<double>"
     weights = {name: f"line[{index}]" for index, name in enumerate(features, start=1)}
     return (
-        Lookup(small_table(df.sparkSession, fits, layout))
+        Lookup.compute(small_table(df.sparkSession, fits, layout))
         .join_to(rows, ["validation_month"])
         .withColumn("error", F.expr(f"{_formula('line[0]', weights, centres)} - {label}"))
         .groupBy("validation_month", "train_rows")
@@ -145,6 +146,7 @@ def _solve(product_sums: Sequence[Sequence[float]], centres: Mapping[str, float]
     means, products = moments[0, 1:], moments[1:, 1:]
     covariance = products - np.outer(means, means)
     variance = covariance.diagonal()[:-1]
+    # A constant feature shows a trace of variance, from rounding its mean and its squares.
     magnitude = products.diagonal()[:-1] + [centres[name] ** 2 * 1e-6 for name in features]
     scale = np.where(variance > _NEGLIGIBLE * magnitude, variance, np.inf) ** -0.5
 
@@ -152,4 +154,5 @@ def _solve(product_sums: Sequence[Sequence[float]], centres: Mapping[str, float]
     solution, _, rank, _ = np.linalg.lstsq(correlation, covariance[:-1, -1] * scale, _NEGLIGIBLE)
     weights = solution * scale
     intercept = float(centres[label] + means[-1] - weights @ means[:-1])
-    return LinearModel(centres, dict(zip(features, weights.tolist())), intercept, rank == len(weights))
+    named = dict(zip(features, weights.tolist()))
+    return LinearModel(centres, named, intercept, unique=bool(rank == len(features)))

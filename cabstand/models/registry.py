@@ -53,7 +53,7 @@ class ModelRegistry:
         write_parquet(model.to_nodes(self.spark), self._nodes(record.run_id))
         description = {"features": list(features), "log_target": model.log_target}
         self._description(record.run_id).create_json(description)
-        # A folder per entry lets runs that finish together append without getting in each other's way.
+        # Each entry has its own folder, so runs that finish together do not collide.
         entry = self._folder("log") / record.run_id
         write_parquet(small_table(self.spark, [record], RUN_COLUMNS), entry.uri)
 
@@ -76,9 +76,9 @@ class ModelRegistry:
         return sorted(int(file.removesuffix(".json")) for file in files if file.endswith(".json"))
 
     def run_id(self, uri: str) -> str:
-        """The run behind ``runs:/<id>``, ``models:/<name>/<version>`` or ``models:/<name>/latest``."""
-        match uri.split("/"):
-            case ["runs:", run_id] | ["runs:", run_id, "model"] if self._description(run_id).exists():
+        """The run behind ``runs:/<id>`` or ``models:/<name>/<version or latest>``."""
+        match uri.removesuffix("/model").split("/"):
+            case ["runs:", run_id] if self._description(run_id).exists():
                 return run_id
             case ["models:", name, "latest"] if versions := self.versions(name):
                 return self._version_file(name, versions[-1]).read_json()

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import is_finite
 from cabstand.operators.splits import TRAIN, in_subset
+from cabstand.schema import ROW_NO
 from cabstand.scratch import enable_checkpoints
 
 # Shards are kept large enough to shape a tree, and small enough for one task's memory.
-MIN_SHARD_ROWS = 1_500
+MIN_SHARD_ROWS = 1_000
 MAX_SHARD_ROWS = 500_000
 
 PASSES_PER_CHECKPOINT = 10
+REPORTS_PER_REDUCER = 64
 
 Report = TypeVar("Report")
 
@@ -41,10 +43,11 @@ class ShardedRows:
     """
 
     def __init__(
-        self, split: DataFrame, features: Sequence[str], label: Column, wanted: int, seed: int
+        self, split: DataFrame, features: Sequence[str], label: Column, min_shards: int
     ) -> None:
         enable_checkpoints(split.sparkSession)
         rows = split.select(
+            ROW_NO,
             *(F.expr(f"double(`{name}`) AS `{name}`") for name in features),
             label.cast("double").alias("_label"),
             in_subset(TRAIN).alias("_trains"),
@@ -55,11 +58,12 @@ class ShardedRows:
         if not (features and self.train_rows and self.validation_rows):
             raise ValueError("boosting needs a feature, and labelled rows in both subsets")
 
+        total = self.train_rows + self.validation_rows
+        needed, possible = math.ceil(total / MAX_SHARD_ROWS), total // MIN_SHARD_ROWS
+        self.shard_count = max(needed, min(min_shards, possible))
         # Single precision drops the last digits, which vary with the order of summation.
         self.mean_label = float(np.float32(mean))
-        total = self.train_rows + self.validation_rows
-        self.shard_count = max(math.ceil(total / MAX_SHARD_ROWS), min(wanted, total // MIN_SHARD_ROWS))
-        self._shards = _deal(rows, list(features), self.mean_label, self.shard_count, seed)
+        self._shards = _deal(rows, list(features), self.mean_label, self.shard_count)
         self._cached: RDD | None = None
         self._passes = 0
 
@@ -73,7 +77,8 @@ class ShardedRows:
         self._passes += 1
         if self._passes % PASSES_PER_CHECKPOINT == 0:
             visited.checkpoint()
-        report = visited.values().treeReduce(combine, depth=max(math.ceil(math.log(self.shard_count, 64)), 1))
+        depth = int(math.log(self.shard_count, REPORTS_PER_REDUCER)) + 1
+        report = visited.values().treeReduce(combine, depth)
         self.close()
         self._shards, self._cached = visited.keys(), visited
         return report
@@ -84,29 +89,18 @@ class ShardedRows:
             self._cached.unpersist()
 
 
-def _deal(rows: DataFrame, features: list[str], mean: float, shard_count: int, seed: int) -> RDD:
-    """Deal rows to shards by a hash of their values, and the copies of a row round the table."""
-    start = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(shard_count))
-    dealt = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"), start.alias("_start"))
-        .withColumn("_turn", F.expr(f"explode(sequence(1, least(_copies, {shard_count})))"))
-        .selectExpr(
-            *(f"`{name}`" for name in rows.columns),
-            f"int((_start + _turn) % {shard_count}) AS _shard",
-            f"(_copies - _turn) DIV {shard_count} + 1 AS _copies",
-        )
-    )
+def _deal(rows: DataFrame, features: list[str], mean: float, shard_count: int) -> RDD:
+    """Deal rows to shards by a hash of their number, which spreads copies like any other rows."""
 
     def pack(table: pa.Table) -> pa.Table:
-        ordered = table.sort_by([(name, "descending") for name in ("_trains", "_label", *features)])
+        ordered = table.sort_by([("_trains", "descending"), (ROW_NO, "ascending")])
         block = np.stack([ordered[name].to_numpy() for name in (*features, "_label", "_trains")])
-        block = block.repeat(ordered["_copies"].to_numpy(), axis=1)
         return pa.table({"number": table["_shard"][:1], "block": [block.tobytes()]})
 
     def unpack(packed: Row) -> Shard:
         *columns, labels, trains = np.frombuffer(packed.block).reshape(len(features) + 2, -1)
         return Shard(packed.number, dict(zip(features, columns)), labels - mean, int(trains.sum()))
 
+    dealt = rows.withColumn("_shard", F.pmod(F.hash(ROW_NO), F.lit(shard_count)))
     by_shard = dealt.repartitionById(shard_count, "_shard").groupBy("_shard")
     return by_shard.applyInArrow(pack, "number int, block binary").rdd.map(unpack)

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType, Ti
 
 from cabstand.functions.numbers import is_finite
 from cabstand.functions.times import parse_time
-from cabstand.schema import DURATION_COLUMNS, LABEL
+from cabstand.schema import DURATION_COLUMNS, LABEL, ROW_NO
 
 MEASURE = "measure"
 VALUE = "value"
@@ -23,7 +23,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def feature_columns(df: DataFrame, label: str = LABEL) -> list[str]:
     """The numeric columns a model may learn from: not the label, nor any that leak it."""
-    return [name for name in numeric_columns(df) if name not in (label, *DURATION_COLUMNS)]
+    return [name for name in numeric_columns(df) if name not in (label, ROW_NO, *DURATION_COLUMNS)]
 
 
 def is_absent(df: DataFrame, name: str) -> Column:

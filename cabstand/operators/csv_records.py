@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType, TimestampNTZType
 
 from cabstand.functions import fields
-from cabstand.operators.joins import Lookup
+from cabstand.operators.lookup import Lookup
 
 # A field is counted in the first of these classes that it fits.
 FIELD_CLASSES = ("null_fields", "integer_fields", "decimal_fields", "time_fields", "text_fields")
@@ -15,7 +15,7 @@ FIELD_CLASSES = ("null_fields", "integer_fields", "decimal_fields", "time_fields
 
 @dataclass(frozen=True)
 class HeadedLines:
-    """CSV ``lines`` (``file_name``, ``line_text``) and their ``headers`` (``file_name``, ``header``).
+    """CSV ``lines`` (file_name, line_text) and their ``headers`` (file_name, header).
 
     Columns are matched to a file's header by exact name: absent ones are null and unknown ones
     are ignored. A file without a header has no fields. Other columns of ``lines`` pass through.
@@ -94,9 +94,10 @@ class HeadedLines:
         return fields.split_fields(F.col("header"), self.separator)
 
     def _split(self, *per_file: Column) -> DataFrame:
-        """The lines with their ``_fields``, their header's ``_names`` and other facts about it."""
-        named = self.headers.select("file_name", self._header_names().alias("_names"))
-        layouts = Lookup(named.select("file_name", F.array_size("_names").alias("_width"), *per_file))
+        """The lines with their ``_fields``, their header's ``_width`` and other facts about it."""
+        named = self.headers.withColumn("_names", self._header_names())
+        width = F.array_size("_names").alias("_width")
+        layouts = Lookup.compute(named.select("file_name", width, *per_file))
         headed = layouts.join_to(self.lines, ["file_name"], "left")
         split = fields.split_fields(F.col("line_text"), self.separator)
         return headed.withColumn("_fields", split)

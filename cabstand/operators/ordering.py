@@ -4,14 +4,13 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.columns import small_table
-from cabstand.schema import PICKUP_TIME
+from cabstand.schema import PICKUP_TIME, ROW_NO
 from cabstand.scratch import materialize
-
-ROW_NO = "row_no"
+from cabstand.session import shuffle_partitions
 
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -38,7 +37,7 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> Numbered:
     """
     keys = [*order, F.col("_content"), F.col("_origin")]
     # Copies compress to almost nothing, so partitions sized by bytes would gather them again.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(df.sparkSession)
     placed = materialize(
         df.withColumns({"_content": F.xxhash64(*df.columns), "_origin": F.spark_partition_id()})
         .repartitionByRange(partitions, *keys)
@@ -59,5 +58,5 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> Numbered:
 
 def first_rows(df: DataFrame, order: Sequence[Column], count: int, number: str) -> DataFrame:
     """The first ``count`` rows in order, numbered from 1. Each task passes on only that many."""
-    top = df.orderBy(*order).limit(count)
-    return top.withColumn(number, F.row_number().over(Window.orderBy(*order)))
+    top = df.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return top.withColumn(number, (F.monotonically_increasing_id() + 1).cast("int"))

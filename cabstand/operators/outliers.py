@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from cabstand.functions.numbers import percentage
 from cabstand.operators.columns import MEASURE, VALUE, for_every_column, measurements
-from cabstand.operators.joins import Lookup
+from cabstand.operators.lookup import Lookup
 from cabstand.operators.quantiles import column_quantiles, exact_quantiles
 from cabstand.schema import LABEL
 
@@ -128,7 +128,7 @@ def outlier_report(df: DataFrame, fences: Fences) -> DataFrame:
 def outliers_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the quartiles and fences of its finite values and the counts beyond them."""
     values = measurements(df, columns)
-    fences = Lookup(with_fences(exact_quantiles(values, OUTER_QUARTILES)))
+    fences = Lookup.compute(with_fences(exact_quantiles(values, OUTER_QUARTILES)))
     report = (
         fences.join_to(values, [MEASURE])
         .groupBy(*fences.rows.columns)
@@ -144,7 +144,7 @@ def compare_group_fences(df: DataFrame, by: str, column: str = LABEL) -> DataFra
     """Per group, its own fences and the rows kept by them and by the whole table's fences."""
     overall = find_fences(df, column)
     quartiles = exact_quantiles(measurements(df, [column], [by]), OUTER_QUARTILES)
-    own = Lookup(with_fences(quartiles).select(by, "n", "lower_fence", "upper_fence"))
+    own = Lookup.compute(with_fences(quartiles).select(by, "n", "lower_fence", "upper_fence"))
     inside_own = (F.col(column) > F.col("lower_fence")) & (F.col(column) < F.col("upper_fence"))
     return (
         own.join_to(df.select(by, column), [by])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import is_finite
 from cabstand.operators.columns import VALUE, measurements, series_keys
-from cabstand.operators.joins import Lookup
+from cabstand.operators.lookup import Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -39,10 +39,10 @@ def exact_quantiles(values: DataFrame, shares: Mapping[str, float] = QUARTILES)
 
     first = _count_buckets(values, keys, _FIRST_BUCKET)
     sized = first.withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
-    buckets = Lookup(sized.where(wanted))
+    buckets = Lookup.compute(sized.where(wanted))
     while not buckets.rows.where(f"NOT {_SETTLED}").isEmpty():
         finer = _split_unsettled(values, buckets, keys).where(wanted)
-        buckets = Lookup(finer.unionByName(buckets.rows.where(_SETTLED)))
+        buckets = Lookup.compute(finer.unionByName(buckets.rows.where(_SETTLED)))
 
     quantiles = [_interpolate(share).alias(name) for name, share in shares.items()]
     return buckets.rows.groupBy(*keys, "n").agg(*quantiles)

@@ -1,4 +1,8 @@
-"""Training and validation sets of exact sizes that do not depend on row order or file layout."""
+"""Training and validation sets of exact sizes that do not depend on row order or file layout.
+
+A split table has two more columns: ``subset``, and a ``row_no`` that tells even copies apart.
+The models use that number to lay the rows out evenly and repeatably.
+"""
 
 import math
 from decimal import Decimal
@@ -9,8 +13,8 @@ from pyspark.sql import functions as F
 from cabstand.functions.numbers import nan_to_null
 from cabstand.operators.cleaning import drop_unlabelled
 from cabstand.operators.columns import feature_columns, with_parsed_time
-from cabstand.operators.ordering import ROW_NO, number_rows, time_order
-from cabstand.schema import LABEL, PICKUP_TIME
+from cabstand.operators.ordering import number_rows, time_order
+from cabstand.schema import LABEL, PICKUP_TIME, ROW_NO
 
 SUBSET = "subset"
 TRAIN = "train"
@@ -50,7 +54,7 @@ def training_matrix(df: DataFrame, label: str = LABEL, time_column: str = PICKUP
 def split_by_time(
     df: DataFrame, fraction: float = VALIDATION_FRACTION, time_column: str = PICKUP_TIME
 ) -> DataFrame:
-    """Add ``subset``: the latest ``fraction`` of the rows, rounded up, validate.
+    """Split so that the latest ``fraction`` of the rows, rounded up, validate.
 
     The cut goes by row count, so one instant may lie on both sides. Missing times count as latest.
     """
@@ -63,7 +67,7 @@ def split_by_time(
 def split_at_random(
     df: DataFrame, fraction: float = VALIDATION_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Add ``subset``: a random ``fraction`` of the rows, rounded up, validate.
+    """Split so that a random ``fraction`` of the rows, rounded up, validate.
 
     The rows are shuffled by a seeded hash of their id, or of their content if they have none,
     and then dealt out like cards. Copies follow one another, so they are split in proportion too.
@@ -85,4 +89,4 @@ def _exact_share(fraction: float) -> Decimal:
 
 def _with_subset(numbered: DataFrame, validates: Column) -> DataFrame:
     subset = F.when(validates, VALIDATION).otherwise(TRAIN)
-    return numbered.withColumn(SUBSET, subset).drop(ROW_NO)
+    return numbered.withColumn(SUBSET, subset)

@@ -86,9 +86,12 @@ WITH measured AS (
     SELECT {COORDINATES}, trip_duration::DOUBLE AS trip_duration, haversine_km, average_speed
     FROM {with_speed("trips")}
 ),
-finite AS (FROM (UNPIVOT measured ON COLUMNS(*) INTO NAME column_name VALUE x) WHERE isfinite(x)),
+finite AS (
+    SELECT column_name, if(isfinite(v), v, NULL) AS x
+    FROM measured UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+),
 fences AS (SELECT column_name, {quartiles("x")} FROM finite GROUP BY column_name)
-SELECT column_name, count(*) AS n, q1, q3, lower_fence, upper_fence,
+SELECT column_name, count(x) AS n, q1, q3, lower_fence, upper_fence,
     count(*) FILTER (x < lower_fence - 1e-9) AS n_below,
     count(*) FILTER (x > upper_fence + 1e-9) AS n_above
 FROM finite JOIN fences USING (column_name) GROUP BY ALL

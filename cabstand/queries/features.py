@@ -77,7 +77,7 @@ def log_target(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give model inputs compact types: whole passengers, 32-bit coordinates, calendar categories."""
+    """Type the model inputs: whole passengers, 32-bit coordinates and calendar categories."""
     trips = features.with_calendar_features(fill_passenger_count(raw_trips(spark, sf_dir)))
     narrowed = [F.col(name).cast("float") for name in COORDINATES]
     typed = trips.select("id", "passenger_count", *narrowed, *CALENDAR_SIZES)

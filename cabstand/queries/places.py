@@ -39,7 +39,7 @@ def geohub_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def assign_geohubs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give incoming trips the hubs of past trips, so that models with hub features can score them."""
+    """Give incoming trips the hubs of past trips, for models that have hub features."""
     saved = output_path(spark, "hubs")
     save_hubs(with_hubs(studied_trips(spark, sf_dir)), saved)
     incoming = load_table(spark, sf_dir, "new_trips").select("id", *COORDINATES)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cabstand.functions.geo import compass_sector
 from cabstand.operators import correlation, profiling
 from cabstand.operators.features import finished_trip_features, with_calendar_features
-from cabstand.operators.ordering import ROW_NO, first_rows, number_rows, time_order
+from cabstand.operators.ordering import first_rows, number_rows, time_order
 from cabstand.operators.quantiles import column_quantiles
 from cabstand.queries.inputs import raw_trips, studied_trips, timed_trips, trimmed_trips
-from cabstand.schema import COORDINATES, DISTANCE_FEATURES, LABEL, SPEED, STUDY_FEATURES
+from cabstand.schema import COORDINATES, DISTANCE_FEATURES, LABEL, ROW_NO, SPEED, STUDY_FEATURES
 from cabstand.scratch import materialize
 
 PREVIEW_ROWS = 5

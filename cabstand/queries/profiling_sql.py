@@ -18,7 +18,7 @@ def _trips_by(feature: str) -> str:
 
 def _correlations(pairs: list[tuple[str, str]]) -> str:
     return " UNION ALL ".join(
-        f"""SELECT '{a}' AS feature_a, '{b}' AS feature_b, count({a} + {b}) AS n,
+        f"""SELECT '{a}' AS feature_a, '{b}' AS feature_b, regr_count({a}, {b})::BIGINT AS n,
             nullif(corr({a}, {b}), 'nan'::DOUBLE) AS r FROM studied"""
         for a, b in pairs
     )

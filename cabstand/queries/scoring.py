@@ -61,8 +61,8 @@ def _scored(spark: SparkSession, sf_dir: str, input_path: str) -> DataFrame:
 
 
 def _main_columns(predictions: DataFrame) -> DataFrame:
-    date_text = F.col(PICKUP_DATE).cast("string")
-    return predictions.select("id", date_text, "id_feat", "haversine_km", "road_closures", PREDICTION)
+    dated = predictions.withColumn(PICKUP_DATE, F.col(PICKUP_DATE).cast("string"))
+    return dated.select("id", PICKUP_DATE, "id_feat", "haversine_km", "road_closures", PREDICTION)
 
 
 def _labelled_input(spark: SparkSession, sf_dir: str) -> DataFrame:

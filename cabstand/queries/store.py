@@ -69,7 +69,7 @@ def store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def store_backfill_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Backfill a store in two runs, the first of which stops after a month, and total it by date."""
+    """Backfill a store, stopping after one month and then resuming, and total it by date."""
     store = empty_store(spark)
     backfill_store(raw_trips(spark, sf_dir), store, max_months=1)
     backfill_store(raw_trips(spark, sf_dir), store)

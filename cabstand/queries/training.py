@@ -21,7 +21,7 @@ from cabstand.queries.inputs import (
     studied_trips,
     timed_trips,
 )
-from cabstand.schema import LABEL, PICKUP_TIME, PREDICTION, STUDY_FEATURES
+from cabstand.schema import LABEL, PICKUP_TIME, PREDICTION, ROW_NO, STUDY_FEATURES
 from cabstand.sources.parquet import read_parquet
 from cabstand.sources.tables import table_path
 
@@ -41,13 +41,13 @@ def prepare_training_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def time_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mark the earliest four fifths of the labelled trips to train, and the rest to validate."""
     labelled = drop_unlabelled(raw_trips(spark, sf_dir))
-    return splits.split_by_time(labelled.select("id", PICKUP_TIME, LABEL))
+    return splits.split_by_time(labelled.select("id", PICKUP_TIME, LABEL)).drop(ROW_NO)
 
 
 def random_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mark exactly a fifth of the labelled trips to validate, at random but repeatably."""
-    labelled = drop_unlabelled(raw_trips(spark, sf_dir))
-    return splits.split_at_random(labelled.select("id", "vendor_id", PICKUP_TIME, LABEL))
+    trips = raw_trips(spark, sf_dir).select("id", "vendor_id", PICKUP_TIME, LABEL)
+    return splits.split_at_random(drop_unlabelled(trips)).drop(ROW_NO)
 
 
 def train_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,8 +70,9 @@ def parameter_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     registry = _new_registry(spark)
     data = TrainingData(built_store(spark, sf_dir).path)
     best, *_ = compare_settings(registry, data, SWEEP, register_as=DEFAULT_MODEL_NAME)
-    shown = ("learning_rate", "num_leaves", "run_id", "nrows", "validation_rows", "best_round", "rmse")
-    return registry.runs().select(*shown, (F.col("run_id") == best.run_id).alias("is_best"))
+    outcome = ("run_id", "nrows", "validation_rows", "best_round", "rmse")
+    is_best = (F.col("run_id") == best.run_id).alias("is_best")
+    return registry.runs().select("learning_rate", "num_leaves", *outcome, is_best)
 
 
 def train_then_score(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,14 +102,14 @@ def linear_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the least-squares baseline and predict every studied trip."""
     split = _study_split(spark, sf_dir)
     model = fit_least_squares(split.where(splits.in_subset(splits.TRAIN)), STUDY_FEATURES)
-    return with_validation_report(model.predict(split).drop(*STUDY_FEATURES))
+    return with_validation_report(model.predict(split).drop(ROW_NO, *STUDY_FEATURES))
 
 
 def random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit a forest of 200 trees and predict every studied trip."""
     split = _study_split(spark, sf_dir)
     forest = fit_forest(split.where(splits.in_subset(splits.TRAIN)), STUDY_FEATURES)
-    return with_validation_report(forest.predict(split).drop(*STUDY_FEATURES))
+    return with_validation_report(forest.predict(split).drop(ROW_NO, *STUDY_FEATURES))
 
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def gbt_log_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boost trees on the log duration, stopping early, and predict every studied trip."""
     split = _study_split(spark, sf_dir)
     scored = fit_log_duration(split).model.predict(split)
-    return with_validation_report(scored.drop(*STUDY_FEATURES))
+    return with_validation_report(scored.drop(ROW_NO, *STUDY_FEATURES))
 
 
 def early_stopping_curve(spark: SparkSession, sf_dir: str) -> DataFrame:

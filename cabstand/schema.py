@@ -17,6 +17,7 @@ PREDICTION = "pred_trip_duration"
 PICKUP_TIME = "pickup_datetime"
 PICKUP_DATE = "pickup_date"
 SPEED = "average_speed"
+ROW_NO = "row_no"
 
 SIDES = ("pickup", "dropoff")
 COORDINATES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")

@@ -5,12 +5,17 @@ survives the loss of any executor.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.sources.filesystem import OwnFolder, SharedPath
 
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -32,12 +37,28 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+    """A new, empty shared folder. It lasts as long as its scope, or else the application."""
     folder = OwnFolder(SharedPath(spark, shared_folder(spark)), purpose)
-    folder.remove_on_exit()
+    if (scope := _scoped_folders.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, which a long run would else pile up."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 

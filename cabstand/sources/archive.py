@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 500_000
 
 
 def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -13,9 +13,8 @@ def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_P
     A file that lacks its line 1 starts with an empty line. An archived name may hold anything,
     so folders are named by its digest; :func:`with_archived_names` gives the name back.
     """
-    keyed = lines.selectExpr(
-        "md5(file_name) AS export", f"line_no DIV {lines_per_piece} AS piece", "line_no", "line_text"
-    )
+    piece = f"line_no DIV {lines_per_piece} AS piece"
+    keyed = lines.selectExpr("md5(file_name) AS export", piece, "line_no", "line_text")
     headers = keyed.where("line_no = 1").select("export", "line_text")
     openings = keyed.select("export", "piece").distinct().join(headers, "export", "left")
     (

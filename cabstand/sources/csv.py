@@ -28,7 +28,7 @@ from cabstand.operators.csv_records import (
     is_accepted,
     list_rejects,
 )
-from cabstand.operators.joins import Lookup
+from cabstand.operators.lookup import Lookup
 from cabstand.schema import DATED_NEW_TRIPS, LABEL, PICKUP_DATE, PICKUP_TIME, TRIPS
 from cabstand.scratch import collect_bounded, materialize
 
@@ -66,7 +66,7 @@ class CsvFiles:
     def __init__(self, text: DataFrame, separator: str = ",") -> None:
         lines = text.withColumn("_position", F.monotonically_increasing_id())
         first_line = F.expr("nullif(min_by(line_text, _position), '') AS header")
-        headers = Lookup(lines.where("_block = 0").groupBy("file_name").agg(first_line))
+        headers = Lookup.compute(lines.where("_block = 0").groupBy("file_name").agg(first_line))
         self._headed = HeadedLines(lines, headers.rows, separator)
 
     @classmethod
@@ -84,7 +84,7 @@ class CsvFiles:
 
     def infer_schema(self, time_columns: Sequence[str] = TIME_COLUMNS) -> StructType:
         """For files of any layout: every named column, typed by all of its values."""
-        records = replace(self._headed, lines=self._records(self._headed.lines))
+        records = replace(self._headed, lines=_numbered(materialize(self._headed.lines)))
         by_name = records.field_classes().groupBy("column_name")
         totals = by_name.agg(
             F.min("column_no").alias("place"), *(F.sum(name).alias(name) for name in FIELD_CLASSES)
@@ -105,39 +105,51 @@ class CsvFiles:
         schema = schema or self.trip_schema()
         parsed = self._parse(schema)
         columns = [*schema.names, "file_name"] if name_files else schema.names
-        return Validated(parsed.where(is_accepted()).select(*columns), list_rejects(parsed))
+        records = _unnumbered(parsed).where(is_accepted()).select(*columns)
+        return Validated(records, list_rejects(_numbered(parsed)))
 
     def read_leniently(self, schema: StructType, limit: int | None = None) -> DataFrame:
         """Read what can be read: unfit values become null, and only overlong lines are dropped.
 
         A ``limit`` keeps the first rows in the order of file names and lines.
         """
-        rows = self._parse(schema).where("extra_fields <= 0")
-        if limit is not None:
-            rows = rows.orderBy("file_name", "line_no").limit(limit)
-        return rows.select(*schema.names)
+        parsed, fits = self._parse(schema), F.col("extra_fields") <= 0
+        if limit is None:
+            return _unnumbered(parsed).where(fits).select(*schema.names)
+        in_order = _numbered(parsed).where(fits).orderBy("file_name", "line_no")
+        return in_order.limit(limit).select(*schema.names)
 
     def _parse(self, schema: StructType) -> DataFrame:
-        # An accepted line's text is of no further use, so it is left out of the scratch table.
-        text = F.when(~is_accepted() | (F.col("line_text") == ""), F.col("line_text"))
-        return self._records(self._headed.parse(schema).withColumn("line_text", text))
-
-    @staticmethod
-    def _records(lines: DataFrame) -> DataFrame:
-        """Add ``line_no`` and drop headers and empty lines. Only block sizes are shuffled."""
-        # Positions depend on how a scan happens to be split, so they are fixed before use.
-        fixed = materialize(lines)
-        blocks = fixed.groupBy("file_name", "_block").agg(
-            F.count("*").alias("size"), F.max("_position").alias("last_position")
-        )
-        last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("_block"))
-        shift = (last_line - F.col("last_position")).alias("_shift")
-        return (
-            Lookup(blocks.select("file_name", "_block", shift))
-            .join_to(fixed, ["file_name", "_block"])
-            .withColumn("line_no", F.expr("_position + _shift"))
-            .where("line_no > 1 AND line_text IS DISTINCT FROM ''")
-        )
+        """All lines parsed into a scratch table, with the text of those that may not be records."""
+        # A header passes for a record if all its columns are text. It then holds its own names.
+        like_header = " AND ".join(f"nvl(string(`{c}`) = '{c}', true)" for c in schema.names)
+        is_record = is_accepted() & ~F.expr(like_header)
+        text = F.when(~is_record, F.col("line_text"))
+        return materialize(self._headed.parse(schema).withColumn("line_text", text))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Stored lines with their ``line_no``, but without headers and empty lines.
+
+    Positions depend on how a scan happens to be split, which is why the lines must be stored.
+    Only the sizes of the blocks are shuffled.
+    """
+    blocks = lines.groupBy("file_name", "_block").agg(
+        F.count("*").alias("size"), F.max("_position").alias("last_position")
+    )
+    last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("_block"))
+    shift = (last_line - F.col("last_position")).alias("_shift")
+    return (
+        lines.join(blocks.select("file_name", "_block", shift), ["file_name", "_block"])
+        .withColumn("line_no", F.expr("_position + _shift"))
+        .where("line_no > 1 AND line_text IS DISTINCT FROM ''")
+    )
+
+
+def _unnumbered(parsed: DataFrame) -> DataFrame:
+    """Parsed lines without headers and empty lines. Only the few in doubt need their number."""
+    in_doubt = _numbered(parsed).where("line_text IS NOT NULL").select(*parsed.columns)
+    return parsed.where("line_text IS NULL").union(in_doubt)
 
 
 def read_widened(

@@ -47,6 +47,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def relabel(df: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     """Replace the node ids in ``columns`` by their components. Unlisted nodes stay as they are."""
     for name in columns:
-        joined = df.join(components.selectExpr(f"node AS {name}", "component AS _new"), name, "left")
+        renaming = components.selectExpr(f"node AS `{name}`", "component AS _new")
+        joined = df.join(renaming, name, "left")
         df = joined.withColumn(name, F.coalesce("_new", name)).select(*df.columns)
     return df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.geo import Point, is_known
+from cabstand.operators.lookup import Lookup
 from cabstand.schema import LABEL, SIDES
 from cabstand.scratch import materialize
 from cabstand.spatial.arrays import spanning_forest
@@ -52,9 +53,8 @@ def dense_areas(grid: DataFrame, cells_per_tile: int = CELLS_PER_TILE) -> DataFr
         F.count("*").alias("area_cells"),
         F.sum("trip_count").alias("area_trips"),
     )
-    return labelled.join(materialize(areas), "patch").select(
-        *CELL, "trip_count", "first_cell.*", "area_cells", "area_trips"
-    )
+    described = Lookup.compute(areas).join_to(labelled, ["patch"])
+    return described.select(*CELL, "trip_count", "first_cell.*", "area_cells", "area_trips")
 
 
 def _find_patches(tile: pa.Table) -> pa.Table:

@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.geo import Point, is_known
@@ -14,79 +15,94 @@ from cabstand.operators.splits import SEED
 from cabstand.scratch import materialize
 
 ZONES = 20
-POINTS_PER_PARTITION = 2_000_000
-MIN_PARTITIONS = 4
+POINTS_PER_PARTITION = 1_000_000
+MIN_PARTITIONS = 8
 
 # The fit has converged when one more step would lower the squared error by less than this share.
 CONVERGED_GAIN = 0.002
 
-Centre = tuple[float, float]
+Position = tuple[float, float]
 
 
-def find_zones(trips: DataFrame, point: Point, zones: int = ZONES, seed: int = SEED) -> DataFrame:
+class _Zone(NamedTuple):
+    """A centre and the trips nearest to it. ``farthest`` is None if they are all at one point."""
+
+    centre: Position
+    trips: int
+    error: float
+    mean: Position
+    farthest: Position | None
+
+
+def find_zones(trips: DataFrame, point: Point, count: int = ZONES, seed: int = SEED) -> DataFrame:
     """Per zone: its centre, the trips nearest to it and the sum of their squared distances.
 
-    There are fewer zones than asked for only if there are fewer distinct points.
+    There are fewer zones than ``count`` only if there are fewer distinct points.
     """
     counted = trips.where(is_known(point)).groupBy(*point).count()
     points = materialize(counted.toDF("y", "x", "weight"))
-    found = _settle(points, _fit_centres(points, zones, seed), zones)
+    zones = _settle(points, _fit_centres(points, count, seed), count)
     return small_table(
         trips.sparkSession,
-        [(no, *centre, zone.trips, zone.error) for no, (centre, zone) in enumerate(found.items())],
+        [(number, *zone.centre, zone.trips, zone.error) for number, zone in enumerate(zones)],
         "zone int, centre_latitude double, centre_longitude double,"
         " trip_count long, squared_error double",
     )
 
 
-def _fit_centres(points: DataFrame, zones: int, seed: int) -> list[Centre]:
-    count = points.count()
-    if count <= zones:
-        return [(row.y, row.x) for row in points.limit(zones).collect()]
+def _fit_centres(points: DataFrame, count: int, seed: int) -> list[Position]:
+    distinct = points.count()
+    if distinct <= count:
+        return [(row.y, row.x) for row in points.take(count)]
     # MLlib draws its start per partition, so the layout is made a function of the data alone.
-    partitions = max(math.ceil(count / POINTS_PER_PARTITION), MIN_PARTITIONS)
+    partitions = max(math.ceil(distinct / POINTS_PER_PARTITION), MIN_PARTITIONS)
     laid_out = points.repartition(partitions, "y", "x").sortWithinPartitions("y", "x")
-    estimator = KMeans(k=zones, weightCol="weight", seed=seed, solver="row")
+    estimator = KMeans(k=count, weightCol="weight", seed=seed, solver="row")
     model = estimator.fit(laid_out.withColumn("features", array_to_vector(F.array("y", "x"))))
     return [_rounded(centre) for centre in model.clusterCenters()]
 
 
-def _settle(points: DataFrame, centres: Sequence[Centre], zones: int) -> dict[Centre, Row]:
-    """Take Lloyd steps until the fit has converged and no zone is left empty.
+def _settle(points: DataFrame, centres: Sequence[Position], count: int) -> list[_Zone]:
+    """Take Lloyd steps until the fit has converged and no zone is missing.
 
     MLlib promises neither: it stops by how far the centres move, and may return too few.
+    A missing zone starts at the farthest point of the zone with the greatest error.
     """
+    zones, last_error = [], math.inf
     while centres:
-        found = _measure(points, sorted(set(centres)))
-        spread = sorted((zone for zone in found.values() if zone.points > 1), key=lambda z: -z.error)
-        seeds = [tuple(zone.farthest[1:]) for zone in spread[: zones - len(found)]]
-        # A zone of one point is centred exactly on it.
-        means = [_rounded(z.mean) if z.points > 1 else tuple(z.farthest[1:]) for z in found.values()]
-        gain = sum(found[old].trips * math.dist(old, new) ** 2 for old, new in zip(found, means))
-        if not seeds and gain <= CONVERGED_GAIN * sum(zone.error for zone in found.values()):
-            return found
-        centres = means + seeds
-    return {}
-
-
-def _measure(points: DataFrame, centres: Sequence[Centre]) -> dict[Centre, Row]:
+        zones = _measure(points, sorted(set(centres)))
+        worst_first = sorted(zones, key=lambda zone: -zone.error)
+        added = [zone.farthest for zone in worst_first if zone.farthest][: count - len(zones)]
+        error = sum(zone.error for zone in zones)
+        gain = sum(zone.trips * math.dist(zone.centre, zone.mean) ** 2 for zone in zones)
+        if error >= last_error or (gain <= CONVERGED_GAIN * error and not added):
+            break
+        centres, last_error = [zone.mean for zone in zones] + added, error
+    return zones
+
+
+def _measure(points: DataFrame, centres: Sequence[Position]) -> list[_Zone]:
     """What each centre attracts; ties go to the earlier centre, and idle centres are left out."""
     distances = ", ".join(f"pow(y - ({y}D), 2) + pow(x - ({x}D), 2)" for y, x in centres)
     totals = (
         points.withColumn("distances", F.expr(f"array({distances})"))
         .withColumn("distance", F.array_min("distances"))
-        .groupBy(F.expr("array_position(distances, distance) - 1 AS zone"))
+        .groupBy(F.expr("array_position(distances, distance) - 1 AS place"))
         .agg(
-            F.expr("count(*) AS points"),
+            F.expr("count(*) > 1 AS is_spread"),
             F.expr("sum(weight) AS trips"),
             F.expr("sum(weight * distance) AS error"),
             F.expr("array(sum(weight * y) / sum(weight), sum(weight * x) / sum(weight)) AS mean"),
-            F.expr("max(array(distance, y, x)) AS farthest"),
+            F.expr("slice(max(array(distance, y, x)), 2, 2) AS farthest"),
         )
     )
-    return {centres[zone.zone]: zone for zone in sorted(totals.collect())}
+    zones = []
+    for place, is_spread, trips, error, mean, farthest in sorted(totals.take(len(centres))):
+        shape = (_rounded(mean), tuple(farthest)) if is_spread else (tuple(farthest), None)
+        zones.append(_Zone(centres[place], trips, error, *shape))
+    return zones
 
 
-def _rounded(centre: Sequence[float]) -> Centre:
+def _rounded(centre: Sequence[float]) -> Position:
     """Drop the last digits, which vary with the order of summation."""
     return round(float(centre[0]), 10), round(float(centre[1]), 10)

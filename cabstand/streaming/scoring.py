@@ -19,7 +19,7 @@ from cabstand.streaming.tables import totals_table
 def score_stream(
     trips: DataFrame, day_features: DataFrame, model: TreeEnsemble, output: str
 ) -> DataStreamWriter:
-    """Append all joined columns and the prediction for each arriving trip, as batch scoring does."""
+    """Append all joined columns and the prediction of each arriving trip to ``output``."""
     scored = model.predict(model_input(trips, day_features))
     record_schema(trips.sparkSession, output, scored.schema)
     return writer_to(scored, output).format("parquet").option("path", output)

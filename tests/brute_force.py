@@ -91,4 +91,4 @@ def adjusted_rand_index(first, second):
 
     by_chance = pairs(first) * pairs(second) / pairs(np.zeros(len(first)))
     at_best = (pairs(first) + pairs(second)) / 2
-    return 1.0 if at_best == by_chance else (pairs(first, second) - by_chance) / (at_best - by_chance)
+    return (pairs(first, second) - by_chance) / (at_best - by_chance)

@@ -9,8 +9,8 @@ from cabstand.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, to show that no result depends on it.
     settings = {
+        # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -29,3 +29,15 @@ def small_tables():
 @pytest.fixture(scope="session")
 def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def setting(spark, request):
+    """Change a session setting for the length of one test."""
+
+    def change(name, value):
+        earlier = spark.conf.get(name)
+        request.addfinalizer(lambda: spark.conf.set(name, earlier))
+        spark.conf.set(name, value)
+
+    return change

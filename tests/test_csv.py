@@ -37,7 +37,8 @@ def exports(folder, **files):
     ],
 )
 def test_fields_are_split_outside_quotes(spark, line, expected):
-    assert columns(spark, line=[line]).select(fields.split_fields(F.col("line"))).first()[0] == expected
+    [found] = columns(spark, line=[line]).select(fields.split_fields(F.col("line"))).first()
+    assert found == expected
 
 
 @pytest.mark.parametrize(
@@ -68,10 +69,10 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path):
     path = exports(
         tmp_path,
         plain='id,passenger_count,x\na,1,0.5\n"NA",null,""\n',
-        reordered='﻿"x",other,id\r\n1.5,ignored,b\r\n',
+        reordered='\ufeff"x",other,id\r\n1.5,ignored,b\r\n',
         other_case="ID,x\nc,2.5",
     )
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"id\nd\n"))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"id\nd\n\nid\n"))
     records, rejects = CsvFiles.at(spark, path).validate(LAYOUT)
     assert rejects.isEmpty()
     assert tuples(records) == [
@@ -80,6 +81,7 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path):
         ("a", 1, 0.5),
         ("b", None, 1.5),
         ("d", None, None),
+        ("id", None, None),
     ]
 
 
@@ -98,11 +100,10 @@ def test_rejects_name_the_line_and_the_leftmost_bad_column(spark, tmp_path):
     ]
 
 
-def test_line_numbers_hold_when_a_file_is_split_among_tasks(spark, tmp_path, request):
+def test_line_numbers_hold_when_a_file_is_split_among_tasks(spark, tmp_path, setting):
     lines = ["id,x", *(f"{no},{'?' if no % 50 == 0 else 1}" for no in range(2, 1001))]
     path = exports(tmp_path, long="\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    setting("spark.sql.files.maxPartitionBytes", "1000")
     assert spark.read.text(path).select(F.spark_partition_id()).distinct().count() > 4
 
     records, rejects = CsvFiles.at(spark, path).validate(LAYOUT)
@@ -163,8 +164,8 @@ def test_an_archive_reads_the_same_in_place_and_unpacked_in_pieces(spark, tmp_pa
     unpack_archive(archive, str(tmp_path / "files"), lines_per_piece=3)
     records, rejects = CsvFiles.at(spark, str(tmp_path / "files")).validate(TRIPS)
     assert values(records, "id") == ["a", "c", "c"]
-    shown = ["file_name", "reason", "bad_column", "line_text"]
-    assert tuples(with_archived_names(rejects, archive).select(shown)) == tuples(in_place.select(shown))
+    named = with_archived_names(rejects, archive)
+    assert tuples(named.drop("line_no")) == tuples(in_place.drop("line_no"))
 
 
 def test_lenient_time_parsing_reads_real_times_and_nulls_impossible_ones(spark, small_tables):
@@ -175,4 +176,4 @@ def test_lenient_time_parsing_reads_real_times_and_nulls_impossible_ones(spark,
             return None
 
     rows = parse_timestamp(spark, small_tables).where("pickup_text IS NOT NULL").collect()
-    assert rows and [row.pickup_datetime for row in rows] == [real_time(r.pickup_text) for r in rows]
+    assert rows and all(row.pickup_datetime == real_time(row.pickup_text) for row in rows)

@@ -21,7 +21,8 @@ NOISE_LEVEL = 10
 def split(spark):
     """A known curve plus noise, with missing features and one row repeated many times."""
     random, count = np.random.default_rng(0), 7000
-    x, kind, missing = random.uniform(0, 3, count), random.integers(6, size=count), random.random(count) < 0.05
+    x, kind = random.uniform(0, 3, count), random.integers(6, size=count)
+    missing = random.random(count) < 0.05
     curve = 300 + np.where(missing, 0, 100 * x**2) + 150 * (kind % 2)
     rows = {
         "x": np.where(missing, NAN, x),
@@ -48,11 +49,12 @@ class TestBoosting:
         assert (fit.train_rows, fit.validation_rows) == (8400, 2100)
         assert max(len(leaves_of(tree)) for tree in fit.model.trees) == 31
 
-    def test_it_stops_at_the_limit_while_it_still_gains(self, fit):
-        assert len(fit.errors) == 1000 < fit.best_round + 50
+    def test_it_stops_at_the_limit_while_it_still_gains(self, fit, split):
+        short = fit_boosted_trees(split, FEATURES, BoostingSettings(n_estimators=20))
+        assert short.best_round == 20 and short.errors == fit.errors[:20]
 
     def test_it_stops_fifty_trees_after_the_earliest_best(self, split):
-        fit = fit_boosted_trees(split.distinct(), ["noise"])
+        fit = fit_boosted_trees(split.dropDuplicates(FEATURES), ["noise"])
         validation = [error.validation_rmse for error in fit.errors]
         assert fit.best_round == np.argmin(validation) + 1
         assert len(validation) == fit.best_round + 50
@@ -133,9 +135,8 @@ def test_least_squares_matches_numpy_despite_dependent_and_missing_features(spar
 
 
 def test_a_line_needs_three_distinct_distances(spark):
-    rows = columns(
-        spark, key=[None] * 3 + [1] * 3 + [2], x=[1, 2, 3, 1, 2, 2, 5], trip_duration=[3, 5, 7] * 2 + [1]
-    )
+    keys, distances = [None, None, None, 1, 1, 1, 2], [1, 2, 3, 1, 2, 2, 5]
+    rows = columns(spark, key=keys, x=distances, trip_duration=[3, 5, 7, 3, 5, 7, 1])
     assert tuples(fit_lines(rows, ["key"], "x")) == [
         pytest.approx((None, 3, 1, 2, 0)),
         (1, 3, None, None, None),

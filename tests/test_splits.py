@@ -38,7 +38,8 @@ def test_time_split_breaks_ties_by_id_and_puts_missing_times_last(spark):
 
 def test_random_split_is_proportional_within_copies_and_groups(spark):
     rows = [trip(no, vendor_id=no % 5) for no in range(2000)] + [trip("hot", vendor_id=9)] * 1000
-    counts = dict(tuples(validating(splits.split_at_random(table(spark, rows))).groupBy("vendor_id").count()))
+    split = splits.split_at_random(table(spark, rows))
+    counts = dict(validating(split).groupBy("vendor_id").count().collect())
     assert counts.pop(9) == 200
     assert all(abs(count - 80) <= 2 * math.sqrt(400) for count in counts.values())
 

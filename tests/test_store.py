@@ -33,7 +33,7 @@ def on_days(spark, *placed):
 
 
 def placements(store):
-    return [(row.id, row.pickup_date and row.pickup_date.day) for row in store.read().sort("id").collect()]
+    return tuples(store.read().selectExpr("id", "day(pickup_date)"))
 
 
 @pytest.fixture
@@ -55,9 +55,8 @@ def test_appending_leaves_the_stored_files_alone(spark, store):
     assert before.items() < data_files(store.path).items()
 
 
-def test_replacing_drops_old_dates_whatever_the_session_says(spark, store, request):
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.sources.partitionOverwriteMode"))
+def test_replacing_drops_old_dates_whatever_the_session_says(spark, store, setting):
+    setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     store.replace(on_days(spark, ("a", 1), ("b", 2)))
     store.replace(on_days(spark, ("c", 2)))
     assert placements(store) == [("c", 2)]

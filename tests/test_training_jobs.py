@@ -25,7 +25,8 @@ def validation_errors(scored):
 
 
 def test_runs_are_logged_and_registered_versions_are_kept(spark, tmp_path):
-    store, registry = FeatureStore(spark, f"{tmp_path}/store"), ModelRegistry(spark, f"{tmp_path}/r")
+    store = FeatureStore(spark, f"{tmp_path}/store")
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
     store.replace(finished_trip_features(table(spark, [*varied_trips(500), trip("undated", None)])))
     settings = BoostingSettings(n_estimators=40)
     everything = TrainingData(store.path)
@@ -54,8 +55,10 @@ def test_an_unknown_model_is_reported(spark, tmp_path, uri):
 
 
 def test_scoring_takes_a_version_and_a_limit_and_replaces_its_output(spark, small_tables, tmp_path):
-    paths = [table_path(small_tables, name) for name in ("new_trips", "day_features", "model_nodes")]
-    latest = values(read_parquet(spark, score_batch(spark, *paths, str(tmp_path))), "pred_trip_duration")
+    names = ("new_trips", "day_features", "model_nodes")
+    paths = [table_path(small_tables, name) for name in names]
+    written = score_batch(spark, *paths, str(tmp_path))
+    latest = values(read_parquet(spark, written), "pred_trip_duration")
     trial = read_parquet(spark, score_batch(spark, *paths, str(tmp_path), model_version=1, limit=7))
     assert trial.count() == 7
     assert not set(values(trial, "pred_trip_duration")) & set(latest)
@@ -65,8 +68,8 @@ def test_scoring_takes_a_version_and_a_limit_and_replaces_its_output(spark, smal
 
 def test_the_commands_go_from_csv_to_predictions(spark, tmp_path, capsys):
     arrow_table(varied_trips(400)).to_pandas().to_csv(tmp_path / "trips.csv", index=False)
-    incoming = [trip("near"), trip("far", dropoff_latitude=43.24), trip("lost", pickup_latitude=NAN)]
-    save(tmp_path / "incoming.parquet", incoming)
+    odd = [trip("far", dropoff_latitude=43.24), trip("lost", pickup_latitude=NAN)]
+    save(tmp_path / "incoming.parquet", [trip("near"), *odd])
 
     def run(command):
         cli.main(command.replace("@", f"{tmp_path}/").split())
