@@ -43,7 +43,7 @@ class ShardedRows:
     """
 
     def __init__(
-        self, split: DataFrame, features: Sequence[str], label: Column, min_shards: int
+        self, split: DataFrame, features: Sequence[str], label: Column, multiple: int
     ) -> None:
         enable_checkpoints(split.sparkSession)
         rows = split.select(
@@ -58,9 +58,7 @@ class ShardedRows:
         if not (features and self.train_rows and self.validation_rows):
             raise ValueError("boosting needs a feature, and labelled rows in both subsets")
 
-        total = self.train_rows + self.validation_rows
-        needed, possible = math.ceil(total / MAX_SHARD_ROWS), total // MIN_SHARD_ROWS
-        self.shard_count = max(needed, min(min_shards, possible))
+        self.shard_count = _shard_count(self.train_rows + self.validation_rows, multiple)
         # Single precision drops the last digits, which vary with the order of summation.
         self.mean_label = float(np.float32(mean))
         self._shards = _deal(rows, list(features), self.mean_label, self.shard_count)
@@ -89,6 +87,12 @@ class ShardedRows:
             self._cached.unpersist()
 
 
+def _shard_count(rows: int, multiple: int) -> int:
+    """The least multiple that keeps shards small enough, unless there are too few rows for it."""
+    wanted = multiple * math.ceil(rows / MAX_SHARD_ROWS / multiple)
+    return max(min(wanted, rows // MIN_SHARD_ROWS), 1)
+
+
 def _deal(rows: DataFrame, features: list[str], mean: float, shard_count: int) -> RDD:
     """Deal rows to shards by a hash of their number, which spreads copies like any other rows."""
 

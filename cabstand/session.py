@@ -25,6 +25,8 @@ LOCAL_SETTINGS = {
         "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
         " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # On one machine, a job to list a store's date folders costs more than listing them directly.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }

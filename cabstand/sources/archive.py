@@ -25,7 +25,7 @@ def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_P
         .drop("line_no")
         .write.partitionBy("export", "piece")
         .mode("append")
-        .text(folder, lineSep="\n")
+        .text(folder, lineSep="\r\n")
     )
 
 

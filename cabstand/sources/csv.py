@@ -122,8 +122,8 @@ class CsvFiles:
     def _parse(self, schema: StructType) -> DataFrame:
         """All lines parsed into a scratch table, with the text of those that may not be records."""
         # A header passes for a record if all its columns are text. It then holds its own names.
-        like_header = " AND ".join(f"nvl(string(`{c}`) = '{c}', true)" for c in schema.names)
-        is_record = is_accepted() & ~F.expr(like_header)
+        unlike_header = F.array(*(F.col(name).cast("string") != name for name in schema.names))
+        is_record = is_accepted() & F.array_contains(unlike_header, True).eqNullSafe(True)
         text = F.when(~is_record, F.col("line_text"))
         return materialize(self._headed.parse(schema).withColumn("line_text", text))
 

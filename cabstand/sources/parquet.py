@@ -1,5 +1,6 @@
 """Parquet tables, plain or with one folder per value of a column."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -38,9 +39,15 @@ def record_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file, folder or glob, with its saved column order and types if it has any."""
-    saved = SharedPath(spark, path) / SCHEMA_FILE
+    """Read a Parquet file, folder or glob, with its saved column order and types if it has any.
+
+    A glob over a table's partition folders keeps the partition columns.
+    """
+    reader, table = spark.read, re.sub(r"/[^/]*[*?\[{].*", "", path)
+    if table != path:
+        reader = reader.option("basePath", table)
+    saved = SharedPath(spark, table) / SCHEMA_FILE
     if not saved.exists():
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     schema = StructType.fromJson(saved.read_json())
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return reader.schema(schema).parquet(path).select(*schema.names)

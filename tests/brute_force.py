@@ -62,8 +62,8 @@ def labels_from_tree(edges, size, min_cluster_size, epsilon):
             node = large[0]
         below = [select(child, radius) for child in large]
         score = sum(value for value, _ in below)
-        parts = [hub for _, hubs in below for hub in hubs] if radius >= epsilon else []
-        keep_parts = is_root or (parts and score > stability)
+        parts = [hub for _, hubs in below for hub in hubs]
+        keep_parts = is_root or (parts and radius >= epsilon and score > stability)
         return max(score, stability), parts if keep_parts else [start]
 
     labels = np.full(size, -1)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cabstand.functions.geo import DROPOFF, PICKUP
 from cabstand.schema import TRIPS
 
 NAN = float("nan")
@@ -48,6 +49,34 @@ def varied_trips(count, seed=0, prefix="t"):
     return trips
 
 
+def city_trips(count, seed, prefix):
+    """Half a year of trips among two busy places and their surroundings, and then the odd ones."""
+    random, trips = np.random.default_rng(seed), []
+    for number in range(count):
+        start = datetime(2024, 1, 1) + timedelta(minutes=int(random.integers(180 * 1440)))
+        centres = random.choice([(43.2, -41.64), (43.21, -41.6)], 2)
+        ends = random.normal(centres, random.choice([0.003, 0.012], (2, 1), p=[0.85, 0.15]))
+        pace = 30_000 if 7 <= start.hour < 19 else 20_000
+        seconds = (120 + np.linalg.norm(ends[1] - ends[0]) * pace) * random.lognormal(0, 0.1)
+        details = {
+            **dict(zip((*PICKUP, *DROPOFF), ends.ravel().round(6).tolist())),
+            "passenger_count": random.choice([1, 1, 2, 5, None]),
+            "trip_duration": int(seconds),
+        }
+        trips.append(trip(f"{prefix}{number}", str(start), **details))
+
+    defects = [
+        {"when": None},
+        {"when": "2001-01-01 00:00:00"},
+        {"vendor_id": None, "passenger_count": 0},
+        {"pickup_latitude": 0.0, "dropoff_latitude": 0.01},
+        *({"pickup_latitude": unknown} for unknown in (None, NAN, INF)),
+        *({"trip_duration": seconds} for seconds in (None, 0, -60, 2, 10**7)),
+    ]
+    odd = [trip(f"{prefix}odd{number}", **defect) for number, defect in enumerate(defects)]
+    return trips + odd * 2 + [trip(f"{prefix}repeated")] * (count // 10)
+
+
 def arrow_table(rows, schema=TRIPS):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

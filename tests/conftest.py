@@ -1,10 +1,13 @@
 """The shared Spark session and the folders of test tables."""
 
 import os
+from datetime import datetime
 
 import pytest
 
+from cabstand.schema import NEW_TRIPS, TRIP_FEED
 from cabstand.session import local_session
+from tests.builders import city_trips, save
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +34,20 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def built_tables(tmp_path_factory):
+    """A folder of made-up trips, with missing, impossible and much repeated rows among them."""
+    folder = tmp_path_factory.mktemp("tables")
+    save(folder / "trips.parquet", city_trips(2000, seed=1, prefix="past"))
+    save(folder / "new_trips.parquet", city_trips(300, seed=2, prefix="new"), NEW_TRIPS)
+    messages = [
+        row | {"message_id": number, "received_at": datetime(2024, 7, 1)}
+        for number, row in enumerate(city_trips(300, seed=3, prefix="fed"))
+    ]
+    save(folder / "trip_feed.parquet", messages, TRIP_FEED)
+    return str(folder)
+
+
 @pytest.fixture
 def setting(spark, request):
     """Change a session setting for the length of one test."""

@@ -85,6 +85,12 @@ def test_dates_outside_a_range_are_not_opened(spark, store):
     assert values(store.read(in_date_range("2024-01-02", "2024-01-31")), "id") == ["b"]
 
 
+def test_a_glob_over_date_folders_keeps_the_date(spark, store):
+    store.replace(on_days(spark, ("a", 1), ("b", 12), ("c", 13)))
+    teens = FeatureStore(spark, f"{store.path}/pickup_date=2024-01-1*/*.parquet")
+    assert placements(teens) == [("b", 12), ("c", 13)]
+
+
 class TestMerge:
     MERGED = [("late", 1), ("moved", 5), ("quiet", 4), ("quiet", 4), ("tied", 1)]
 
