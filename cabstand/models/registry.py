@@ -116,6 +116,8 @@ def load_model(spark: SparkSession, path: str, version: int | str | None = None)
     """
     if isinstance(version, str) and ":/" in version:
         return ModelRegistry(spark, path).load(version)
+    if (SharedPath(spark, path) / "runs").exists():
+        raise LookupError(f"{path} is a registry; name a model in it by runs:/ or models:/ URI")
     nodes = read_parquet(spark, path)
     if version is None:
         [version] = nodes.agg(F.max("model_version")).first()

@@ -1,11 +1,15 @@
 """From CSV exports to typed tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.schema import PICKUP_DATE
 from cabstand.sources.csv import CsvFiles, read_widened
 from cabstand.sources.parquet import read_parquet, write_parquet
 
+logger = logging.getLogger(__name__)
+
 
 def quarantine_beside(path: str) -> str:
     """Where the lines rejected on the way to ``path`` go, unless the caller names a place."""
@@ -16,6 +20,7 @@ def read_csv_checked(spark: SparkSession, csv_path: str, quarantine: str) -> Dat
     """The accepted records of trip CSV files. The rejected lines replace the ``quarantine``."""
     records, rejects = CsvFiles.at(spark, csv_path).validate()
     write_parquet(rejects, quarantine, overwrite=True)
+    logger.info("%d lines set aside in %s", read_parquet(spark, quarantine).count(), quarantine)
     return records
 
 

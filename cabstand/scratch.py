@@ -5,7 +5,7 @@ survives the loss of any executor.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,14 +59,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     Unlike a cache this cuts the lineage and fixes any values that depend on row order. It also
     tells the planner the true size, so later joins broadcast the table only if it is small.
     """
     path = f"{scratch_folder(df.sparkSession, 'table')}/rows"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

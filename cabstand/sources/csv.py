@@ -64,10 +64,11 @@ class CsvFiles:
     """A set of whole CSV files, given as the result of :func:`scan_text`."""
 
     def __init__(self, text: DataFrame, separator: str = ",") -> None:
-        lines = text.withColumn("_position", F.monotonically_increasing_id())
+        position = F.monotonically_increasing_id()
+        first_blocks = text.where("_block = 0").withColumn("_position", position)
         first_line = F.expr("nullif(min_by(line_text, _position), '') AS header")
-        headers = Lookup.compute(lines.where("_block = 0").groupBy("file_name").agg(first_line))
-        self._headed = HeadedLines(lines, headers.rows, separator)
+        headers = Lookup.compute(first_blocks.groupBy("file_name").agg(first_line))
+        self._headed = HeadedLines(text.withColumn("_position", position), headers.rows, separator)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, separator: str = ",") -> "CsvFiles":

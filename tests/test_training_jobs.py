@@ -39,6 +39,8 @@ def test_runs_are_logged_and_registered_versions_are_kept(spark, tmp_path):
     assert datetime(2024, 2, 1, 10) < second.validation_start < datetime(2024, 2, 1, 19)
     assert registry.runs().count() == 2 and registry.runs("recent").collect() == [second]
 
+    with pytest.raises(LookupError, match="is a registry"):
+        load_model(spark, registry.path)
     assert registry.versions("eta") == [1, 2]
     assert registry.run_id("models:/eta/1") == first.run_id
     assert registry.load("models:/eta/latest") == registry.load(f"runs:/{second.run_id}/model")
