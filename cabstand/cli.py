@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from cabstand.models.boosting import BoostingSettings
+from cabstand.models.boosting_settings import BoostingSettings
 from cabstand.models.registry import ModelRegistry, load_model
 from cabstand.operators.outliers import find_fences
 from cabstand.plans import inference, ingest, store_jobs, study, training

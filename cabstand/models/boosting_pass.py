@@ -1,0 +1,101 @@
+"""What one shard does in one boosting pass."""
+
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from cabstand.models.boosting_settings import BoostingSettings
+from cabstand.models.routing import Router, Tree
+from cabstand.models.shards import Shard
+from cabstand.models.tree_growth import TreeGrower
+
+
+class PassReport(NamedTuple):
+    """What a pass finds, of a size that does not depend on the number of rows.
+
+    ``squared_errors`` has a train and a validation sum per settled tree, ``leaf_totals`` the
+    residual sums and row counts of each proposed tree's leaves, and ``proposals`` the next trees
+    by their place in the model.
+    """
+
+    squared_errors: np.ndarray
+    leaf_totals: np.ndarray
+    proposals: dict[int, Tree]
+
+
+def combine_reports(first: PassReport, second: PassReport) -> PassReport:
+    """The report on the rows of two reports together."""
+    return PassReport(
+        first.squared_errors + second.squared_errors,
+        first.leaf_totals + second.leaf_totals,
+        first.proposals | second.proposals,
+    )
+
+
+def leaf_steps(totals: np.ndarray, rate: float) -> np.ndarray:
+    """Each leaf's mean residual times ``rate``; 0 for a leaf without rows."""
+    sums, counts = totals
+    return rate * sums / np.maximum(counts, 1)
+
+
+@dataclass(frozen=True)
+class BoostingPass:
+    """Three blocks of trees in different states.
+
+    The settled block has its ``leaf_values``, the ``proposed`` one has only its tests, and
+    ``turns`` says which shards choose the tests for which places of the next.
+    """
+
+    settings: BoostingSettings
+    unordered: Collection[str]
+    leaf_values: Sequence[np.ndarray]
+    proposed: Sequence[Tree]
+    turns: Mapping[int, range]
+
+    def __call__(self, shard: Shard) -> tuple[Shard, PassReport]:
+        residual, squared_errors = self._apply_settled(shard)
+
+        # Until the proposed trees are settled, the shard's own leaf means stand in for the overall
+        # ones. They move a copy of the residuals, so each tree is fitted after those before it.
+        routes = list(Router(self.proposed).route(shard.columns, len(residual)))
+        trial = residual[: shard.train_rows].copy()
+        totals = [self._step(trial, route, self.settings.learning_rate) for route in routes]
+
+        proposals = dict(self._propose(shard, trial)) if self.turns.get(shard.number) else {}
+        report = PassReport(squared_errors, np.array(totals), proposals)
+        return shard._replace(residual=residual, reached=routes), report
+
+    def _apply_settled(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        residual, squared_errors = shard.residual.copy(), []
+        subsets = np.split(residual, [shard.train_rows])
+        for values, reached in zip(self.leaf_values, shard.reached, strict=True):
+            residual -= values.take(reached)
+            squared_errors.append([np.square(subset).sum() for subset in subsets])
+        return residual, np.array(squared_errors)
+
+    def _propose(self, shard: Shard, residual: np.ndarray) -> Iterator[tuple[int, Tree]]:
+        settings = self.settings
+        columns = {name: values[: shard.train_rows] for name, values in shard.columns.items()}
+        grower = TreeGrower(columns, self.unordered)
+        limits = settings.num_leaves, settings.max_depth, settings.min_leaf_rows
+        eligible = max(int(len(columns) * settings.feature_sampling), 1)
+        # The other proposers chase the same residuals, so a step here stands for one of each.
+        pace = 1 - (1 - settings.learning_rate) ** len(self.turns)
+
+        for place in self.turns[shard.number]:
+            random = np.random.default_rng([settings.seed, place])
+            rows = np.flatnonzero(random.random(shard.train_rows) < settings.row_sampling)
+            features = np.sort(random.permutation(len(columns))[:eligible])
+            tree = grower.grow(residual, rows, features, *limits)
+            [reached] = Router([tree]).route(columns, shard.train_rows)
+            self._step(residual, reached, pace)
+            yield place, tree
+
+    def _step(self, residual: np.ndarray, reached: np.ndarray, rate: float) -> np.ndarray:
+        """Return each leaf's residual sum and row count, and move the residuals by its mean."""
+        leaf, leaves = reached[: len(residual)].astype(np.intp), self.settings.num_leaves
+        totals = np.stack([np.bincount(leaf, residual, leaves), np.bincount(leaf, None, leaves)])
+        residual -= leaf_steps(totals, rate).take(leaf)
+        return totals

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.models.boosting import BoostingSettings, fit_boosted_trees
+from cabstand.models.boosting import fit_boosted_trees
+from cabstand.models.boosting_settings import BoostingSettings
 from cabstand.models.forest import fit_forest
 from cabstand.models.linear import backtest_by_month, fit_least_squares, fit_lines
 from cabstand.models.registry import ModelRegistry

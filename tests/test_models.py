@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.models import shards
-from cabstand.models.boosting import LOG_TARGET_SETTINGS, BoostingSettings, fit_boosted_trees
+from cabstand.models.boosting import fit_boosted_trees
+from cabstand.models.boosting_settings import LOG_TARGET_SETTINGS, BoostingSettings
 from cabstand.models.forest import ForestSettings, fit_forest
 from cabstand.models.linear import backtest_by_month, fit_least_squares, fit_lines
 from cabstand.models.routing import leaves_of

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cabstand import cli
-from cabstand.models.boosting import BoostingSettings
+from cabstand.models.boosting_settings import BoostingSettings
 from cabstand.models.registry import ModelRegistry, load_model
 from cabstand.operators.features import finished_trip_features
 from cabstand.operators.metrics import error_metrics
