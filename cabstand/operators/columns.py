@@ -33,6 +33,11 @@ def is_absent(df: DataFrame, name: str) -> Column:
     return F.isnull(name)
 
 
+def content_hash(df: DataFrame) -> Column:
+    """A hash of a row's values, leaving out columns with maps, which Spark cannot hash."""
+    return F.xxhash64(*(f"`{name}`" for name, kind in df.dtypes if "map<" not in kind))
+
+
 def with_parsed_time(df: DataFrame, name: str, strict: bool = True) -> DataFrame:
     """Make a column a wall-clock time. Unreadable text is an error if strict, else null."""
     if isinstance(df.schema[name].dataType, TimestampNTZType):

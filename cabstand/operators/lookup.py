@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cabstand.operators.skew import SALT, with_salt
 from cabstand.scratch import collect_if_small, materialize
 from cabstand.session import shuffle_partitions
 
@@ -54,18 +55,13 @@ class Lookup:
             # A stream cannot be searched for hot keys beforehand; its batch size bounds them.
             return _join(df, self.rows, keys, how)
 
-        # Adaptive execution sees skew in bytes, and so misses copies, which compress to nothing.
         key, salts = F.xxhash64(*keys), shuffle_partitions(df.sparkSession)
         [hot_keys] = df.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-        is_hot = key.isin(hot_keys)
-        one_salt = F.pmod(F.xxhash64("_origin", *df.columns), F.lit(salts))
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-
-        spread = df.withColumn("_origin", F.spark_partition_id())
-        spread = spread.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
-        alike = {name: F.col(name).cast(df.schema[name].dataType) for name in keys}
-        copied = self.rows.withColumns(alike).withColumn("_salt", every_salt)
-        return _join(spread, copied, [*keys, "_salt"], how).drop("_origin", "_salt")
+        salt_count = F.when(key.isin(hot_keys), salts).otherwise(1)
+        # Equal keys hash alike only if they have the same type.
+        alike = self.rows.withColumns({k: F.col(k).cast(df.schema[k].dataType) for k in keys})
+        copied = alike.withColumn(SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        return _join(with_salt(df, salt_count), copied, [*keys, SALT], how).drop(SALT)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.columns import small_table
+from cabstand.operators.columns import content_hash, small_table
 from cabstand.schema import PICKUP_TIME, ROW_NO
 from cabstand.scratch import materialize
 from cabstand.session import shuffle_partitions
@@ -39,7 +39,7 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> Numbered:
     # Copies compress to almost nothing, so partitions sized by bytes would gather them again.
     partitions = shuffle_partitions(df.sparkSession)
     placed = materialize(
-        df.withColumns({"_content": F.xxhash64(*df.columns), "_origin": F.spark_partition_id()})
+        df.withColumns({"_content": content_hash(df), "_origin": F.spark_partition_id()})
         .repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
         .select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import nan_to_null
 from cabstand.operators.cleaning import drop_unlabelled
-from cabstand.operators.columns import feature_columns, with_parsed_time
+from cabstand.operators.columns import content_hash, feature_columns, with_parsed_time
 from cabstand.operators.ordering import number_rows, time_order
 from cabstand.schema import LABEL, PICKUP_TIME, ROW_NO
 
@@ -73,8 +73,8 @@ def split_at_random(
     and then dealt out like cards. Copies follow one another, so they are split in proportion too.
     """
     share = F.lit(_exact_share(fraction))
-    identity = ["id"] if "id" in df.columns else df.columns
-    hashed = df.withColumn("_shuffle", F.xxhash64(F.lit(seed), *identity))
+    identity = F.col("id") if "id" in df.columns else content_hash(df)
+    hashed = df.withColumn("_shuffle", F.xxhash64(F.lit(seed), identity))
     shuffled = number_rows(hashed, [F.col("_shuffle")]).rows.drop("_shuffle")
     row_no = F.col(ROW_NO)
     return _with_subset(shuffled, F.ceil(row_no * share) > F.ceil((row_no - 1) * share))

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_PIECE = 500_000
+from cabstand.session import shuffle_partitions
 
+MIN_LINES_PER_PIECE = 2_000
+MAX_LINES_PER_PIECE = 1_000_000
 
-def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+
+def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write archived lines (``file_name``, ``line_no``, ``line_text``) out as CSV files.
 
     A long file is cut into pieces that each repeat its header, so that many tasks can write it.
     A file that lacks its line 1 starts with an empty line. An archived name may hold anything,
     so folders are named by its digest; :func:`with_archived_names` gives the name back.
     """
+    if lines_per_piece is None:
+        half_a_task = lines.count() // shuffle_partitions(lines.sparkSession) // 2
+        lines_per_piece = min(max(half_a_task, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
     piece = f"line_no DIV {lines_per_piece} AS piece"
     keyed = lines.selectExpr("md5(file_name) AS export", piece, "line_no", "line_text")
     headers = keyed.where("line_no = 1").select("export", "line_text")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from cabstand.operators.skew import spread_by
 from cabstand.sources.filesystem import SharedPath
 
 # Folder names carry no types and an empty partitioned table has no files, so the layout is saved.
@@ -22,6 +23,8 @@ def write_parquet(
     Without ``overwrite`` a partitioned table is appended to, and a plain one must be new.
     """
     mode = "overwrite" if overwrite else "append" if partition_by else "errorifexists"
+    if mode == "append":
+        check_schema(df, path)
     writer = partitioned_writer(df, partition_by) if partition_by else df.write
     writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
     record_schema(df.sparkSession, path, df.schema)
@@ -29,7 +32,7 @@ def write_parquet(
 
 def partitioned_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer that gives a quiet partition one file and shares a hot one out among tasks."""
-    writer = df.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer = spread_by(df, columns).write.partitionBy(*columns)
     return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
 
@@ -38,6 +41,20 @@ def record_schema(spark: SparkSession, path: str, schema: StructType) -> None:
     (SharedPath(spark, path) / SCHEMA_FILE).create_json(schema.jsonValue())
 
 
+def saved_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The layout saved with the table at ``path``, if any."""
+    saved = SharedPath(spark, path) / SCHEMA_FILE
+    return StructType.fromJson(saved.read_json()) if saved.exists() else None
+
+
+def check_schema(df: DataFrame, path: str) -> None:
+    """Refuse rows whose columns differ from the table's, as readers would drop or misread them."""
+    if saved := saved_schema(df.sparkSession, path):
+        expected = {(field.name, field.dataType.simpleString()) for field in saved}
+        if differing := sorted(expected ^ set(df.dtypes)):
+            raise ValueError(f"columns differ from those of {path}: {differing}")
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, folder or glob, with its saved column order and types if it has any.
 
@@ -46,8 +63,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     reader, table = spark.read, re.sub(r"/[^/]*[*?\[{].*", "", path)
     if table != path:
         reader = reader.option("basePath", table)
-    saved = SharedPath(spark, table) / SCHEMA_FILE
-    if not saved.exists():
+    schema = saved_schema(spark, table)
+    if schema is None:
         return reader.parquet(path)
-    schema = StructType.fromJson(saved.read_json())
     return reader.schema(schema).parquet(path).select(*schema.names)

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from cabstand.schema import PICKUP_DATE
 from cabstand.scratch import collect_bounded
 from cabstand.sources.filesystem import OwnFolder, SharedPath
-from cabstand.sources.parquet import partitioned_writer, read_parquet, record_schema, write_parquet
+from cabstand.sources.parquet import (
+    check_schema,
+    partitioned_writer,
+    read_parquet,
+    record_schema,
+    write_parquet,
+)
 
 MAX_DATES = 1_000_000
 
@@ -73,6 +79,7 @@ class FeatureStore:
     def overwrite_dates(self, features: DataFrame) -> None:
         """Replace the dates that occur in ``features``, which must not be read from the store."""
         self.prepare_for_change()
+        check_schema(features, self.path)
         self._swap_in(features)
 
     def rewrite_dates(self, dates: Sequence[str | None], features: DataFrame) -> None:
@@ -90,9 +97,12 @@ class FeatureStore:
         staged.remove()
 
     def prepare_for_change(self) -> None:
-        """Finish any rewrite that was stopped midway, and refuse a store that a stream fills."""
-        if self._folder(_STREAM_LOG).exists():
+        """Check that dates can be changed, and finish any rewrite that was stopped midway."""
+        names = SharedPath(self.spark, self.path).names()
+        if _STREAM_LOG in names:
             raise ValueError(f"{self.path} is filled by a stream, which would hide other writes")
+        if any(name.endswith(".parquet") for name in names):
+            raise ValueError(f"{self.path} is not partitioned; date folders would hide its rows")
         entries = set(self._folder(_JOURNAL).names())
         for name, _, state in (entry.rpartition(".") for entry in entries):
             if state == "begun" and f"{name}.done" not in entries:

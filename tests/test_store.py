@@ -47,6 +47,13 @@ def test_a_store_reads_back_as_it_was_written(spark, store, placed):
     assert_same_rows(store.read(), on_days(spark, *placed))
 
 
+def test_nested_and_decimal_columns_pass_through(spark, store):
+    extras = ("map('k', 1) AS tags", "array(1, 2) AS stops", "struct(1 AS x) AS at", "1.50 AS fare")
+    features = on_days(spark, ("a", 1)).selectExpr("*", *extras)
+    store.replace(features)
+    assert store.read().collect() == features.collect()
+
+
 def test_appending_leaves_the_stored_files_alone(spark, store):
     store.replace(on_days(spark, ("a", 1)))
     before = data_files(store.path)
@@ -55,6 +62,17 @@ def test_appending_leaves_the_stored_files_alone(spark, store):
     assert before.items() < data_files(store.path).items()
 
 
+def test_appends_that_would_hide_rows_or_columns_are_refused(spark, store):
+    store.replace(on_days(spark, ("a", 1)), partitioned=False)
+    with pytest.raises(ValueError, match="not partitioned"):
+        store.append(on_days(spark, ("b", 2)))
+
+    store.replace(on_days(spark, ("a", 1)))
+    with pytest.raises(ValueError, match="columns differ.*fare"):
+        store.append(on_days(spark, ("b", 2)).selectExpr("*", "9 AS fare"))
+    assert placements(store) == [("a", 1)]
+
+
 def test_replacing_drops_old_dates_whatever_the_session_says(spark, store, setting):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     store.replace(on_days(spark, ("a", 1), ("b", 2)))
