@@ -81,21 +81,16 @@ SELECT rule_no, outcome, count(id) AS trip_count,
 FROM rules LEFT JOIN judged USING (rule_no) GROUP BY rule_no, outcome
 """
 
-OUTLIER_REPORT_BY_COLUMN = f"""
-WITH measured AS (
-    SELECT {COORDINATES}, trip_duration::DOUBLE AS trip_duration, haversine_km, average_speed
-    FROM {with_speed("trips")}
-),
-finite AS (
-    SELECT column_name, if(isfinite(v), v, NULL) AS x
-    FROM measured UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
-),
-fences AS (SELECT column_name, {quartiles("x")} FROM finite GROUP BY column_name)
-SELECT column_name, count(x) AS n, q1, q3, lower_fence, upper_fence,
-    count(*) FILTER (x < lower_fence - 1e-9) AS n_below,
-    count(*) FILTER (x > upper_fence + 1e-9) AS n_above
-FROM finite JOIN fences USING (column_name) GROUP BY ALL
-"""
+OUTLIER_REPORT_BY_COLUMN = " UNION ALL ".join(
+    f"""(
+    WITH finite AS (FROM (SELECT {name}::DOUBLE AS x FROM {with_speed("trips")}) WHERE isfinite(x)),
+    fences AS (SELECT count(*) AS n, {quartiles("x")} FROM finite)
+    SELECT '{name}' AS column_name, n, q1, q3, lower_fence, upper_fence,
+        (SELECT count(*) FROM finite WHERE x < lower_fence - 1e-9) AS n_below,
+        (SELECT count(*) FROM finite WHERE x > upper_fence + 1e-9) AS n_above
+    FROM fences)"""
+    for name in f"{COORDINATES}, trip_duration, haversine_km, average_speed".split(", ")
+)
 
 OUTLIER_REPORT_BY_DATE = f"""{WITH_ROW_SETS},
 dated AS (
