@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cabstand.operators.skew import SALT, with_salt
-from cabstand.scratch import collect_if_small, materialize
+from cabstand.scratch import materialize_measured
 from cabstand.session import shuffle_partitions
 
-MAX_LOCAL_ROWS = 20_000
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Roughly what a row takes up in a broadcast hash table, besides its values.
 _ROW_OVERHEAD_BYTES = 64
@@ -20,6 +19,9 @@ _ROW_OVERHEAD_BYTES = 64
 # In a shuffled join, a key is salted if it has at least this share of the large table's rows.
 HOT_SHARE = 0.002
 
+# A stream cannot be searched for hot keys beforehand, so each of its keys gets this many salts.
+STREAM_SALTS = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -31,39 +33,42 @@ class Lookup:
     @classmethod
     def stored(cls, table: DataFrame) -> "Lookup":
         """Measure a table that is cheap to read again."""
-        widths = [f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"] + [
-            f"nvl(octet_length(string(`{field.name}`)), 0)"
-            for field in table.schema
-            if not isinstance(field.dataType, NumericType)
-        ]
-        [size] = table.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()
+        [size] = table.select(_broadcast_bytes(table)).first()
         return cls(table, size <= MAX_BROADCAST_BYTES)
 
     @classmethod
     def compute(cls, summary: DataFrame) -> "Lookup":
-        """Compute a summary once. One of more than a few rows is kept as a scratch table."""
-        table = collect_if_small(summary, MAX_LOCAL_ROWS)
-        if table is None or table.nbytes > MAX_BROADCAST_BYTES:
-            return cls.stored(materialize(summary))
-        return cls(summary.sparkSession.createDataFrame(table, summary.schema), is_small=True)
+        """Compute a summary once into a scratch table, measuring it on the way."""
+        table, size = materialize_measured(summary, _broadcast_bytes(summary))
+        return cls(table, size <= MAX_BROADCAST_BYTES)
 
     def join_to(self, df: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join with ``df`` as the left side. As in ``groupBy``, null is a key like any other."""
         if self.is_small:
             return _join(df, F.broadcast(self.rows), keys, how)
-        if df.isStreaming:
-            # A stream cannot be searched for hot keys beforehand; its batch size bounds them.
-            return _join(df, self.rows, keys, how)
 
-        key, salts = F.xxhash64(*keys), shuffle_partitions(df.sparkSession)
-        [hot_keys] = df.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-        salt_count = F.when(key.isin(hot_keys), salts).otherwise(1)
+        salt_count = F.lit(STREAM_SALTS) if df.isStreaming else _salts_for_hot_keys(df, keys)
         # Equal keys hash alike only if they have the same type.
         alike = self.rows.withColumns({k: F.col(k).cast(df.schema[k].dataType) for k in keys})
         copied = alike.withColumn(SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
         return _join(with_salt(df, salt_count), copied, [*keys, SALT], how).drop(SALT)
 
 
+def _broadcast_bytes(table: DataFrame) -> Column:
+    widths = [f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"] + [
+        f"nvl(octet_length(string(`{field.name}`)), 0)"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    return F.expr(f"nvl(sum({' + '.join(widths)}), 0)")
+
+
+def _salts_for_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column:
+    key = F.xxhash64(*keys)
+    [hot_keys] = df.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    return F.when(key.isin(hot_keys), shuffle_partitions(df.sparkSession)).otherwise(1)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())

@@ -8,9 +8,10 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cabstand.sources.filesystem import OwnFolder, SharedPath
 
@@ -70,6 +71,13 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """As :func:`materialize`, with the value of an aggregate that is taken while writing."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, measure.alias("measure")))
+    return stored, seen.get["measure"]
+
+
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of ``df``, or None if there are more than ``max_rows``."""
     table = df.limit(max_rows + 1).toArrow()

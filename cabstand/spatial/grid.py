@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.geo import Point, is_known
+from cabstand.operators.graph import connected_components, relabel, spanning_forest
 from cabstand.operators.lookup import Lookup
 from cabstand.schema import LABEL, SIDES
 from cabstand.scratch import materialize
-from cabstand.spatial.arrays import spanning_forest
-from cabstand.spatial.components import connected_components, relabel
 from cabstand.spatial.tiles import CELL, TILE, into_tiles
 
 CELLS_PER_DEGREE = 1000
