@@ -16,6 +16,11 @@ MEASURE = "measure"
 VALUE = "value"
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark has to be given it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the numeric columns, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
@@ -35,7 +40,7 @@ def is_absent(df: DataFrame, name: str) -> Column:
 
 def content_hash(df: DataFrame) -> Column:
     """A hash of a row's values, leaving out columns with maps, which Spark cannot hash."""
-    return F.xxhash64(*(f"`{name}`" for name, kind in df.dtypes if "map<" not in kind))
+    return F.xxhash64(*(quoted(name) for name, kind in df.dtypes if "map<" not in kind))
 
 
 def with_parsed_time(df: DataFrame, name: str, strict: bool = True) -> DataFrame:

@@ -1,5 +1,6 @@
 """Turning the lines of CSV files into typed records, each file by its own header."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,13 @@ class HeadedLines:
 
     Columns are matched to a file's header by exact name: absent ones are null and unknown ones
     are ignored. A file without a header has no fields. Other columns of ``lines`` pass through.
+    With ``refuse_headers``, a line that repeats its header is no record, whatever the types.
     """
 
     lines: DataFrame
     headers: DataFrame
     separator: str = ","
+    refuse_headers: bool = False
 
     @classmethod
     def from_numbered(cls, lines: DataFrame, separator: str = ",") -> "HeadedLines":
@@ -38,15 +41,15 @@ class HeadedLines:
         return named.selectExpr("file_name", "pos + 1 AS column_no", "col AS column_name")
 
     def parse(self, schema: StructType) -> DataFrame:
-        """Add the columns of ``schema``, null where a field is missing or unfit, and two checks.
+        """Add a ``record`` of the given layout, null where a field is missing or unfit, and checks.
 
-        ``extra_fields`` is the line's field count minus its header's. ``bad_column`` names the
-        leftmost column whose field is neither missing nor fit for its type.
+        ``extra_fields`` is the line's field count minus its header's, and ``reason`` says why the
+        line is rejected, if it is. ``bad_column`` names the leftmost column whose field is neither
+        missing nor fit for its type.
         """
-        names = F.lit(schema.names)
-        places = F.transform(names, lambda name: F.array_position("_names", name).cast("int"))
+        names = F.lit(schema.names).cast("array<string>")
         texts = F.transform("_places", lambda at: fields.unless_missing(F.get("_fields", at - 1)))
-        picked = self._split(places.alias("_places")).withColumns(
+        picked = self._split(schema.names).withColumns(
             {"_texts": texts, "_extra": F.expr("size(_fields) - coalesce(_width, 0)")}
         )
 
@@ -54,21 +57,37 @@ class HeadedLines:
             f"_value_{index}": fields.parse_field(F.expr(f"get(_texts, {index})"), field.dataType)
             for index, field in enumerate(schema)
         }
-        typed = picked.withColumns(values).withColumn("_unread", F.array(*map(F.isnull, values)))
+        unread = F.array(*map(F.isnull, values)).cast("array<boolean>")
+        typed = picked.withColumns(values).withColumn("_unread", unread)
 
         bad_places = "filter(_places, (place, i) -> _unread[i] AND _texts[i] IS NOT NULL)"
         leftmost = F.expr(f"int(array_position(_places, array_min({bad_places})))")
         # Catalyst would copy the whole parse into every filter on a plain column. A generator,
         # here of a single row, keeps such filters after it.
-        checks = F.inline_outer(F.array(F.struct("_extra", F.element_at(names, leftmost))))
-        return typed.select(
+        checks = F.struct("_extra", F.element_at(names, leftmost), self._is_refused_header())
+        record = F.struct(*(F.col(value).alias(name) for value, name in zip(values, schema.names)))
+        checked = typed.select(
             *self.lines.columns,
-            *(F.col(value).alias(name) for value, name in zip(values, schema.names)),
-            checks.alias("extra_fields", "bad_column"),
+            record.alias("record"),
+            F.inline_outer(F.array(checks)).alias("extra_fields", "bad_column", "_is_header"),
         )
+        reason = """CASE
+            WHEN extra_fields != 0 THEN 'field_count'
+            WHEN _is_header THEN 'repeated_header'
+            WHEN bad_column IS NOT NULL THEN 'bad_value'
+        END"""
+        return checked.withColumn("reason", F.expr(reason)).drop("_is_header")
+
+    def field_classes(self, time_columns: Sequence[str] = ()) -> DataFrame:
+        """Per file and header field, how many values of each class its full-width lines hold.
+
+        Lines with an unfit value in one of the ``time_columns`` are left out.
+        """
+
+        def is_time_or_missing(place: Column) -> Column:
+            field = fields.unless_missing(F.get("_fields", place - 1))
+            return F.isnull(field) | F.isnotnull(fields.parse_field(field, TimestampNTZType()))
 
-    def field_classes(self) -> DataFrame:
-        """Per file and header field, how many values of each class its full-width lines hold."""
         text = F.col("text")
         is_integer = fields.has_form(text, fields.INTEGER_FORM)
         fits = (
@@ -80,8 +99,11 @@ class HeadedLines:
         )
         first_fit = F.coalesce(*(F.when(fit, index) for index, fit in enumerate(fits)))
         counts = (
-            self._split()
+            self._split(time_columns)
+            # As in parse, the generator keeps the filters from splitting the line again.
+            .selectExpr("* EXCEPT (_fields)", "explode_outer(array(_fields)) AS _fields")
             .where("size(_fields) = _width")
+            .where(F.forall("_places", is_time_or_missing) & ~self._is_refused_header())
             .select("file_name", F.posexplode("_fields").alias("pos", "text"))
             .select("file_name", F.expr("pos + 1 AS column_no"), first_fit.alias("class"))
             .groupBy("file_name", "column_no")
@@ -93,30 +115,31 @@ class HeadedLines:
     def _header_names(self) -> Column:
         return fields.split_fields(F.col("header"), self.separator)
 
-    def _split(self, *per_file: Column) -> DataFrame:
-        """The lines with their ``_fields``, their header's ``_width`` and other facts about it."""
-        named = self.headers.withColumn("_names", self._header_names())
-        width = F.array_size("_names").alias("_width")
-        layouts = Lookup.compute(named.select("file_name", width, *per_file))
+    def _is_refused_header(self) -> Column:
+        return F.lit(self.refuse_headers) & (F.xxhash64("_fields") == F.col("_header"))
+
+    def _split(self, names: Sequence[str]) -> DataFrame:
+        """The lines with their ``_fields``, the header's ``_width`` and the names' ``_places``."""
+        wanted = F.lit(list(names)).cast("array<string>")
+        places = F.transform(wanted, lambda name: F.array_position("_names", name).cast("int"))
+        layouts = Lookup.compute(
+            self.headers.withColumn("_names", self._header_names()).select(
+                "file_name",
+                F.array_size("_names").alias("_width"),
+                F.xxhash64("_names").alias("_header"),
+                places.alias("_places"),
+            )
+        )
         headed = layouts.join_to(self.lines, ["file_name"], "left")
         split = fields.split_fields(F.col("line_text"), self.separator)
         return headed.withColumn("_fields", split)
 
 
-def is_accepted() -> Column:
-    """Whether a parsed line has its header's field count and no unfit value."""
-    return F.expr("extra_fields = 0 AND bad_column IS NULL")
-
-
 def list_rejects(parsed: DataFrame) -> DataFrame:
     """The parsed, numbered lines that are not accepted, each with its place and ``reason``."""
-    return parsed.where(~is_accepted()).selectExpr(
-        "file_name",
-        "line_no",
-        "if(extra_fields = 0, 'bad_value', 'field_count') AS reason",
-        "if(extra_fields = 0, bad_column, NULL) AS bad_column",
-        "line_text",
-    )
+    bad_column = "if(reason = 'bad_value', bad_column, NULL) AS bad_column"
+    rejected = parsed.where("reason IS NOT NULL")
+    return rejected.selectExpr("file_name", "line_no", "reason", bad_column, "line_text")
 
 
 def inferred_type() -> Column:

@@ -13,7 +13,7 @@ from cabstand.scratch import materialize
 from cabstand.session import shuffle_partitions
 
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
-_POSITION_MASK = 2**33 - 1
+POSITION_MASK = 2**33 - 1
 
 
 class Numbered(NamedTuple):
@@ -45,7 +45,7 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> Numbered:
         .select(
             *df.columns,
             F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias("_position"),
+            F.monotonically_increasing_id().bitwiseAND(POSITION_MASK).alias("_position"),
         )
     )
     # One row per shuffle partition, however many rows there are.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import month_name
@@ -13,6 +13,8 @@ from cabstand.operators.columns import (
     is_absent,
     measurements,
     numeric_columns,
+    quoted,
+    small_table,
 )
 from cabstand.operators.quantiles import (
     MEDIAN,
@@ -41,6 +43,30 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return counts.unpivot([], df.columns, "column_name", "missing_rows")
 
 
+def column_inventory(df: DataFrame) -> DataFrame:
+    """Per column: its type, its rows, nulls and exactly counted distinct values, and any sum."""
+    types = [(name, kind.removesuffix("_ntz")) for name, kind in df.dtypes]
+    listed = small_table(df.sparkSession, types, "column_name string, stored_type string")
+    numeric = numeric_columns(df)
+
+    def cell(name: str) -> Column:
+        # Adding zero makes a negative zero plain, so that equal values have equal text.
+        value = F.col(quoted(name)) + 0 if name in numeric else F.col(quoted(name))
+        amount = value if name in numeric else F.lit(None)
+        return F.struct(F.lit(name), value.cast("string"), amount.cast("double"))
+
+    layout = "array<struct<column_name: string, text: string, amount: double>>"
+    cells = df.select(F.inline(F.array(*map(cell, df.columns)).cast(layout)))
+    counts = {
+        "stored_rows": F.count("*"),
+        "null_rows": F.count_if(F.isnull("text")),
+        "distinct_values": F.count_distinct("text"),
+    }
+    figures = [count.alias(name) for name, count in counts.items()]
+    counted = cells.groupBy("column_name").agg(*figures, F.sum("amount").alias("total"))
+    return listed.join(counted, "column_name", "left").fillna(0, list(counts))
+
+
 def describe(
     df: DataFrame, columns: Sequence[str] | None = None, rank_error: float | None = None
 ) -> DataFrame:

@@ -45,3 +45,15 @@ def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     salted = with_salt(df, F.coalesce(*pieces, F.lit(1)))
     return salted.hint("rebalance", *columns, SALT).drop(SALT)
+
+
+def spread_uncounted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As :func:`spread_by`, for rows that pass by only once and so cannot be counted first.
+
+    Any group may go to up to half of the tasks, according to the tasks that its rows come from.
+    A hot group comes from many and is spread widely, while one that came with one task stays whole.
+    """
+    partitions = shuffle_partitions(df.sparkSession)
+    piece = F.spark_partition_id() % math.ceil(partitions / 2)
+    salted = df.withColumn(SALT, F.pmod(F.hash(*columns), F.lit(partitions)) + piece)
+    return salted.repartitionById(partitions, SALT).drop(SALT)

@@ -2,10 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.schema import PICKUP_DATE
-from cabstand.sources.csv import CsvFiles, read_widened
+from cabstand.scratch import scratch_scope
+from cabstand.sources.csv import CsvFiles, CsvFormat, read_widened
 from cabstand.sources.parquet import read_parquet, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -16,39 +18,59 @@ def quarantine_beside(path: str) -> str:
     return f"{path.rstrip('/')}_quarantine"
 
 
-def read_csv_checked(spark: SparkSession, csv_path: str, quarantine: str) -> DataFrame:
-    """The accepted records of trip CSV files. The rejected lines replace the ``quarantine``."""
-    records, rejects = CsvFiles.at(spark, csv_path).validate()
-    write_parquet(rejects, quarantine, overwrite=True)
-    logger.info("%d lines set aside in %s", read_parquet(spark, quarantine).count(), quarantine)
-    return records
+def is_parquet(path: str) -> bool:
+    """Whether a path ends in ``parquet``. Any other is taken to hold CSV."""
+    return path.rstrip("/").endswith("parquet")
 
 
-def read_trips(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
-    """Read trips as Parquet if the path ends in ``parquet``, and otherwise as checked CSV."""
-    if path.rstrip("/").endswith("parquet"):
+def read_trips(
+    spark: SparkSession, path: str, quarantine: str, csv_format: CsvFormat = CsvFormat()
+) -> DataFrame:
+    """Read trips as Parquet or as checked CSV, whose rejected lines replace the ``quarantine``."""
+    if is_parquet(path):
         return read_parquet(spark, path)
-    return read_csv_checked(spark, path, quarantine)
+    records, rejects = CsvFiles.at(spark, path, csv_format).validate()
+    set_aside(rejects, quarantine)
+    return records
 
 
+@scratch_scope()
 def convert_csv(
-    spark: SparkSession, csv_path: str, output: str, quarantine: str | None = None
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    quarantine: str | None = None,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> None:
-    """Replace the table at ``output`` with the accepted records of trip CSV files.
+    """Replace the table at ``output`` with the accepted records of CSV files.
 
     The table gets one folder per date if the files carry ``pickup_date``.
     """
-    records = read_csv_checked(spark, csv_path, quarantine or quarantine_beside(output))
-    _replace_table(records, output)
+    files = CsvFiles.at(spark, csv_path, csv_format)
+    schema = files.schema()
+    rejects = files.convert(schema, output, _partition_columns(schema.names))
+    set_aside(rejects, quarantine or quarantine_beside(output))
 
 
+@scratch_scope()
 def convert_csv_leniently(
-    spark: SparkSession, csv_path: str, output: str, partitions: int = 8
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    partitions: int = 8,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> None:
     """Like :func:`convert_csv`, but with unfit values made null and every number a double."""
-    _replace_table(read_widened(CsvFiles.at(spark, csv_path), partitions=partitions), output)
+    records = read_widened(CsvFiles.at(spark, csv_path, csv_format), partitions=partitions)
+    write_parquet(records, output, _partition_columns(records.columns), overwrite=True)
+
+
+def set_aside(rejects: DataFrame, quarantine: str) -> None:
+    """Replace a quarantine with rejected lines, and log how many they are."""
+    written = Observation()
+    write_parquet(rejects.observe(written, F.count("*").alias("lines")), quarantine, overwrite=True)
+    logger.info("%d lines set aside in %s", written.get["lines"], quarantine)
 
 
-def _replace_table(records: DataFrame, output: str) -> None:
-    partition_by = [PICKUP_DATE] if PICKUP_DATE in records.columns else []
-    write_parquet(records, output, partition_by, overwrite=True)
+def _partition_columns(columns: list[str]) -> list[str]:
+    return [PICKUP_DATE] if PICKUP_DATE in columns else []

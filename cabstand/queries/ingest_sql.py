@@ -109,7 +109,24 @@ CSV_SCAN_PARTITIONED = f"""WITH {_split_lines("trip_csv")}
 SELECT {_columns(_WIDENED_TYPES)} FROM headed WHERE extra_fields <= 0
 """
 
-CSV_INFER_TYPES = rf"""WITH {_split_lines("trip_csv")},
+_FIELD_CLASS = rf"""CASE
+        WHEN field IN {MISSING_TOKENS} THEN 'null'
+        WHEN regexp_full_match(field, '[+-]?\d+') AND try_cast(field AS BIGINT) IS NOT NULL
+            THEN 'integer'
+        WHEN {_typed("field", "DOUBLE")} IS NOT NULL THEN 'decimal'
+        WHEN {_typed("field", "TIMESTAMP")} IS NOT NULL THEN 'time'
+        ELSE 'text'
+    END"""
+
+_INFERRED_TYPE = """CASE
+        WHEN coalesce(bool_and(class = 'null'), true) THEN 'double'
+        WHEN bool_and(class IN ('null', 'integer')) THEN 'bigint'
+        WHEN bool_and(class IN ('null', 'integer', 'decimal')) THEN 'double'
+        WHEN bool_and(class IN ('null', 'time')) THEN 'timestamp'
+        ELSE 'string'
+    END"""
+
+CSV_INFER_TYPES = f"""WITH {_split_lines("trip_csv")},
 named AS (
     SELECT file_name, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name
     FROM headers
@@ -119,24 +136,11 @@ texts AS (
     FROM headed WHERE extra_fields = 0
 ),
 classed AS (
-    SELECT *, CASE
-        WHEN field IN {MISSING_TOKENS} THEN 'null'
-        WHEN regexp_full_match(field, '[+-]?\d+') AND try_cast(field AS BIGINT) IS NOT NULL
-            THEN 'integer'
-        WHEN {_typed("field", "DOUBLE")} IS NOT NULL THEN 'decimal'
-        WHEN {_typed("field", "TIMESTAMP")} IS NOT NULL THEN 'time'
-        ELSE 'text'
-    END AS class
+    SELECT *, {_FIELD_CLASS} AS class
     FROM texts
 )
 SELECT file_name, column_no, column_name,
-    CASE
-        WHEN coalesce(bool_and(class = 'null'), true) THEN 'double'
-        WHEN bool_and(class IN ('null', 'integer')) THEN 'bigint'
-        WHEN bool_and(class IN ('null', 'integer', 'decimal')) THEN 'double'
-        WHEN bool_and(class IN ('null', 'time')) THEN 'timestamp'
-        ELSE 'string'
-    END AS inferred_type,
+    {_INFERRED_TYPE} AS inferred_type,
     count(*) FILTER (class = 'null') AS null_fields,
     count(*) FILTER (class = 'integer') AS integer_fields,
     count(*) FILTER (class = 'decimal') AS decimal_fields,
@@ -145,6 +149,40 @@ SELECT file_name, column_no, column_name,
 FROM named LEFT JOIN classed USING (file_name, column_no) GROUP BY ALL
 """
 
+
+def _auto_converted(archive: str) -> str:
+    is_time = "column_name IN ('pickup_datetime', 'dropoff_datetime')"
+    return f"""(WITH {_split_lines(archive)},
+    classed AS (
+        SELECT *, {_FIELD_CLASS} AS class FROM (
+            SELECT file_name, line_no, unnest(names) AS column_name, unnest(fields) AS field
+            FROM headed WHERE extra_fields = 0 AND fields <> names
+        )
+    ),
+    accepted AS (
+        FROM classed QUALIFY NOT
+            bool_or({is_time} AND class NOT IN ('null', 'time'))
+                OVER (PARTITION BY file_name, line_no)
+    ),
+    present AS (FROM accepted WHERE class <> 'null')
+    SELECT '{archive}' AS source, column_name,
+        if({is_time}, 'timestamp', {_INFERRED_TYPE}) AS stored_type,
+        any_value(line_count) AS stored_rows,
+        stored_rows - count(field) AS null_rows,
+        CASE stored_type
+            WHEN 'bigint' THEN count(DISTINCT try_cast(field AS BIGINT))
+            WHEN 'double' THEN count(DISTINCT try_cast(field AS DOUBLE))
+            ELSE count(DISTINCT field)
+        END AS distinct_values,
+        if(stored_type IN ('bigint', 'double'), sum(try_cast(field AS DOUBLE)), NULL) AS total
+    FROM (SELECT count(DISTINCT (file_name, line_no)) AS line_count FROM accepted),
+        (SELECT DISTINCT unnest(names) AS column_name FROM headers)
+        LEFT JOIN present USING (column_name)
+    GROUP BY column_name)"""
+
+
+CSV_AUTO_CONVERT = f"{_auto_converted('trip_csv')} UNION ALL {_auto_converted('new_trip_csv')}"
+
 READ_INPUT = f"""WITH {VALIDATED_NEW_TRIPS}
 SELECT * FROM new_trips UNION ALL BY NAME SELECT * FROM {ACCEPTED_WITH_DATE_TEXT}
 """

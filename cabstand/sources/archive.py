@@ -1,43 +1,67 @@
 """CSV exports that are archived as a table of numbered lines."""
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.scratch import collect_bounded
 from cabstand.session import shuffle_partitions
 
 MIN_LINES_PER_PIECE = 2_000
 MAX_LINES_PER_PIECE = 1_000_000
+MAX_ARCHIVES = 10_000
+
+# An archived name may hold anything, so folders are named by its digest and this table has the key.
+_NAMES = "_archive/names"
+_PIECE_PATH = r"^(.*)/export=([0-9a-f]{32})/first_line=(-?[0-9]+)/[^/]+$"
 
 
 def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write archived lines (``file_name``, ``line_no``, ``line_text``) out as CSV files.
 
     A long file is cut into pieces that each repeat its header, so that many tasks can write it.
-    A file that lacks its line 1 starts with an empty line. An archived name may hold anything,
-    so folders are named by its digest; :func:`with_archived_names` gives the name back.
+    Absent lines, a header among them, are left empty. A piece's path says where in which file it
+    starts, so :func:`with_origins` can trace every line back.
     """
     if lines_per_piece is None:
         half_a_task = lines.count() // shuffle_partitions(lines.sparkSession) // 2
         lines_per_piece = min(max(half_a_task, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
+    names = lines.select("file_name").distinct()
+    names.write.mode("append").parquet(f"{folder}/{_NAMES}")
+
     piece = f"line_no DIV {lines_per_piece} AS piece"
     keyed = lines.selectExpr("md5(file_name) AS export", piece, "line_no", "line_text")
     headers = keyed.where("line_no = 1").select("export", "line_text")
     openings = keyed.select("export", "piece").distinct().join(headers, "export", "left")
+    whole = Window.partitionBy("export", "piece")
+    absent = F.col("line_no") - F.lag("line_no").over(whole.orderBy("line_no")) - 1
     (
         keyed.where("line_no != 1")
         .unionByName(openings.fillna({"line_text": ""}), allowMissingColumns=True)
-        .repartition("export", "piece")
-        .sortWithinPartitions("export", "piece", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("export", "piece")
+        .withColumns({"absent": absent, "first_line": F.min("line_no").over(whole)})
+        .fillna({"absent": 0, "first_line": 1})
+        .sortWithinPartitions("export", "first_line", "line_no")
+        .selectExpr("export", "first_line", r"repeat('\r\n', int(absent)) || line_text AS value")
+        .write.partitionBy("export", "first_line")
         .mode("append")
         .text(folder, lineSep="\r\n")
     )
 
 
-def with_archived_names(per_file: DataFrame, lines: DataFrame) -> DataFrame:
-    """Replace the paths of unpacked files in ``file_name`` with their names in the archive."""
-    export = F.regexp_extract("file_name", r"/export=([0-9a-f]{32})/piece=[^/]+/[^/]+$", 1)
-    names = lines.select("file_name").distinct().withColumn("export", F.md5("file_name"))
-    keyed = per_file.withColumn("export", export).drop("file_name")
-    return names.join(keyed, "export").drop("export")
+def with_origins(files: DataFrame) -> DataFrame:
+    """To a row per ``file_name``, add its ``origin`` and what to ``shift`` its line numbers by.
+
+    A piece of an unpacked archive has the archived name for its origin; any other file is its own.
+    """
+    folder, export, first_line = (F.regexp_extract("file_name", _PIECE_PATH, n) for n in (1, 2, 3))
+    archives = files.select(folder.alias("folder")).where("folder != ''").distinct()
+    folders = collect_bounded(archives, MAX_ARCHIVES, "unpacked archives")["folder"].to_pylist()
+    if not folders:
+        return files.withColumns({"origin": F.col("file_name"), "shift": F.lit(0)})
+
+    reader = files.sparkSession.read.schema("file_name string")
+    names = reader.parquet(*(f"{unquote(folder)}/{_NAMES}" for folder in folders)).distinct()
+    named = files.join(names.toDF("origin"), export == F.md5("origin"), "left")
+    shift = F.coalesce(first_line.try_cast("long") - 2, F.lit(0))
+    return named.withColumns({"origin": F.coalesce("origin", "file_name"), "shift": shift})

@@ -4,13 +4,13 @@ Files are scanned as text, so a large one is split among tasks, and every line i
 One line is one record. Empty lines are skipped, and an empty first line means no header.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     DoubleType,
     IntegralType,
@@ -21,20 +21,21 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from cabstand.operators.csv_records import (
-    FIELD_CLASSES,
-    HeadedLines,
-    inferred_type,
-    is_accepted,
-    list_rejects,
-)
+from cabstand.operators.columns import quoted, small_table
+from cabstand.operators.csv_records import FIELD_CLASSES, HeadedLines, inferred_type, list_rejects
 from cabstand.operators.lookup import Lookup
+from cabstand.operators.skew import spread_uncounted
 from cabstand.schema import DATED_NEW_TRIPS, LABEL, PICKUP_DATE, PICKUP_TIME, TRIPS
-from cabstand.scratch import collect_bounded, materialize
+from cabstand.scratch import collect_bounded, materialize, materialize_measured, scratch_folder
+from cabstand.sources.archive import with_origins
+from cabstand.sources.filesystem import OwnFolder, SharedPath
+from cabstand.sources.parquet import MAX_ROWS_PER_FILE, clear_table
+from cabstand.sources.text_files import TextFiles
+
+Step = Callable[[DataFrame], DataFrame]
 
 DEFAULT_PARTITIONS = 32
 MAX_COLUMNS = 10_000
-TIME_COLUMNS = (PICKUP_TIME, "dropoff_datetime")
 
 _SPARK_TYPES = {
     "bigint": LongType(),
@@ -43,6 +44,25 @@ _SPARK_TYPES = {
     "string": StringType(),
 }
 
+_SET_ASIDE = (
+    "file_name string, _block long, _position long, reason string, bad_column string,"
+    " line_text string"
+)
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How files are read: by default in the trip layout, ignoring columns that it does not have.
+
+    With ``infer_types`` every column is kept and typed by all of its values, except that the
+    ``time_columns`` must hold times and the ``text_columns`` stay text.
+    """
+
+    separator: str = ","
+    infer_types: bool = False
+    time_columns: Sequence[str] = (PICKUP_TIME, "dropoff_datetime")
+    text_columns: Sequence[str] = ()
+
 
 class Validated(NamedTuple):
     """The typed records of the accepted lines, and the rejected lines with their reasons."""
@@ -51,106 +71,137 @@ class Validated(NamedTuple):
     rejects: DataFrame
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every line under a file, folder or glob, with the file and the block of it that holds it."""
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS _block",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
-
-
 class CsvFiles:
-    """A set of whole CSV files, given as the result of :func:`scan_text`."""
+    """A set of whole CSV files. Read strictly, a wrong width or one unfit value rejects a line."""
 
-    def __init__(self, text: DataFrame, separator: str = ",") -> None:
-        position = F.monotonically_increasing_id()
-        first_blocks = text.where("_block = 0").withColumn("_position", position)
-        first_line = F.expr("nullif(min_by(line_text, _position), '') AS header")
-        headers = Lookup.compute(first_blocks.groupBy("file_name").agg(first_line))
-        self._headed = HeadedLines(text.withColumn("_position", position), headers.rows, separator)
+    def __init__(self, files: TextFiles, csv_format: CsvFormat = CsvFormat()) -> None:
+        self._spark, self._files, self._format = files.spark, files, csv_format
+        firsts = files.first_lines().selectExpr("file_name", "nullif(line_text, '') AS header")
+        self._headers = materialize(firsts.hint("rebalance"))
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, separator: str = ",") -> "CsvFiles":
+    def at(cls, spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat()) -> "CsvFiles":
         """The files under a file name, folder or glob."""
-        return cls(scan_text(spark.read, path), separator)
+        return cls(TextFiles(spark, [path]), csv_format)
 
-    def trip_schema(self) -> StructType:
-        """The layout the headers point to: finished or incoming trips, with or without a date."""
+    def schema(self) -> StructType:
+        """The layout inferred from the values, or else the trip layout that the headers suggest."""
+        if self._format.infer_types:
+            return self._infer_schema()
         named = (f"bool_or(column_name = '{name}')" for name in (PICKUP_DATE, LABEL))
-        dated, labelled = self._headed.header_columns().selectExpr(*named).first()
+        header_columns = self._headed(self._files.lines()).header_columns()
+        dated, labelled = header_columns.selectExpr(*named).first()
         if not dated:
             return TRIPS
         return StructType([*TRIPS, DATED_NEW_TRIPS[PICKUP_DATE]]) if labelled else DATED_NEW_TRIPS
 
-    def infer_schema(self, time_columns: Sequence[str] = TIME_COLUMNS) -> StructType:
-        """For files of any layout: every named column, typed by all of its values."""
-        records = replace(self._headed, lines=_numbered(materialize(self._headed.lines)))
-        by_name = records.field_classes().groupBy("column_name")
-        totals = by_name.agg(
-            F.min("column_no").alias("place"), *(F.sum(name).alias(name) for name in FIELD_CLASSES)
-        )
-        typed = totals.orderBy("place", "column_name").select("column_name", inferred_type())
-        schema = StructType()
-        for column in collect_bounded(typed, MAX_COLUMNS, "CSV columns").to_pylist():
-            name = column["column_name"]
-            kind = "timestamp" if name in time_columns else column["inferred_type"]
-            schema.add(name, _SPARK_TYPES[kind])
-        return schema
-
-    def validate(self, schema: StructType | None = None, name_files: bool = False) -> Validated:
-        """Read strictly: a wrong field count or one unfit value rejects the whole line.
-
-        With ``name_files`` the records also say which file they came from.
+    def convert(
+        self,
+        schema: StructType,
+        table: str,
+        partition_by: Sequence[str] = (),
+        name_files: bool = False,
+        step: Step | None = None,
+    ) -> DataFrame:
+        """Replace a Parquet table with the accepted records, and return the rejected lines.
+
+        Both come from one pass, whose files are moved into the table once it has succeeded. With
+        ``name_files`` the records also say which file they came from. A ``step`` is applied to them
+        on the way; it must keep every row, also one of nulls, and columns that it does not know.
         """
-        schema = schema or self.trip_schema()
-        parsed = self._parse(schema)
-        columns = [*schema.names, "file_name"] if name_files else schema.names
-        records = _unnumbered(parsed).where(is_accepted()).select(*columns)
-        return Validated(records, list_rejects(_numbered(parsed)))
+        target = SharedPath(self._spark, table)
+        staged = OwnFolder(target.parent(), "_converting")
+        try:
+            lines = self._parse(schema, name_files)
+            lines = step(lines) if step else lines
+            records, rejects = self._sort_lines(lines, staged / "lines", partition_by)
+            clear_table(self._spark, table, records.schema)
+            staged.hand_over("lines/_accepted=true", target)
+        finally:
+            staged.remove()
+        return rejects
+
+    def validate(self, schema: StructType | None = None) -> Validated:
+        """Parse the lines into a scratch table, for a job that goes over the records repeatedly."""
+        folder = SharedPath(self._spark, scratch_folder(self._spark, "csv")) / "lines"
+        return self._sort_lines(self._parse(schema or self.schema()), folder)
 
     def read_leniently(self, schema: StructType, limit: int | None = None) -> DataFrame:
         """Read what can be read: unfit values become null, and only overlong lines are dropped.
 
-        A ``limit`` keeps the first rows in the order of file names and lines.
+        A ``limit`` keeps the first rows in the order of file names and lines, and reads no further.
         """
-        parsed, fits = self._parse(schema), F.col("extra_fields") <= 0
-        if limit is None:
-            return _unnumbered(parsed).where(fits).select(*schema.names)
-        in_order = _numbered(parsed).where(fits).orderBy("file_name", "line_no")
-        return in_order.limit(limit).select(*schema.names)
-
-    def _parse(self, schema: StructType) -> DataFrame:
-        """All lines parsed into a scratch table, with the text of those that may not be records."""
-        # A header passes for a record if all its columns are text. It then holds its own names.
-        unlike_header = F.array(*(F.col(name).cast("string") != name for name in schema.names))
-        is_record = is_accepted() & F.array_contains(unlike_header, True).eqNullSafe(True)
-        text = F.when(~is_record, F.col("line_text"))
-        return materialize(self._headed.parse(schema).withColumn("line_text", text))
 
+        def records(lines: DataFrame) -> DataFrame:
+            return self._headed(lines).parse(schema).where("extra_fields <= 0").select("record.*")
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Stored lines with their ``line_no``, but without headers and empty lines.
-
-    Positions depend on how a scan happens to be split, which is why the lines must be stored.
-    Only the sizes of the blocks are shuffled.
-    """
-    blocks = lines.groupBy("file_name", "_block").agg(
-        F.count("*").alias("size"), F.max("_position").alias("last_position")
-    )
-    last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("_block"))
-    shift = (last_line - F.col("last_position")).alias("_shift")
-    return (
-        lines.join(blocks.select("file_name", "_block", shift), ["file_name", "_block"])
-        .withColumn("line_no", F.expr("_position + _shift"))
-        .where("line_no > 1 AND line_text IS DISTINCT FROM ''")
-    )
+        if limit is None:
+            return records(self._files.lines())
+        first_rows = small_table(self._spark, [], schema.toDDL())
+        for file in self._headers.select("file_name").orderBy("file_name").toLocalIterator():
+            if not limit:
+                break
+            more = records(self._files.lines_of(file.file_name)).limit(limit)
+            more, count = materialize_measured(more, F.count("*"))
+            first_rows, limit = first_rows.union(more), limit - count
+        return first_rows
+
+    def _headed(self, lines: DataFrame) -> HeadedLines:
+        records = lines.where("(_block > 0 OR _position > 0) AND line_text != ''")
+        return HeadedLines(records, self._headers, self._format.separator, self._format.infer_types)
+
+    def _infer_schema(self) -> StructType:
+        classes = self._headed(self._files.lines()).field_classes(self._format.time_columns)
+        totals = classes.groupBy("column_name").agg(
+            F.min("column_no").alias("place"), *(F.sum(name).alias(name) for name in FIELD_CLASSES)
+        )
+        typed = totals.orderBy("place", "column_name").select("column_name", inferred_type())
+        given = dict.fromkeys(self._format.text_columns, "string")
+        given |= dict.fromkeys(self._format.time_columns, "timestamp")
+        schema = StructType()
+        for name, kind in zip(*collect_bounded(typed, MAX_COLUMNS, "columns").to_pydict().values()):
+            schema.add(name, _SPARK_TYPES[given.get(name, kind)])
+        return schema
 
+    @cached_property
+    def _origins(self) -> Lookup:
+        return Lookup.compute(with_origins(self._headers.select("file_name")))
+
+    def _parse(self, schema: StructType, name_files: bool = False) -> DataFrame:
+        """A row per line: its record, or else nulls and in ``_rejected`` what was wrong with it."""
+        parsed = self._headed(self._files.lines()).parse(schema)
+        values = {name: F.col("record")[name] for name in schema.names}
+        if name_files:
+            parsed = self._origins.join_to(parsed, ["file_name"])
+            values["file_name"] = F.col("origin")
+        set_aside = F.to_json(F.struct(*StructType.fromDDL(_SET_ASIDE).names))
+        return parsed.select(
+            *(F.when(F.isnull("reason"), value).alias(name) for name, value in values.items()),
+            F.when(F.isnotnull("reason"), set_aside).alias("_rejected"),
+        )
 
-def _unnumbered(parsed: DataFrame) -> DataFrame:
-    """Parsed lines without headers and empty lines. Only the few in doubt need their number."""
-    in_doubt = _numbered(parsed).where("line_text IS NOT NULL").select(*parsed.columns)
-    return parsed.where("line_text IS NULL").union(in_doubt)
+    def _sort_lines(
+        self, lines: DataFrame, folder: SharedPath, partition_by: Sequence[str] = ()
+    ) -> Validated:
+        """Write the records into one subfolder and the rejected lines into another."""
+        schema = lines.drop("_rejected").schema.toNullable()
+        # Both subfolders have the same columns, so a rejected line borrows the first text column.
+        texts = (name for name, kind in lines.dtypes if kind == "string")
+        carrier = next(name for name in texts if name not in partition_by)
+        values = {name: F.col(quoted(name)) for name in schema.names}
+        values[carrier] = F.coalesce("_rejected", quoted(carrier))
+        values["_accepted"] = F.isnull("_rejected")
+        rows = lines.select(*(value.alias(name) for name, value in values.items()))
+        writer = (spread_uncounted(rows, partition_by) if partition_by else rows).write
+        writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.partitionBy("_accepted", *partition_by).parquet(folder.uri)
+
+        carried = _read_if_any(folder / "_accepted=false", StructType().add(carrier, "string"))
+        rejected = carried.toDF("line").select(F.inline(F.array(F.from_json("line", _SET_ASIDE))))
+        numbered = self._origins.join_to(self._files.with_line_numbers(rejected), ["file_name"])
+        traced = {"file_name": F.col("origin"), "line_no": F.expr("line_no + shift")}
+        records = _read_if_any(folder / "_accepted=true", schema)
+        return Validated(records, list_rejects(numbered.withColumns(traced)))
 
 
 def read_widened(
@@ -162,6 +213,12 @@ def read_widened(
     """Read files leniently into ``partitions`` even parts, with every number a double."""
     widened = [
         StructField(field.name, DoubleType()) if isinstance(field.dataType, IntegralType) else field
-        for field in schema or files.trip_schema()
+        for field in schema or files.schema()
     ]
     return files.read_leniently(StructType(widened), limit).repartition(partitions)
+
+
+def _read_if_any(folder: SharedPath, schema: StructType) -> DataFrame:
+    if not folder.exists():
+        return folder.spark.createDataFrame([], schema).limit(0)
+    return folder.spark.read.schema(schema).parquet(folder.uri).to(schema)

@@ -19,6 +19,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def parent(self) -> "SharedPath":
+        """The folder that this path lies in."""
+        file_system, path = self._resolve()
+        return SharedPath(self.spark, file_system.makeQualified(path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         file_system, path = self._resolve()
@@ -66,6 +71,12 @@ class SharedPath:
             return False
         raise OSError(f"could not create {self.uri}")
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Give the file or folder an unused path on the same file system."""
+        file_system, path = self._resolve()
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -79,6 +90,11 @@ class OwnFolder(SharedPath):
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def hand_over(self, subfolder: str, target: SharedPath) -> None:
+        """Move whatever a subfolder holds into another folder of the same file system."""
+        for name in (self / subfolder).names():
+            (self / subfolder / name).move_to(target / name)
+
     def remove(self) -> None:
         """Remove the folder with everything in it."""
         file_system, path = self._resolve()

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from cabstand.operators.columns import quoted, small_table
 from cabstand.operators.skew import spread_by
 from cabstand.sources.filesystem import SharedPath
 
@@ -30,6 +31,15 @@ def write_parquet(
     record_schema(df.sparkSession, path, df.schema)
 
 
+def clear_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Replace whatever is at ``path`` with a table of this layout that has no files yet."""
+    # A partitioned write of no rows leaves no file behind, whose columns would have to fit.
+    nothing = small_table(spark, [], "folder int, value int")
+    writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("folder").parquet(path)
+    record_schema(spark, path, schema)
+
+
 def partitioned_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer that gives a quiet partition one file and shares a hot one out among tasks."""
     writer = spread_by(df, columns).write.partitionBy(*columns)
@@ -66,4 +76,4 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     schema = saved_schema(spark, table)
     if schema is None:
         return reader.parquet(path)
-    return reader.schema(schema).parquet(path).select(*schema.names)
+    return reader.schema(schema).parquet(path).select(*map(quoted, schema.names))

@@ -9,13 +9,18 @@ from pyspark.sql.types import DataType, StructType
 
 from cabstand.functions import fields
 from cabstand.operators.csv_records import HeadedLines, list_rejects
+from cabstand.plans.inference import score_batch
 from cabstand.plans.ingest import convert_csv, convert_csv_leniently
-from cabstand.queries.ingest import parse_timestamp
+from cabstand.queries.ingest import csv_rejects, parse_timestamp
 from cabstand.schema import TRIPS
-from cabstand.sources.archive import unpack_archive, with_archived_names
-from cabstand.sources.csv import CsvFiles, read_widened
+from cabstand.sources.archive import unpack_archive
+from cabstand.sources.csv import CsvFiles, CsvFormat, read_widened
 from cabstand.sources.parquet import read_parquet
-from tests.builders import columns, tuples, values
+from cabstand.sources.tables import load_table
+from cabstand.streaming.ingest import ingest_csv
+from cabstand.streaming.runner import file_stream, run_stream
+from tests.builders import arrow_table, columns, trip, tuples, values
+from tests.comparison import assert_same_rows, rows_moved
 
 LAYOUT = StructType().add("id", "string").add("passenger_count", "integer").add("x", "double")
 
@@ -121,16 +126,55 @@ def test_lenient_reading_keeps_short_lines_and_nulls_unfit_values(spark, tmp_pat
     assert files.read_leniently(LAYOUT, limit=0).isEmpty()
 
 
-def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
+def test_headers_and_limits_read_little_and_conversion_copies_nothing(spark, tmp_path, setting):
+    count = 300_000
+    path = exports(tmp_path / "in", long="id,x\n" + "".join(f"{no:040},1\n" for no in range(count)))
+    setting("spark.sql.files.maxPartitionBytes", "1m")
+    with rows_moved(spark) as preview:
+        assert CsvFiles.at(spark, path).read_leniently(LAYOUT, limit=5).count() == 5
+    assert 0 < preview["read"] < count / 10 and preview["written"] < 10
+    with rows_moved(spark) as conversion:
+        convert_csv(spark, path, str(tmp_path / "table"))
+    assert count < conversion["read"] < 1.1 * count and conversion["written"] < count + 10
+    assert spark.read.parquet(str(tmp_path / "table")).schema == TRIPS
+
+
+def test_types_are_inferred_from_all_accepted_lines_of_all_files(spark, tmp_path):
     path = exports(
-        tmp_path,
-        a="n;mixed;at;word;blank;pickup_datetime\n1;1;2024-01-01 00:00:00;1;NA;?\n",
-        b='n;mixed;at;word\n2;2.5;;"a;b"\n',
+        tmp_path / "in",
+        a="n;mixed;at;a.b `c`;blank;pickup_datetime\n1;1;2024-01-01 00:00:00;1;NA;\nx;x;x;x;x;?\n",
+        b='n;mixed;at;a.b `c`\n2;2.5;;"a;b"\nn;mixed;at;a.b `c`\nx\n',
     )
-    assert CsvFiles.at(spark, path, separator=";").infer_schema() == StructType.fromDDL(
-        "n long, mixed double, at timestamp_ntz, word string, blank double,"
+    convert_csv(spark, path, f"{tmp_path}/table", csv_format=CsvFormat(";", infer_types=True))
+    stored = read_parquet(spark, f"{tmp_path}/table")
+    assert stored.schema == StructType.fromDDL(
+        "n long, mixed double, at timestamp_ntz, `a.b ``c``` string, blank double,"
         " pickup_datetime timestamp_ntz"
     )
+    expected = [(1, 1, datetime(2024, 1, 1), "1", None, None), (2, 2.5, None, "a;b", None, None)]
+    assert tuples(stored) == expected
+    rejects = read_parquet(spark, f"{tmp_path}/table_quarantine").select("line_no", "reason")
+    assert tuples(rejects) == [(3, "bad_value"), (3, "repeated_header"), (4, "field_count")]
+
+
+def test_a_table_without_text_columns_still_sets_lines_aside(spark, tmp_path):
+    path = exports(tmp_path / "in", a="reason,line_text\n1,2\n3\n")
+    convert_csv(spark, path, f"{tmp_path}/table", csv_format=CsvFormat(infer_types=True))
+    assert tuples(read_parquet(spark, f"{tmp_path}/table")) == [(1, 2)]
+    assert values(read_parquet(spark, f"{tmp_path}/table_quarantine"), "line_text") == ["3"]
+
+
+def test_an_extra_feature_scores_alike_from_csv_and_parquet(spark, tmp_path):
+    trips = arrow_table([trip("free"), trip("tolled")]).append_column("toll", [[0.0, 7.5]])
+    spark.createDataFrame(trips).write.parquet(f"{tmp_path}/trips.parquet")
+    trips.to_pandas().to_csv(tmp_path / "trips.csv", sep="|", index=False)
+    nodes = {"node_no": [1, 2, 3], "feature": ["toll", None, None], "node_value": [1.0, 100, 900]}
+    model = columns(spark, model_version=[1] * 3, tree_no=[0] * 3, **nodes)
+    model.write.parquet(f"{tmp_path}/model")
+    for name in ("trips.parquet", "trips.csv"):
+        paths = f"{tmp_path}/{name}", None, f"{tmp_path}/model", f"{tmp_path}/scored"
+        written = score_batch(spark, *paths, csv_format=CsvFormat("|", infer_types=True))
+        assert values(read_parquet(spark, written), "pred_trip_duration") == [100, 900]
 
 
 def test_conversion_partitions_by_a_sent_date_and_replaces_the_old_table(spark, tmp_path):
@@ -154,18 +198,28 @@ def test_lenient_conversion_widens_integers(spark, tmp_path):
 def test_an_archive_reads_the_same_in_place_and_unpacked_in_pieces(spark, tmp_path):
     archive = columns(
         spark,
-        file_name=["_a/b c%.csv"] * 5 + ["headless.csv"],
-        line_no=[1, 2, 3, 40, 41, 2],
-        line_text=["id,vendor_id", "a,1", "b,?", "c,3", "c,3", "d,4"],
+        file_name=["_a/b c%.csv"] * 6 + ["headless.csv"],
+        line_no=[1, 2, 3, 5, 40, 41, 2],
+        line_text=["id,vendor_id", "a,1", "b,?", "b,!", "c,3", "c,3", "d,4"],
     )
     in_place = list_rejects(HeadedLines.from_numbered(archive).parse(TRIPS))
-    assert tuples(in_place.select("line_no", "reason")) == [(2, "field_count"), (3, "bad_value")]
+    reasons = [(2, "field_count"), (3, "bad_value"), (5, "bad_value")]
+    assert tuples(in_place.select("line_no", "reason")) == reasons
 
     unpack_archive(archive, str(tmp_path / "files"), lines_per_piece=3)
     records, rejects = CsvFiles.at(spark, str(tmp_path / "files")).validate(TRIPS)
     assert values(records, "id") == ["a", "c", "c"]
-    named = with_archived_names(rejects, archive)
-    assert tuples(named.drop("line_no")) == tuples(in_place.drop("line_no"))
+    assert tuples(rejects) == tuples(in_place)
+
+
+def test_both_quarantines_point_to_the_archived_lines(spark, small_tables, tmp_path):
+    folder, expected = str(tmp_path / "my files"), csv_rejects(spark, small_tables).toArrow()
+    unpack_archive(load_table(spark, small_tables, "trip_csv"), folder, lines_per_piece=60)
+    convert_csv(spark, folder, f"{tmp_path}/table", f"{tmp_path}/refused")
+    run_stream(ingest_csv(file_stream(spark, folder), f"{tmp_path}/stream", f"{tmp_path}/dropped"))
+    assert len(expected) > 0
+    for quarantine in ("refused", "dropped"):
+        assert_same_rows(read_parquet(spark, f"{tmp_path}/{quarantine}"), expected)
 
 
 def test_lenient_time_parsing_reads_real_times_and_nulls_impossible_ones(spark, small_tables):
