@@ -13,12 +13,13 @@ from cabstand.operators.outliers import find_fences
 from cabstand.plans import inference, ingest, store_jobs, study, training
 from cabstand.schema import NEW_TRIPS, PICKUP_DATE, TRIP_FEED, TRIPS
 from cabstand.session import build_session
+from cabstand.sources.csv import CsvFormat
 from cabstand.sources.parquet import read_parquet
 from cabstand.sources.store import FeatureStore
 from cabstand.streaming import monitoring, scoring
 from cabstand.streaming.ingest import feed_store, ingest_csv, track_latest_trips
 from cabstand.streaming.refresh import ModelRefresh
-from cabstand.streaming.runner import parquet_stream, run_stream, text_stream
+from cabstand.streaming.runner import file_stream, parquet_stream, run_stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -33,10 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Convert trip CSV files to a typed Parquet table."""
+    csv_format = _csv_format(args)
     if args.lenient:
-        ingest.convert_csv_leniently(spark, args.input, args.output, args.partitions)
+        ingest.convert_csv_leniently(spark, args.input, args.output, args.partitions, csv_format)
     else:
-        ingest.convert_csv(spark, args.input, args.output, args.quarantine)
+        ingest.convert_csv(spark, args.input, args.output, args.quarantine, csv_format)
 
 
 def build_store(spark: SparkSession, args: Namespace) -> None:
@@ -74,19 +76,21 @@ def train(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score incoming trips from Parquet or CSV, and print where the predictions are."""
     paths = args.input, args.store, args.models, args.output
-    print(inference.score_batch(spark, *paths, args.version, args.limit, args.join_on))
+    options = args.version, args.limit, args.join_on, _csv_format(args)
+    print(inference.score_batch(spark, *paths, *options))
 
 
 def run_study(spark: SparkSession, args: Namespace) -> None:
     """Profile raw trips, find hubs and compare three duration models."""
     trips = ingest.read_trips(spark, args.input, f"{args.output}/quarantine")
-    study.run_study(trips, args.output).show()
+    registry = args.registry and ModelRegistry(spark, args.registry)
+    study.run_study(trips, args.output, registry).show()
 
 
 def stream_csv(spark: SparkSession, args: Namespace) -> None:
     """Convert trip CSV files as they land."""
     quarantine = args.quarantine or ingest.quarantine_beside(args.output)
-    run_stream(ingest_csv(text_stream(spark, args.input), args.output, quarantine), args.interval)
+    run_stream(ingest_csv(file_stream(spark, args.input), args.output, quarantine), args.interval)
 
 
 def stream_features(spark: SparkSession, args: Namespace) -> None:
@@ -135,6 +139,10 @@ def stream_refresh(spark: SparkSession, args: Namespace) -> None:
     run_stream(ModelRefresh(history, registry, args.output).follow(feed), args.interval)
 
 
+def _csv_format(args: Namespace) -> CsvFormat:
+    return CsvFormat(args.separator, args.infer_types, args.time_columns, args.text_columns)
+
+
 _OPTIONS = {
     "input": {"help": "trips to read: a file, folder or glob"},
     "output": {"help": "folder to write"},
@@ -145,6 +153,10 @@ _OPTIONS = {
     "models": {"help": "model registry folder, or Parquet table of versioned tree nodes"},
     "version": {"help": "runs:/<id>, models:/<name>/<version|latest>, or a node table's version"},
     "quarantine": {"help": "folder for rejected CSV lines (default: beside the output)"},
+    "separator": {"default": CsvFormat.separator, "help": "what separates CSV fields"},
+    "infer-types": {"action": "store_true", "help": "keep every CSV column, typed by its values"},
+    "time-columns": {"nargs": "*", "default": CsvFormat.time_columns, "help": "not inferred: time"},
+    "text-columns": {"nargs": "*", "default": CsvFormat.text_columns, "help": "not inferred: text"},
     "lenient": {"action": "store_true", "help": "make unfit values null, and numbers doubles"},
     "partitions": {"type": int, "default": 8, "help": "partitions of a lenient read"},
     "max-months": {"type": int, "help": "stop after this many months"},
@@ -165,9 +177,11 @@ _OPTIONS = {
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
 }
 
+_CSV_OPTIONS = "separator infer-types time-columns text-columns"
+
 # Each command with its required and its optional options.
 _COMMANDS: dict[Command, tuple[str, str]] = {
-    convert: ("input output", "quarantine lenient partitions"),
+    convert: ("input output", f"quarantine lenient partitions {_CSV_OPTIONS}"),
     build_store: ("input store", "quarantine"),
     backfill: ("input store", "max-months"),
     merge: ("feed store", ""),
@@ -177,8 +191,8 @@ _COMMANDS: dict[Command, tuple[str, str]] = {
         "start end label time-based validation-fraction n-estimators learning-rate num-leaves"
         " experiment register-as",
     ),
-    score: ("input models output", "store version limit join-on"),
-    run_study: ("input output", ""),
+    score: ("input models output", f"store version limit join-on {_CSV_OPTIONS}"),
+    run_study: ("input output", "registry"),
     stream_csv: ("input output", "quarantine interval"),
     stream_features: ("input store", "interval"),
     stream_latest: ("feed output", "interval"),

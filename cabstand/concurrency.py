@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,11 @@ def run_together(
 ) -> list[Result]:
     """Call ``job`` on every item, and return the results in order.
 
-    The jobs keep the caller's job group and scheduler pool, so they can be cancelled with it.
+    The jobs keep the caller's scratch scope, job group and scheduler pool.
     """
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in started]

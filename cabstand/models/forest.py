@@ -13,6 +13,7 @@ from cabstand.operators.columns import small_table
 from cabstand.operators.splits import SEED
 from cabstand.schema import LABEL, PREDICTION, ROW_NO
 from cabstand.scratch import enable_checkpoints
+from cabstand.sources.filesystem import SharedPath
 
 ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 8
@@ -43,6 +44,17 @@ class Forest:
         """Add ``pred_trip_duration``, the mean of the trees."""
         return self.model.transform(_with_vector(df, self.features)).drop("_vector")
 
+    def save(self, folder: SharedPath) -> None:
+        """Write the model into a new folder."""
+        self.model.save((folder / "forest").uri)
+        (folder / "features.json").create_json(list(self.features))
+
+    @classmethod
+    def load(cls, folder: SharedPath) -> "Forest":
+        """Read what :meth:`save` wrote."""
+        model = RandomForestRegressionModel.load((folder / "forest").uri)
+        return cls(model, (folder / "features.json").read_json())
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's mean share of a tree's reduction in squared error, ranked."""
         shares = zip(self.features, self.model.featureImportances.toArray().tolist())

@@ -1,9 +1,10 @@
 """Least-squares models, solved from sums that Spark gathers in one aggregation."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from cabstand.operators.correlation import centred, column_means
 from cabstand.operators.lookup import Lookup
 from cabstand.schema import LABEL, PICKUP_TIME, PREDICTION
 from cabstand.scratch import collect_bounded
+from cabstand.sources.filesystem import SharedPath
 
 MAX_MONTHS = 120_000
 MIN_BACKTEST_ROWS = 100
@@ -40,6 +42,15 @@ class LinearModel:
         formula = _formula(f"{self.intercept!r}D", weights, self.centres)
         return df.withColumn(PREDICTION, F.expr(formula))
 
+    def save(self, folder: SharedPath) -> None:
+        """Write the model into a new folder."""
+        (folder / "weights.json").create_json(asdict(self))
+
+    @classmethod
+    def load(cls, folder: SharedPath) -> "LinearModel":
+        """Read what :meth:`save` wrote."""
+        return cls(**(folder / "weights.json").read_json())
+
 
 def fit_least_squares(train: DataFrame, features: Sequence[str], label: str = LABEL) -> LinearModel:
     """Ordinary least squares with an intercept. A missing feature takes its mean over ``train``.
@@ -47,8 +58,8 @@ def fit_least_squares(train: DataFrame, features: Sequence[str], label: str = LA
     MLlib's solver falls back to an iterative estimate on dependent features; this stays exact.
     """
     centres = column_means(train, [*features, label])
-    [sums] = _product_sums(train, centres).first()
-    return _solve(sums, centres)
+    [sums] = product_sums(train, centres).first()
+    return solve_least_squares(sums, centres)
 
 
 def fit_lines(df: DataFrame, by: Sequence[str], feature: str, label: str = LABEL) -> DataFrame:
@@ -86,14 +97,14 @@ def backtest_by_month(
     month = month_name(F.col(PICKUP_TIME)).alias("validation_month")
     rows = df.where(F.isnotnull(PICKUP_TIME)).select(month, *features, label)
     centres = column_means(rows, [*features, label])
-    monthly_sums = _product_sums(rows, centres, ["validation_month"])
+    monthly_sums = product_sums(rows, centres, ["validation_month"])
     months = collect_bounded(monthly_sums, MAX_MONTHS, "months").sort_by("validation_month")
 
     fits, earlier = [], np.zeros((len(centres) + 1,) * 2)
     for name, sums in zip(*months.to_pydict().values()):
         count = int(earlier[0, 0])
         if count >= max(min_rows, 1):
-            model = _solve(earlier, centres)
+            model = solve_least_squares(earlier, centres)
             line = [model.intercept, *model.weights.values()] if model.unique else None
             fits.append((name, count, centres[label] + earlier[0, -1] / count, line))
         earlier += sums
@@ -123,7 +134,7 @@ def _formula(intercept: str, weights: Mapping[str, str], centres: Mapping[str, f
     return " + ".join([intercept, *terms])
 
 
-def _product_sums(df: DataFrame, means: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def product_sums(df: DataFrame, means: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the matrix ``sums`` of the products of 1 and the columns less their ``means``."""
     offsets = {f"c{index}": F.expr(_offset(*column)) for index, column in enumerate(means.items())}
 
@@ -138,11 +149,12 @@ def _product_sums(df: DataFrame, means: Mapping[str, float], by: Sequence[str] =
     return df.withColumns(offsets).groupBy(*by).agg(F.expr(f"array({', '.join(rows)}) AS sums"))
 
 
-def _solve(product_sums: Sequence[Sequence[float]], centres: Mapping[str, float]) -> LinearModel:
-    if not product_sums[0][0]:
+def solve_least_squares(sums: ArrayLike, centres: Mapping[str, float]) -> LinearModel:
+    """The fit of the last of ``centres`` on the others, from their :func:`product_sums`."""
+    if not sums[0][0]:
         raise ValueError("least squares needs at least one train row")
     *features, label = centres
-    moments = np.array(product_sums) / product_sums[0][0]
+    moments = np.array(sums) / sums[0][0]
     means, products = moments[0, 1:], moments[1:, 1:]
     covariance = products - np.outer(means, means)
     variance = covariance.diagonal()[:-1]

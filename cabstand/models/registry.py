@@ -3,19 +3,25 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.models.forest import Forest
+from cabstand.models.linear import LinearModel
 from cabstand.models.trees import TreeEnsemble
 from cabstand.operators.columns import small_table
 from cabstand.scratch import collect_bounded
 from cabstand.sources.filesystem import SharedPath
 from cabstand.sources.parquet import read_parquet, write_parquet
 
+Model = TreeEnsemble | LinearModel | Forest
+
 MAX_VERSIONS = 1000
 
+_KINDS = {kind.__name__: kind for kind in get_args(Model)}
+
 RUN_COLUMNS = (
     "run_id string, experiment string, model string, nrows long, train_rows long,"
     " validation_rows long, num_features int, n_estimators int, learning_rate double,"
@@ -24,7 +30,7 @@ RUN_COLUMNS = (
 
 
 class RunRecord(NamedTuple):
-    """One training run. Only a split by time has a ``validation_start``."""
+    """One training run. Figures that its kind of model or split does not have are None."""
 
     run_id: str
     experiment: str
@@ -33,11 +39,11 @@ class RunRecord(NamedTuple):
     train_rows: int
     validation_rows: int
     num_features: int
-    n_estimators: int
-    learning_rate: float
-    num_leaves: int
-    best_round: int
-    rmse: float
+    n_estimators: int | None = None
+    learning_rate: float | None = None
+    num_leaves: int | None = None
+    best_round: int | None = None
+    rmse: float | None = None
     validation_start: datetime | None = None
 
 
@@ -48,10 +54,15 @@ class ModelRegistry:
     spark: SparkSession
     path: str
 
-    def save_run(self, record: RunRecord, model: TreeEnsemble, features: Sequence[str]) -> None:
-        """Save a run's model with its feature list, and then add the run to the log."""
-        write_parquet(model.to_nodes(self.spark), self._nodes(record.run_id))
-        description = {"features": list(features), "log_target": model.log_target}
+    def save_run(
+        self, record: RunRecord, model: Model, features: Sequence[str], hubs_id: str | None = None
+    ) -> None:
+        """Save a run's model with its feature list, and then add the run to the log.
+
+        A model with hub features names the hubs that it was trained with by ``hubs_id``.
+        """
+        model.save(self._folder("runs") / record.run_id)
+        description = {"kind": type(model).__name__, "features": list(features), "hubs": hubs_id}
         self._description(record.run_id).create_json(description)
         # Each entry has its own folder, so runs that finish together do not collide.
         entry = self._folder("log") / record.run_id
@@ -90,14 +101,20 @@ class ModelRegistry:
         """The features that a model was trained on."""
         return self._description(self.run_id(uri)).read_json()["features"]
 
-    def load(self, uri: str) -> TreeEnsemble:
+    def load(self, uri: str) -> Model:
         """The model of a run or of a registered version."""
         run_id = self.run_id(uri)
-        log_target = self._description(run_id).read_json()["log_target"]
-        return TreeEnsemble.from_nodes(read_parquet(self.spark, self._nodes(run_id)), log_target)
+        kind = _KINDS[self._description(run_id).read_json()["kind"]]
+        return kind.load(self._folder("runs") / run_id)
 
-    def _nodes(self, run_id: str) -> str:
-        return (self._folder("runs") / run_id / "nodes").uri
+    def hubs_path(self, hubs_id: str) -> str:
+        """Where a set of fitted hubs is kept."""
+        return (self._folder("hubs") / hubs_id).uri
+
+    def hubs_of(self, uri: str) -> str | None:
+        """The path of the hubs that a model was trained with, if it has hub features."""
+        hubs_id = self._description(self.run_id(uri)).read_json()["hubs"]
+        return hubs_id and self.hubs_path(hubs_id)
 
     def _description(self, run_id: str) -> SharedPath:
         return self._folder("runs") / run_id / "model.json"
@@ -109,12 +126,17 @@ class ModelRegistry:
         return SharedPath(self.spark, self.path) / name
 
 
-def load_model(spark: SparkSession, path: str, version: int | str | None = None) -> TreeEnsemble:
+def is_model_uri(version: int | str | None) -> bool:
+    """Whether a version names a model in a registry, and not one in a table of nodes."""
+    return isinstance(version, str) and ":/" in version
+
+
+def load_model(spark: SparkSession, path: str, version: int | str | None = None) -> Model:
     """Load a model by URI from a registry, or by number from a table of versioned nodes.
 
     Without a ``version``, the table's highest is taken.
     """
-    if isinstance(version, str) and ":/" in version:
+    if is_model_uri(version):
         return ModelRegistry(spark, path).load(version)
     if (SharedPath(spark, path) / "runs").exists():
         raise LookupError(f"{path} is a registry; name a model in it by runs:/ or models:/ URI")

@@ -14,6 +14,8 @@ from cabstand.models.routing import EMPTY_LEAF, Node, Router, Tree, leaves_of
 from cabstand.operators.columns import numeric_columns, small_table
 from cabstand.schema import PREDICTION
 from cabstand.scratch import collect_bounded
+from cabstand.sources.filesystem import SharedPath
+from cabstand.sources.parquet import read_parquet, write_parquet
 
 # A model is sent to every task, so its size is checked when it is loaded.
 MAX_MODEL_NODES = 2_000_000
@@ -51,6 +53,17 @@ class TreeEnsemble:
         )
         return small_table(spark, rows, NODE_COLUMNS)
 
+    def save(self, folder: SharedPath) -> None:
+        """Write the model into a new folder."""
+        write_parquet(self.to_nodes(folder.spark), (folder / "nodes").uri)
+        (folder / "log_target.json").create_json(self.log_target)
+
+    @classmethod
+    def load(cls, folder: SharedPath) -> "TreeEnsemble":
+        """Read what :meth:`save` wrote."""
+        nodes = read_parquet(folder.spark, (folder / "nodes").uri)
+        return cls.from_nodes(nodes, (folder / "log_target.json").read_json())
+
     def tree_sum(self, df: DataFrame) -> Column:
         """The sum over the trees for each row of ``df``.
 

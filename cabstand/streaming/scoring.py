@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cabstand.models.trees import TreeEnsemble
+from cabstand.models.registry import Model
 from cabstand.operators.cleaning import fill_passenger_count
 from cabstand.operators.features import finished_trip_features
 from cabstand.operators.joins import join_features
 from cabstand.plans.inference import model_input
-from cabstand.schema import LABEL
+from cabstand.schema import LABEL, PREDICTION
 from cabstand.sources.parquet import record_schema
 from cabstand.streaming.repeats import first_sightings
 from cabstand.streaming.runner import writer_to
@@ -17,7 +17,7 @@ from cabstand.streaming.tables import totals_table
 
 
 def score_stream(
-    trips: DataFrame, day_features: DataFrame, model: TreeEnsemble, output: str
+    trips: DataFrame, day_features: DataFrame, model: Model, output: str
 ) -> DataStreamWriter:
     """Append all joined columns and the prediction of each arriving trip to ``output``."""
     scored = model.predict(model_input(trips, day_features))
@@ -26,14 +26,15 @@ def score_stream(
 
 
 def track_daily_error(
-    feed: DataFrame, day_features: DataFrame, model: TreeEnsemble, output: str
+    feed: DataFrame, day_features: DataFrame, model: Model, output: str
 ) -> DataStreamWriter:
     """Keep the model's summed errors per day of receipt, taking each message once."""
     table = totals_table(feed.sparkSession, output, "received_date")
 
     def add_errors(messages: DataFrame, batch_id: int) -> None:
         joined = join_features(finished_trip_features(fill_passenger_count(messages)), day_features)
-        errors = joined.withColumn("error", model.seconds(joined) - F.col(LABEL)).selectExpr(
+        scored = model.predict(joined).withColumn("error", F.col(PREDICTION) - F.col(LABEL))
+        errors = scored.selectExpr(
             "date(received_at) AS received_date",
             "1L AS n",
             "abs(error) AS absolute_error",
