@@ -58,6 +58,11 @@ def filled(rows: str) -> str:
     return f"(SELECT * REPLACE (coalesce(passenger_count, 1) AS passenger_count) FROM {rows})"
 
 
+def incoming(rows: str) -> str:
+    """``rows`` with the features that are known when a trip starts."""
+    return with_calendar(with_distances(filled(rows)), derive_date=False)
+
+
 def quartiles(value: str) -> str:
     """Aggregates for the quartiles of a value and its fences."""
     return f"""quantile_cont({value}::DOUBLE, 0.25) AS q1,

@@ -2,7 +2,7 @@
 
 from cabstand.queries.features_sql import MODEL_FEATURES
 from cabstand.queries.ingest_sql import ACCEPTED_WITH_DATE_TEXT, VALIDATED_NEW_TRIPS
-from cabstand.queries.inputs_sql import filled, row_sets, with_calendar, with_distances
+from cabstand.queries.inputs_sql import incoming, row_sets
 
 _TRIP_FEATURES = ["vendor_id", *MODEL_FEATURES.split(", ")]
 _DAY_FEATURES = ["is_holiday", "temperature_c", "rain_mm", "road_closures"]
@@ -10,10 +10,6 @@ _LATEST_MODEL = "(FROM model_nodes QUALIFY model_version = max(model_version) OV
 _MAIN_COLUMNS = "id, pickup_date, id_feat, haversine_km, road_closures, pred_trip_duration"
 
 
-def _incoming(rows: str) -> str:
-    return with_calendar(with_distances(filled(rows)), derive_date=False)
-
-
 def scored(rows: str, nodes: str = _LATEST_MODEL, with_days: bool = True) -> str:
     """Recursive table expressions up to ``scored``: ``rows`` with each version's prediction."""
     if with_days:
@@ -43,18 +39,18 @@ def scored(rows: str, nodes: str = _LATEST_MODEL, with_days: bool = True) -> str
     """
 
 
-WRITE_PREDICTIONS = f"""WITH RECURSIVE {scored(_incoming("new_trips"))}
+WRITE_PREDICTIONS = f"""WITH RECURSIVE {scored(incoming("new_trips"))}
 SELECT * EXCLUDE (model_version) FROM scored
 """
 
 BATCH_INFERENCE = f"SELECT {_MAIN_COLUMNS} FROM ({WRITE_PREDICTIONS})"
 
 BATCH_INFERENCE_CSV = f"""
-WITH RECURSIVE {VALIDATED_NEW_TRIPS}, {scored(_incoming(ACCEPTED_WITH_DATE_TEXT))}
+WITH RECURSIVE {VALIDATED_NEW_TRIPS}, {scored(incoming(ACCEPTED_WITH_DATE_TEXT))}
 SELECT {_MAIN_COLUMNS} FROM scored
 """
 
-SCORE_MODEL = f"""WITH RECURSIVE {scored(_incoming("new_trips"), "model_nodes", with_days=False)}
+SCORE_MODEL = f"""WITH RECURSIVE {scored(incoming("new_trips"), "model_nodes", with_days=False)}
 SELECT id, model_version, pred_trip_duration FROM scored
 """
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.operators.features import finished_trip_features
 from cabstand.operators.joins import join_fanout, join_features
 from cabstand.operators.profiling import daily_features, daily_totals
+from cabstand.operators.traffic import with_recent_traffic
 from cabstand.operators.versions import as_trips
 from cabstand.plans.store_jobs import backfill_store, merge_feed
 from cabstand.queries.inputs import built_store, empty_store, raw_trips, stored_trips
-from cabstand.schema import LABEL, PICKUP_DATE, PICKUP_TIME, SPEED
+from cabstand.schema import COORDINATES, LABEL, PICKUP_DATE, PICKUP_TIME, SPEED
 from cabstand.sources.store import FeatureStore, in_date_range
 from cabstand.sources.tables import load_table
 
@@ -94,6 +95,12 @@ def join_fanout_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return join_fanout(load_table(spark, sf_dir, "new_trips"), stored_trips(spark, sf_dir))
 
 
+def recent_traffic_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each incoming trip the traffic and route times that the store knew at its pickup."""
+    incoming = load_table(spark, sf_dir, "new_trips").select("id", PICKUP_TIME, *COORDINATES)
+    return with_recent_traffic(incoming, built_store(spark, sf_dir).read()).drop(*COORDINATES)
+
+
 def _untrimmed_store(spark: SparkSession, sf_dir: str) -> FeatureStore:
     store = empty_store(spark)
     store.replace(finished_trip_features(raw_trips(spark, sf_dir)))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the feature store queries."""
 
-from cabstand.queries.inputs_sql import WITH_ROW_SETS, daily_totals, featured
+from cabstand.queries.inputs_sql import COORDINATES, WITH_ROW_SETS, daily_totals, featured
 
 LATEST_MESSAGES = """
 SELECT * EXCLUDE (message_id, received_at), message_id, received_at FROM trip_feed
@@ -52,3 +52,25 @@ SELECT pickup_date, input_rows, coalesce(n, 0) AS store_rows,
     input_rows * coalesce(n, 1) AS joined_rows
 FROM incoming LEFT JOIN held USING (pickup_date)
 """
+
+_SAME_ROUTE = " AND ".join(
+    f"floor(past.{name} * 100) = floor(trip.{name} * 100)" for name in COORDINATES.split(", ")
+)
+
+RECENT_TRAFFIC_FEATURES = f"""{WITH_ROW_SETS},
+past AS (SELECT *, pickup_datetime + to_seconds(trip_duration) AS ended FROM timed),
+trip AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM new_trips),
+by_hour AS (
+    SELECT row_no, count(ended) AS hour_trips, avg(average_speed) AS hour_speed
+    FROM trip LEFT JOIN past
+        ON ended < trip.pickup_datetime AND ended >= trip.pickup_datetime - INTERVAL 1 HOUR
+    GROUP BY ALL
+),
+by_route AS (
+    SELECT row_no, count(ended) AS route_trips, avg(trip_duration) AS route_seconds
+    FROM trip LEFT JOIN past ON ended < trip.pickup_datetime AND {_SAME_ROUTE}
+    GROUP BY ALL
+)
+SELECT id, pickup_datetime, hour_trips, hour_speed, route_trips, route_seconds
+FROM trip JOIN by_hour USING (row_no) JOIN by_route USING (row_no)
+"""

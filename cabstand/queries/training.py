@@ -8,11 +8,19 @@ from cabstand.models.boosting_settings import BoostingSettings
 from cabstand.models.forest import fit_forest
 from cabstand.models.linear import backtest_by_month, fit_least_squares, fit_lines
 from cabstand.models.registry import ModelRegistry
+from cabstand.models.selection import select_forward
 from cabstand.operators import splits
 from cabstand.operators.cleaning import drop_unlabelled
 from cabstand.operators.columns import feature_columns
+from cabstand.operators.drift import compare_distributions
+from cabstand.operators.features import incoming_trip_features
 from cabstand.plans.inference import score_batch
-from cabstand.plans.study import fit_log_duration, run_study, with_validation_report
+from cabstand.plans.study import (
+    fit_log_duration,
+    run_study,
+    train_hub_models,
+    with_validation_report,
+)
 from cabstand.plans.training import DEFAULT_MODEL_NAME, TrainingData, compare_settings, train_model
 from cabstand.queries.inputs import (
     built_store,
@@ -22,9 +30,9 @@ from cabstand.queries.inputs import (
     studied_trips,
     timed_trips,
 )
-from cabstand.schema import LABEL, PICKUP_TIME, PREDICTION, ROW_NO, STUDY_FEATURES
+from cabstand.schema import HUB_FEATURES, LABEL, PICKUP_TIME, PREDICTION, ROW_NO, STUDY_FEATURES
 from cabstand.sources.parquet import read_parquet
-from cabstand.sources.tables import table_path
+from cabstand.sources.tables import load_table, table_path
 
 FEBRUARY_TO_MAY = ("2024-02-01", "2024-05-31")
 SWEEP = [
@@ -136,6 +144,29 @@ def duration_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_study(raw_trips(spark, sf_dir), output_path(spark, "study"))
 
 
+def hub_model_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the study's three models with their hubs, and score incoming trips from those copies."""
+    registry = _new_registry(spark)
+    uris = train_hub_models(raw_trips(spark, sf_dir), registry)
+    incoming, output = table_path(sf_dir, "new_trips"), output_path(spark, "scored")
+    scored = read_parquet(spark, score_batch(spark, incoming, None, registry.path, output, uris))
+    name = F.split("model_version", "/")[1].alias("model")
+    return scored.select("id", name, *HUB_FEATURES, "haversine_km", PREDICTION)
+
+
+def feature_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add features to the linear model one by one, and see on the latest trips which it needs."""
+    rows = studied_trips(spark, sf_dir).select("id", PICKUP_TIME, LABEL, *STUDY_FEATURES)
+    return select_forward(splits.split_by_time(rows), STUDY_FEATURES)
+
+
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how far each feature of the incoming trips has moved from what the model learned."""
+    stored = stored_trips(spark, sf_dir)
+    incoming = incoming_trip_features(load_table(spark, sf_dir, "new_trips"))
+    return compare_distributions(stored, incoming, feature_columns(stored))
+
+
 def hourly_distance_fits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit duration on distance for each hour of weekdays and of weekends."""
     lines = fit_lines(timed_trips(spark, sf_dir), ["is_weekend", "pickup_hour"], "haversine_km")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the splits and closed-form fits. Other models are tested by held-out accuracy."""
 
 from cabstand.queries.features_sql import MODEL_FEATURES
-from cabstand.queries.inputs_sql import WITH_ROW_SETS
+from cabstand.queries.inputs_sql import WITH_ROW_SETS, incoming
 
 _TIME_RANK = "row_number() OVER (ORDER BY pickup_datetime NULLS LAST, id)"
 
@@ -54,3 +54,47 @@ SELECT validation_month, train_rows, count(*) AS validation_rows, sqrt(avg(miss
     avg(abs(miss)) AS mae, sqrt(avg(baseline * baseline)) AS baseline_rmse
 FROM errors GROUP BY ALL
 """
+
+
+def _feature_values(rows: str) -> str:
+    names = ["vendor_id", *MODEL_FEATURES.split(", ")]
+    values = f"[{', '.join(names)}]::DOUBLE[]"
+    return f"SELECT unnest({names}) AS feature, unnest({values}) AS raw FROM {rows}"
+
+
+FEATURE_DRIFT = f"""{WITH_ROW_SETS},
+observed AS (
+    SELECT feature, is_train, if(isfinite(raw), raw, NULL) AS x FROM (
+        SELECT true AS is_train, * FROM ({_feature_values("stored")})
+        UNION ALL SELECT false, * FROM ({_feature_values(incoming("new_trips"))})
+    )
+),
+totals AS (
+    SELECT feature, count(x) FILTER (is_train) AS train_n, count(x) FILTER (NOT is_train) AS new_n,
+        count(*) FILTER (is_train) - train_n AS train_missing,
+        count(*) FILTER (NOT is_train) - new_n AS new_missing,
+        avg(x) FILTER (is_train) AS train_mean, avg(x) FILTER (NOT is_train) AS new_mean
+    FROM observed GROUP BY feature
+),
+edged AS (
+    SELECT feature, [ordered[(k * len(ordered) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (SELECT feature, list(x ORDER BY x) AS ordered FROM observed
+        WHERE is_train AND x IS NOT NULL GROUP BY feature)
+),
+shares AS (
+    SELECT feature,
+        greatest(count(*) FILTER (is_train) / any_value(train_n + train_missing), 0.0001) AS a,
+        greatest(count(*) FILTER (NOT is_train) / any_value(new_n + new_missing), 0.0001) AS b
+    FROM observed JOIN totals USING (feature) JOIN edged USING (feature) WHERE new_n > 0
+    GROUP BY feature, x IS NULL, len([edge FOR edge IN edges IF edge < x])
+),
+gaps AS (
+    SELECT feature, abs(count(*) FILTER (is_train) OVER upto / train_n
+        - count(*) FILTER (NOT is_train) OVER upto / new_n) AS gap
+    FROM observed JOIN totals USING (feature) WHERE x IS NOT NULL AND train_n > 0 AND new_n > 0
+    WINDOW upto AS (PARTITION BY feature ORDER BY x)
+)
+FROM totals
+LEFT JOIN (SELECT feature, max(gap) AS ks FROM gaps GROUP BY ALL) USING (feature)
+LEFT JOIN (SELECT feature, sum((a - b) * ln(a / b)) AS psi FROM shares GROUP BY ALL) USING (feature)
+"""

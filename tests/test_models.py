@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabstand.models import shards
+from cabstand.models import histograms
 from cabstand.models.boosting import fit_boosted_trees
 from cabstand.models.boosting_settings import LOG_TARGET_SETTINGS, BoostingSettings
 from cabstand.models.forest import ForestSettings, fit_forest
 from cabstand.models.linear import backtest_by_month, fit_least_squares, fit_lines
+from cabstand.models.registry import ModelRegistry, RunRecord
 from cabstand.models.routing import leaves_of
+from cabstand.models.selection import select_forward
 from cabstand.operators.metrics import error_metrics
 from cabstand.operators.splits import TRAIN, VALIDATION, in_subset, split_at_random
 from tests.builders import NAN, columns, table, trip, tuples, values
@@ -72,6 +74,46 @@ class TestBoosting:
         assert len(predicted) == len(leaves_of(model.trees[0])) > 1
         assert predicted == pytest.approx(actual)
 
+    def test_a_flag_too_rare_for_any_one_partition_is_found(self, spark, monkeypatch):
+        monkeypatch.setattr(histograms, "MAX_BLOCK_ROWS", 2000)
+        random = np.random.default_rng(0)
+        x, flag = random.random(16_000), (np.arange(16_000) < 80).astype(int)
+        label = 300 + 100 * x + 1000 * flag + random.normal(0, NOISE_LEVEL, len(x))
+        split = split_at_random(columns(spark, x=x, flag=flag, trip_duration=label))
+        assert fit_boosted_trees(split, ["x", "flag"], BoostingSettings(n_estimators=30)).rmse < 15
+
+    def test_every_category_can_be_set_apart_however_many_there_are(self, spark):
+        kind = np.repeat(np.arange(300), [40] * 299 + [35])
+        split = split_at_random(columns(spark, kind=kind, trip_duration=500 * (kind == 299)))
+        fit = fit_boosted_trees(split, ["kind"], BoostingSettings(1, 1.0, 2), unordered=["kind"])
+        assert fit.model.trees[0][1].categories == [299] and fit.rmse < 1e-6
+
+    def test_a_tree_splits_its_best_leaf_each_time(self, spark):
+        def best_cut(rows):
+            sides = (
+                (rows[rows[name] <= cut], rows[rows[name] > cut])
+                for name in "ab"
+                for cut in range(9)
+            )
+            roomy = [pair for pair in sides if min(map(len, pair)) >= 20] or [(rows,)]
+            best = min(roomy, key=spread)
+            return spread([rows]) - spread(best), best
+
+        def spread(parts):
+            return sum(part.trip_duration.var(ddof=0) * len(part) for part in parts)
+
+        random = np.random.default_rng(1)
+        a, b = random.integers(10, size=(2, 2000))
+        label = a * a * (b % 4) + random.normal(0, 5, 2000)
+        split = split_at_random(columns(spark, a=a, b=b, trip_duration=label))
+        leaves = [split.where(in_subset(TRAIN)).toPandas()]
+        while len(leaves) < 12:
+            gains, cuts = zip(*map(best_cut, leaves))
+            best = np.argmax(gains)
+            leaves[best : best + 1] = cuts[best]
+        [errors] = fit_boosted_trees(split, ["a", "b"], BoostingSettings(1, 1.0, 12)).errors
+        assert errors.train_rmse**2 * 1600 == pytest.approx(spread(leaves))
+
     def test_validation_labels_do_not_reach_the_trees(self, split):
         settings = BoostingSettings(n_estimators=12)
         nudged = F.col("trip_duration") + in_subset(VALIDATION).cast("int")
@@ -80,16 +122,16 @@ class TestBoosting:
         assert first.model == second.model and first.rmse != second.rmse
 
     def test_the_fit_is_the_same_after_a_reshuffle_and_lost_caches(self, split, monkeypatch):
-        settings = BoostingSettings(n_estimators=20, trees_per_pass=8)
+        settings = BoostingSettings(n_estimators=20, num_leaves=4, row_sampling=0.8)
         expected = fit_boosted_trees(split, FEATURES, settings)
-        advance = shards.ShardedRows.advance
+        next_round = histograms.BinnedRows.next_round
 
-        def advance_without_cache(rows, *steps):
+        def next_round_without_cache(rows, *steps):
             rows.close()
-            return advance(rows, *steps)
+            return next_round(rows, *steps)
 
-        monkeypatch.setattr(shards.ShardedRows, "advance", advance_without_cache)
-        monkeypatch.setattr(shards, "PASSES_PER_CHECKPOINT", 3)
+        monkeypatch.setattr(histograms.BinnedRows, "next_round", next_round_without_cache)
+        monkeypatch.setattr(histograms, "ROUNDS_PER_CHECKPOINT", 3)
         assert fit_boosted_trees(split.repartition(5), FEATURES, settings) == expected
         assert len(expected.errors) == 20
 
@@ -135,6 +177,42 @@ def test_least_squares_matches_numpy_despite_dependent_and_missing_features(spar
     assert not model.unique and model.weights["flat"] == 0
 
 
+def test_every_kind_of_model_predicts_as_before_when_reloaded(spark, split, fit, tmp_path):
+    train, registry = split.where(in_subset(TRAIN)), ModelRegistry(spark, str(tmp_path))
+    models = {
+        "line": fit_least_squares(train, FEATURES),
+        "forest": fit_forest(train, FEATURES, ForestSettings(trees=3)),
+        "boosted": fit.model,
+    }
+    for name, model in models.items():
+        registry.save_run(RunRecord(name, "kinds", name, 0, 0, 0, len(FEATURES)), model, FEATURES)
+        reloaded = registry.load(f"runs:/{name}")
+        before, after = (values(m.predict(split), "pred_trip_duration") for m in (model, reloaded))
+        assert before == after and registry.features(f"runs:/{name}") == FEATURES
+
+
+def test_forward_selection_matches_refitting_on_the_rows(spark):
+    random = np.random.default_rng(3)
+    a, b, noise = random.normal(size=(3, 60))
+    named = {"b": np.where(b > 1, NAN, b), "twice": 2 * a, "a": a, "flat": [4] * 60, "noise": noise}
+    label = 9 * a + 3 * b + random.random(60)
+    split = split_at_random(columns(spark, **named, trip_duration=label))
+    steps = sorted(select_forward(split, list(named)).collect())
+    assert [step.feature for step in steps] == ["a", "b", "noise", "flat", "twice"]
+
+    rows = split.toPandas().assign(one=1)
+    train = rows.subset == TRAIN
+    rows = rows.fillna(rows[train].mean(numeric_only=True))
+    for step in steps:
+        design = rows[["one", *(earlier.feature for earlier in steps[: step.step_no])]]
+        weights = np.linalg.lstsq(design[train], rows.trip_duration[train])[0]
+        squared = (design @ weights - rows.trip_duration) ** 2
+        assert step[2:4] == pytest.approx(np.sqrt([squared[train].mean(), squared[~train].mean()]))
+    best = min(steps, key=lambda step: step.validation_rmse)
+    assert [step.selected for step in steps] == [step.step_no <= best.step_no for step in steps]
+    assert select_forward(split.where(in_subset(VALIDATION)), list(named)).isEmpty()
+
+
 def test_a_line_needs_three_distinct_distances(spark):
     keys, distances = [None, None, None, 1, 1, 1, 2], [1, 2, 3, 1, 2, 2, 5]
     rows = columns(spark, key=keys, x=distances, trip_duration=[3, 5, 7, 3, 5, 7, 1])

@@ -1,3 +1,4 @@
+import logging
 from datetime import datetime
 
 import numpy as np
@@ -12,18 +13,23 @@ from cabstand.operators.splits import VALIDATION, in_subset
 from cabstand.plans.inference import score_batch
 from cabstand.plans.study import run_study
 from cabstand.plans.training import TrainingData, train_model
-from cabstand.queries import inputs, training
-from cabstand.schema import STUDY_FEATURES
+from cabstand.queries import inputs, places, training
+from cabstand.schema import HUB_FEATURES, STUDY_FEATURES
 from cabstand.sources.parquet import read_parquet
 from cabstand.sources.store import FeatureStore
 from cabstand.sources.tables import load_table, table_path
-from tests.builders import NAN, arrow_table, save, table, trip, values, varied_trips
+from tests.builders import NAN, arrow_table, save, table, trip, tuples, values, varied_trips
 
 
 def validation_errors(scored):
     return error_metrics(scored.where(in_subset(VALIDATION))).first()
 
 
+def reported(caplog, subject):
+    [figures] = [record.args for record in caplog.records if record.msg.startswith(subject)]
+    return figures
+
+
 def test_runs_are_logged_and_registered_versions_are_kept(spark, tmp_path):
     store = FeatureStore(spark, f"{tmp_path}/store")
     registry = ModelRegistry(spark, f"{tmp_path}/models")
@@ -135,10 +141,13 @@ def test_the_linear_baseline_is_the_least_squares_fit_of_its_train_rows(spark, b
 
 
 @pytest.mark.parametrize("query", [training.random_forest, training.gbt_log_target])
-def test_tree_models_explain_most_of_the_held_out_variance(spark, built_tables, query):
+def test_tree_models_explain_most_of_the_held_out_variance(spark, built_tables, query, caplog):
+    caplog.set_level(logging.INFO, "cabstand")
     scored = query(spark, built_tables)
     assert scored.count() == inputs.studied_trips(spark, built_tables).count()
     assert validation_errors(scored).r2 > 0.9
+    expected = validation_errors(scored).asDict()
+    assert reported(caplog, "validation errors") == pytest.approx(expected)
 
 
 def test_distance_matters_most_to_the_forest(spark, built_tables):
@@ -148,16 +157,32 @@ def test_distance_matters_most_to_the_forest(spark, built_tables):
     assert shares["pickup_hour"] > shares["passenger_count"]
 
 
-def test_the_error_curve_ends_fifty_trees_after_its_best(spark, built_tables):
+def test_the_error_curve_ends_fifty_trees_after_its_best(spark, built_tables, caplog):
+    caplog.set_level(logging.INFO, "cabstand")
     curve = training.early_stopping_curve(spark, built_tables).sort("round_no").collect()
     [best] = [point for point in curve if point.is_best]
     assert [point.round_no for point in curve] == list(range(1, best.round_no + 51))
     assert best == min(curve, key=lambda point: point.validation_rmse)
     assert curve[-1].train_rmse < curve[0].train_rmse
+    assert reported(caplog, "best boosting round") == (best.round_no, len(curve))
+
+
+def test_saved_hub_models_score_every_new_trip(spark, small_tables):
+    scored = training.hub_model_inference(spark, small_tables).toPandas()
+    known = inputs.studied_trips(spark, small_tables).where("haversine_km BETWEEN 0.5 AND 8")
+    [usual_seconds] = known.groupBy().avg("trip_duration").first()
+    hubs = places.assign_geohubs(spark, small_tables).select("id", *HUB_FEATURES)
+    assert set(scored.model) == {"linear_regression", "random_forest", "gbt_log_target"}
+    for _, own in scored.groupby("model"):
+        assert sorted(own[hubs.columns].itertuples(index=False)) == tuples(hubs)
+        usual = own[own.haversine_km.between(0.5, 8)]
+        assert np.isfinite(own.pred_trip_duration).all()
+        assert usual.pred_trip_duration.corr(usual.haversine_km) > 0.75
+        assert usual.pred_trip_duration.mean() == pytest.approx(usual_seconds, rel=0.2)
 
 
-def test_the_study_writes_its_tables_and_compares_its_predictions(spark, small_tables, tmp_path):
-    comparison = run_study(inputs.raw_trips(spark, small_tables), str(tmp_path)).collect()
+def test_the_study_writes_its_tables_and_compares_its_predictions(spark, medium_tables, tmp_path):
+    comparison = run_study(inputs.raw_trips(spark, medium_tables), str(tmp_path)).collect()
     written = {path.name: read_parquet(spark, str(path)) for path in tmp_path.iterdir()}
     assert not any(table.isEmpty() for table in written.values())
     assert {"pickup_cluster", "dropoff_cluster", "subset"} < set(written["modelling_table"].columns)
@@ -169,3 +194,5 @@ def test_the_study_writes_its_tables_and_compares_its_predictions(spark, small_t
         own = predictions.get_group(found.model)
         assert found.validation_rows == len(own) and found.r2 > 0.5
         assert found.mae == pytest.approx((own.pred_trip_duration - own.trip_duration).abs().mean())
+    r2 = {found.model: found.r2 for found in comparison}
+    assert min(r2["random_forest"], r2["gbt_log_target"]) > max(r2["linear_regression"], 0.75)
