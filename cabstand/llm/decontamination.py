@@ -43,7 +43,7 @@ class OverlapRules:
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules(), text: str = "text"
 ) -> DataFrame:
-    """Say of each row whether it is ``contaminated`` by a ``benchmark`` of ``item_id`` and ``text``.
+    """Mark each row that is ``contaminated`` by a ``benchmark`` of ``item_id`` and ``text``.
 
     Also adds the sorted ``item_ids`` found, the most ``matched_tokens`` of any, and whether one was
     ``reparameterised``, that is, found with other values in its slots. Slots are consistent if a
@@ -86,7 +86,7 @@ def drop_contaminated(
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules(), text: str = "text"
 ) -> DataFrame:
-    """One row for each place where a text holds an item, the text given by its ``text_key``."""
+    """The best match of each item in each text that holds it, the text given by ``text_key``."""
     items = benchmark.select(F.col("item_id").alias("key"), whole_text("text").alias("text"))
     layout = _WINDOWS.format(items.schema["key"].dataType.simpleString())
     index = Lookup.compute(
@@ -108,8 +108,9 @@ def benchmark_matches(
 def _judge_alignments(hits: DataFrame, rules: OverlapRules) -> DataFrame:
     """Gather the windows that put an item at the same place in a text, and check their slots."""
     aligned_tokens = """transform(item_values, (was, i) ->
-        named_struct('place', item_place + i, 'type', item_types[i], 'was', was, 'is', values[i]))"""
-    copied_places = "if(values = item_values, sequence(item_place, item_place + size(values) - 1), NULL)"
+        struct(item_place + i AS place, item_types[i] AS type, was, values[i] AS is))"""
+    places = "sequence(item_place, item_place + size(values) - 1)"
+    copied_places = f"if(values = item_values, {places}, NULL)"
     alignments = hits.groupBy(
         "text_key", "item_id", "item_tokens", F.expr("place - item_place AS first_token")
     ).agg(
@@ -130,10 +131,16 @@ def _judge_alignments(hits: DataFrame, rules: OverlapRules) -> DataFrame:
         "1 - greatest(broken, try_divide(merged, size(renamings) - 1), 0) AS consistency",
     )
     enough = F.least(F.lit(rules.min_tokens), rules.min_item_share * F.col("item_tokens"))
-    consistent = F.col("consistency") >= rules.min_consistency
-    return measured.where(
-        (F.col("matched_tokens") >= enough) & (consistent | (F.col("copied_tokens") >= enough))
-    ).select("text_key", "item_id", "first_token", "matched_tokens", "changed_slots", "consistency")
+    is_copy = (F.col("copied_tokens") >= enough).alias("is_copy")
+    # The longest alignment decides, since a shorter one may just be leaving out the slots at odds.
+    rank = F.struct(is_copy, "matched_tokens", "consistency", "changed_slots", "first_token")
+    return (
+        measured.where(F.col("matched_tokens") >= enough)
+        .groupBy("text_key", "item_id")
+        .agg(F.max(rank).alias("best"))
+        .select("text_key", "item_id", "best.*")
+        .where(F.col("is_copy") | (F.col("consistency") >= rules.min_consistency))
+    )
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:

@@ -24,7 +24,8 @@ ORIGINAL = QUESTION.format("Mara", "Tom", 12, 5, "kg", "Mara", "Tom")
 
 
 def test_numbers_names_and_units_become_typed_slots():
-    named, caseless = read_tokens(pa.array(["The Mary Jane paid $1,200.50 for twenty-five 3m rods"]))
+    sentence = "The Mary Jane paid $1,200.50 for twenty-five 3m rods"
+    named, caseless = read_tokens(pa.array([sentence]))
     assert list(named.types) == [WORD, NAME, WORD, UNIT, NUMBER, WORD, NUMBER, UNIT, WORD]
     assert NAME not in caseless.types
 
@@ -72,4 +73,5 @@ def test_odd_rows(spark):
     assert [row.contaminated for row in unflagged.collect()] == [False] * len(rows)
     assert_carried(unflagged)
     assert flag_contamination(table(spark, []), benchmark).collect() == []
-    assert drop_contaminated(documents(spark, ["", None]), table(spark, items[2:4], ITEMS)).count() == 2
+    blank_items = table(spark, items[2:4], ITEMS)
+    assert drop_contaminated(documents(spark, ["", None]), blank_items).count() == 2
