@@ -26,8 +26,7 @@ from cabstand.llm.characters import (
 from cabstand.llm.frames import slices
 
 # Where a uniform 32-bit number passes from one count to the next, in a Poisson law of mean 1.
-_POISSON_STEPS = np.cumsum([2**32 / math.e / math.factorial(n) for n in range(12)]).astype(np.uint32)
-_NO_HIT = np.iinfo(np.uint64).max
+_POISSON_STEPS = np.uint32(np.cumsum([2**32 / math.e / math.factorial(n) for n in range(12)]))
 
 
 class WeightedSets(NamedTuple):
@@ -61,34 +60,35 @@ def shingle_counts(texts: pa.Array | pa.ChunkedArray, width: int) -> WeightedSet
 
 
 def dart_signatures(sets: WeightedSets, length: int) -> np.ndarray:
-    """One row of ``length`` coordinates per set. Weights may be any positive numbers."""
-    # A plane is cut into unit squares. A column holds those of one unit of weight, rank by rank.
-    element, unit = expand(np.ceil(sets.weights).astype(np.int64))
-    columns = combine(sets.elements[element], unit)
-    owners, headroom = sets.owners[element], (sets.weights[element] - unit) * 2**16
+    """One row of ``length`` coordinates per set. Weights are positive, and best not far below 1."""
+    # A plane is cut into strips that double in width, and these into regions of one expected dart.
+    element, level = expand(np.ceil(np.log2(sets.weights + 1)).astype(np.int64))
+    strips, owners = combine(sets.elements[element], level), sets.owners[element]
+    widths = 2.0**level
+    covered = (sets.weights[element] + 1) / widths - 1
 
     totals = np.bincount(sets.owners, sets.weights)
-    earliest = np.full((len(totals), length), _NO_HIT)
-    reached = np.zeros(len(totals), np.int64)
-    wanted_darts = length * math.log(length + 1)
-    while len(columns):
-        depth = np.ceil(wanted_darts / totals).astype(np.int64)
-        column, rank = expand(depth[owners])
-        rank += reached[owners[column]]
-        squares = combine(columns[column], rank)
-        square, number = expand(np.searchsorted(_POISSON_STEPS, squares.astype(np.uint32)))
+    earliest = np.full((len(totals), length), np.inf)
+    reached, limit = np.zeros(len(totals)), length * (math.log(length) + 1) / totals
+    active = np.arange(len(strips))
+    while len(active):
+        first_rows = (reached[owners[active]] * widths[active]).astype(np.int64)
+        end_rows = np.ceil(limit[owners[active]] * widths[active]).astype(np.int64)
+        strip = np.repeat(active, end_rows - first_rows)
+        row = ranges(first_rows, end_rows - first_rows)
+        regions = combine(strips[strip], row)
+        region, number = expand(np.searchsorted(_POISSON_STEPS, regions.astype(np.uint32)))
 
         # A dart's hash gives 32 bits of rank, 16 of weight and 16 for its coordinate.
-        darts, column = combine(squares[square], number), column[square]
-        ranks = rank[square].astype(np.uint64) << 32 | darts >> 32
-        ranks[(darts >> 16).astype(np.uint16) >= headroom[column]] = _NO_HIT
+        darts, strip = combine(regions[region], number), strip[region]
+        ranks = (row[region] + (darts >> 32) / 2**32) / widths[strip]
+        ranks[(darts >> 16).astype(np.uint16) >= covered[strip] * 2**16] = np.inf
         coordinates = darts.astype(np.uint16).astype(np.int64) * length >> 16
-        np.minimum.at(earliest.reshape(-1), owners[column] * length + coordinates, ranks)
+        np.minimum.at(earliest.reshape(-1), owners[strip] * length + coordinates, ranks)
 
-        unfinished = (earliest == _NO_HIT).any(axis=1)[owners]
-        columns, owners, headroom = columns[unfinished], owners[unfinished], headroom[unfinished]
-        reached, wanted_darts = reached + depth, 2 * length
-    return earliest
+        active = np.flatnonzero((earliest.max(axis=1) >= limit)[owners])
+        reached, limit = limit, limit + 3 * length / totals
+    return earliest.view(np.uint64)
 
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
