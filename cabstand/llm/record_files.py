@@ -4,6 +4,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabstand.llm.frames import map_slices
+from cabstand.sources.filesystem import SharedPath
 
 # About 100 MB of compressed web pages. A file is the unit of reading, and so has to stay small.
 RECORDS_PER_FILE = 5_000
@@ -27,6 +29,7 @@ def write_records(
     path: str,
     serialize: Callable[[dict], bytes],
     sized_by: str,
+    suffix: str,
     level: int = zlib.Z_BEST_SPEED,
 ) -> None:
     """Write every row as the record that ``serialize`` makes of it, into a new folder.
@@ -41,10 +44,14 @@ def write_records(
     packed = map_slices(rows, members, "member binary", sized_by, _BATCH_BYTES)
     writer = packed.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, "none", lineSep="\0")
+    folder = SharedPath(rows.sparkSession, path)
+    for name in folder.names():
+        if name.endswith(".txt"):
+            (folder / name).move_to(folder / (name.removesuffix(".txt") + suffix))
 
 
 def read_records(
-    spark: SparkSession, path: str, parse: Callable[[io.BufferedReader], Iterable[dict]], fields: str
+    spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterable[dict]], fields: str
 ) -> DataFrame:
     """The rows that ``parse`` finds in each plain or gzipped file, after its ``file_name``.
 
@@ -70,7 +77,7 @@ def read_records(
     return files.select("_metadata.file_name", "content").mapInArrow(records, layout)
 
 
-def read_exactly(stream: io.BufferedReader, length: int) -> bytes | None:
+def read_exactly(stream: BinaryIO, length: int) -> bytes | None:
     """That many bytes, or None if the stream ends before. A wild length claims no memory."""
     pieces = []
     while length and (piece := stream.read(min(length, _BATCH_BYTES))):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.lookup import Lookup
+from cabstand.scratch import materialize
 
 MAX_WORD_LETTERS = 20
 
@@ -36,34 +37,26 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     counts = Lookup.compute(word_counts.groupBy("word").agg(F.sum("count").alias("count")))
     [total] = counts.rows.selectExpr("nvl(sum(count), 0) + 2").first()
 
-    # The empty substring keeps a name in which no word is found.
+    names = materialize(names.select("name").where("name != ''").distinct())
+    names = names.withColumn("key", F.xxhash64("name"))
+    onward = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{MAX_WORD_LETTERS}}}))"))
     substrings = (
-        names.select("name")
-        .where("name != ''")
-        .distinct()
-        .selectExpr("name", "xxhash64(name) AS key", "explode(sequence(0, length(name))) AS start")
-        .selectExpr("*", f"explode(sequence(1, least({MAX_WORD_LETTERS}, length(name) - start))) AS n")
-        .selectExpr("key", "if(n = 0, name, NULL) AS name", "substring(name, start + 1, n) AS word")
-    )
-    lattices = (
-        counts.join_to(substrings, ["word"], "left")
-        .where("count > 0 OR name IS NOT NULL")
-        .groupBy("key")
-        .agg(
-            F.max("name").alias("name"),
-            F.expr("collect_set(if(count > 0, struct(word, count), NULL)) AS known"),
-        )
+        names.select("key", F.explode(onward).alias("onward"))
+        .selectExpr("*", "explode(sequence(1, length(onward))) AS letters")
+        .selectExpr("key", "left(onward, letters) AS word")
     )
+    found = counts.join_to(substrings, ["word"])
+    lattices = found.groupBy("key").agg(F.collect_set(F.struct("word", "count")).alias("known"))
 
     @F.arrow_udf("array<string>")
     def words(names: pa.Array, lattices: pa.Array) -> pa.Array:
         readings = [
-            likeliest_words(name, {entry["word"]: entry["count"] for entry in known}, total)
+            likeliest_words(name, {entry["word"]: entry["count"] for entry in known or ()}, total)
             for name, known in zip(names.to_pylist(), lattices.to_pylist())
         ]
         return pa.array(readings, pa.list_(pa.string()))
 
-    return lattices.select("name", words("name", "known").alias("words"))
+    return names.join(lattices, "key", "left").select("name", words("name", "known").alias("words"))
 
 
 def likeliest_words(name: str, counts: dict[str, int], total: int) -> Sequence[str]:
@@ -71,7 +64,8 @@ def likeliest_words(name: str, counts: dict[str, int], total: int) -> Sequence[s
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         starts = range(max(end - MAX_WORD_LETTERS, 0), end)
-        best.append(min((best[at][0] + word_cost(name[at:end], counts, total), at) for at in starts))
+        costs = (best[start][0] + word_cost(name[start:end], counts, total) for start in starts)
+        best.append(min(zip(costs, starts)))
 
     words, end = [], len(name)
     while end:

@@ -72,17 +72,18 @@ def convert_to_warc(
         rank.alias("rank"),
     )
     is_shareable = (F.length("http_header") > 0) & (F.length("payload") >= min_revisit_bytes)
+    precedence_and_origin = F.struct(F.isnull("rank"), "rank", *_ORIGIN)
     originals = Lookup.compute(
         sound.where(is_shareable)
         .groupBy("payload_sha1")
-        .agg(F.count("*").alias("n"), F.min(F.struct(F.isnull("rank"), "rank", *_ORIGIN)).alias("first"))
+        .agg(F.count("*").alias("n"), F.min(precedence_and_origin).alias("first"))
         .where("n > 1")
         .select("payload_sha1", F.struct(*(f"first.{name}" for name in _ORIGIN)).alias("original"))
     )
     is_revisit = is_shareable & (F.col("original") != F.struct(*_ORIGIN))
     linked = originals.join_to(sound.drop("rank"), ["payload_sha1"], "left")
     linked = linked.withColumn("original", F.when(is_revisit, F.col("original")))
-    write_records(linked, path, _serialize, sized_by="payload")
+    write_records(linked, path, _serialize, sized_by="payload", suffix=".warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +100,7 @@ def resolve_revisits(index: DataFrame, *columns: str) -> DataFrame:
     """To rows with ``record_id`` and ``refers_to``, add the ``original`` record's ``columns``."""
     index = materialize(index)
     wanted = index.select("refers_to").dropna().distinct()
-    originals = index.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
+    originals = index.select("record_id", F.struct(*columns)).toDF("refers_to", "original")
     referred = originals.join(wanted, "refers_to").dropDuplicates(["refers_to"])
     return Lookup.compute(referred).join_to(index, ["refers_to"], "left")
 
