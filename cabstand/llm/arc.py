@@ -77,7 +77,7 @@ def parse_arc(stream: BinaryIO) -> Iterator[dict]:
 
 
 def split_content(content: bytes) -> dict:
-    """The ``http_header`` with its closing blank line, the ``payload``, and the payload's digest."""
+    """The ``http_header`` with its closing blank line, the ``payload``, and its digest."""
     end = _END_OF_HTTP_HEADER.search(content) if content.startswith(b"HTTP/") else None
     header, payload = (content[: end.end()], content[end.end() :]) if end else (b"", content)
     digest = hashlib.sha1(payload).hexdigest()

@@ -175,7 +175,8 @@ def _assemble(batch: pa.RecordBatch, template: ChatTemplate, tokenizer: SharedTo
 
     marks = template.markers
     openings = pc.if_else(begins, marks.begin + marks.role_start, marks.role_start)
-    spelled = pc.binary_join_element_wise(openings, roles, marks.role_end, texts, marks.turn_end, "")
+    segments = openings, roles, marks.role_end, texts, marks.turn_end
+    spelled = pc.binary_join_element_wise(*segments, "")
     return {name: batch[name] for name in _PART} | {
         "input_ids": pa.ListArray.from_arrays(turn_offsets[first_turns], ids),
         "loss_mask": pa.ListArray.from_arrays(turn_offsets[first_turns], mask),

@@ -87,7 +87,7 @@ class Island:
         return packing.max() + 1 == self.lower_bound()
 
     def lower_bound(self) -> int:
-        """Martello and Toth's bound: an item that leaves no room for one of size k fills its bin."""
+        """Martello and Toth's bound: an item that leaves no room for size k fills its bin."""
         counts = np.bincount(self.sizes, minlength=self.capacity + 1)
         volume_below = np.cumulative_sum(counts * np.arange(len(counts)), include_initial=True)
         count_below = np.cumulative_sum(counts, include_initial=True)

@@ -44,13 +44,14 @@ def unshield(worked: DataFrame, df: DataFrame, **results: Column) -> DataFrame:
         for place, name in enumerate(df.columns)
     )
     taken = {name.lower() for name in df.columns}
-    return worked.select(*own, *(results[name].alias(name) for name in results if name not in taken))
+    added = (result.alias(name) for name, result in results.items() if name not in taken)
+    return worked.select(*own, *added)
 
 
 def annotate(
     df: DataFrame, text: Column, compute: Callable[[pa.Array], Mapping[str, ArrayLike]], fields: str
 ) -> DataFrame:
-    """Add the ``fields`` that ``compute`` finds for a slice of texts. Only the text leaves the JVM."""
+    """Add the ``fields`` that ``compute`` finds for a slice of texts. Only texts leave the JVM."""
     layout = StructType.fromDDL(fields)
     schema = to_arrow_schema(layout)
 

@@ -102,7 +102,7 @@ def connect_texts(texts: pa.Array | pa.ChunkedArray, similarity: Similarity) ->
 
 
 def _elements(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles numbered by occurrence. The plain Jaccard similarity of these is the weighted one."""
+    """Shingles numbered by occurrence, whose plain Jaccard similarity is the weighted one."""
     sets = shingle_counts(texts, width)
     shingle, occurrence = expand(sets.weights)
     return sets.owners[shingle], combine(sets.elements[shingle], occurrence)

@@ -47,7 +47,7 @@ def near_duplicate_classes(
 
     Null, empty and blank texts form one class. Texts shorter than a shingle are linked only if
     their words are equal; long ones are read whole. Repeated rows all count. A null id names no
-    class, so a class with no other id has a null ``class_id``. A similarity exactly on the threshold
+    class, so one with no other id has a null ``class_id``. A similarity exactly on the threshold
     is a link. An empty table stays empty, and columns named like a result are replaced.
     """
     return unshield(

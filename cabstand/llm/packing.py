@@ -82,7 +82,8 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     empty, and columns named like a result are replaced.
     """
     keyed = shield(pieces, length=F.col("length").cast("int"))
-    keyed = keyed.withColumns({"content": content_hash(keyed), "key": F.monotonically_increasing_id()})
+    keyed = keyed.withColumn("content", content_hash(keyed))
+    keyed = keyed.withColumn("key", F.monotonically_increasing_id())
     fits = F.col("length").between(1, settings.capacity).eqNullSafe(True)
     tallies = F.array(F.count_if(~fits), F.count_if(F.col("length") < settings.capacity))
     stored, (misfits, short) = materialize_measured(keyed, tallies)
@@ -166,7 +167,7 @@ def _evolve_shards(ranked: DataFrame, count: int, settings: PackingSettings) ->
 
 
 def _migrate(islands: DataFrame, count: int) -> DataFrame:
-    """Each island as it is, and a copy of its best packing bound for the next island of the ring."""
+    """Each island as it is, and a copy of its best packing bound for the next one in the ring."""
     stay = "island, sizes, population"
     move = f"(island + 1) % {count}, NULL, slice(population, 1, 1)"
     return islands.selectExpr("shard", f"stack(2, {stay}, {move}) AS ({stay})")
@@ -196,4 +197,5 @@ def _lay_out(batch: pa.RecordBatch) -> dict:
     opens = is_first(shards[order], bins[order])
     first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
     starts = offsets_of(lengths[order])[:-1]
-    return {"key": keys[order], "sequence_id": ranks[order][first], "offset": starts - starts[first]}
+    names = ranks[order][first]
+    return {"key": keys[order], "sequence_id": names, "offset": starts - starts[first]}

@@ -46,7 +46,8 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
 
     def listed(some: Column) -> Column:
-        return F.concat_ws(",", F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        spelled = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", spelled)
 
     return find_secrets(_texts(spark, folder)).select(
         "doc_id",

@@ -25,6 +25,7 @@ _KINDS = 5
 _REPEATED_PHRASE = WORD_TERMS
 _FIRST_SHAPE = _REPEATED_PHRASE + 1
 _FIRST_SYMBOL = _FIRST_SHAPE + _KINDS**2
+_SYMBOL_TERMS = TERMS - _FIRST_SYMBOL
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
@@ -43,7 +44,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     cells = [
         owners * TERMS + (hashes % WORD_TERMS).view(np.int64),
         owners * TERMS + _FIRST_SHAPE + shapes,
-        chars.owners(symbols) * TERMS + _FIRST_SYMBOL + chars.points[symbols] % (TERMS - _FIRST_SYMBOL),
+        chars.owners(symbols) * TERMS + _FIRST_SYMBOL + chars.points[symbols] % _SYMBOL_TERMS,
         _repeated_phrases(owners, hashes) * TERMS + _REPEATED_PHRASE,
     ]
     counts = np.bincount(np.concatenate(cells), minlength=chars.count * TERMS)

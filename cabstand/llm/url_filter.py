@@ -78,7 +78,8 @@ def judge_urls(
 
     seeds = [(word, _SEED_COUNT) for word in unwanted_words]
     seeds = small_table(pages.sparkSession, seeds, "word string, count long")
-    tokens = materialize(address_tokens(addresses, word_counts.select("word", "count").union(seeds)))
+    vocabulary = word_counts.select("word", "count").union(seeds)
+    tokens = materialize(address_tokens(addresses, vocabulary))
     if examples is None:
         marks = F.lit([f"host:{word}" for word in unwanted_words]).cast("array<string>")
         labelled = tokens.withColumn("blocked", F.arrays_overlap("tokens", marks))
@@ -128,7 +129,8 @@ def fit_naive_bayes(labelled: DataFrame, smoothing: float = 0.1) -> UrlModel:
     tokens = labelled.select("blocked", F.explode("tokens").alias("token"))
     counts = materialize(tokens.groupBy("token").agg(*by_label))
     bad_rows, good_rows = labelled.agg(*by_label).first()
-    kinds, bad, good = counts.selectExpr("count(*)", "nvl(sum(bad), 0)", "nvl(sum(good), 0)").first()
+    totals = counts.selectExpr("count(*)", "nvl(sum(bad), 0)", "nvl(sum(good), 0)")
+    kinds, bad, good = totals.first()
 
     def log_share(name: str, total: int) -> Column:
         return F.log((F.col(name) + smoothing) / (total + smoothing * kinds))

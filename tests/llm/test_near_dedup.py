@@ -79,7 +79,8 @@ def test_the_threshold_itself_links_and_counts_are_weights():
 def test_classes_match_brute_force(spark, monkeypatch, corpus, block_bytes, broadcast_limit):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_limit)
     settings = NearDuplicateSettings(block_bytes=block_bytes)
-    found, expected = near_duplicate_classes(documents(spark, corpus), settings), brute_force(corpus)
+    found = near_duplicate_classes(documents(spark, corpus), settings)
+    expected = brute_force(corpus)
     assert in_order(found, "class_id") == expected
     assert in_order(found, "class_size") == [expected.count(own) for own in expected]
 
@@ -101,7 +102,8 @@ def test_odd_rows(spark):
 
     classes = near_duplicate_classes(docs)
     found = Counter((row.class_id, row.class_size) for row in classes.collect())
-    assert found == {(n, size): size for n, size in zip((0, 3, 5, 6, 8, 9, None), (3, 2, 1, 2, 1, 3, 2))}
+    sizes = {0: 3, 3: 2, 5: 1, 6: 2, 8: 1, 9: 3, None: 2}
+    assert found == {(name, size): size for name, size in sizes.items()}
     assert_carried(classes)
     kept = drop_near_duplicates(docs)
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [0, 3, 5, 6, 8, 9, None]

@@ -15,7 +15,7 @@ from cabstand.llm.packing import PackingSettings, assemble_sequences, cut_docume
 from cabstand.llm.tokenizing import Encoder
 from tests.llm.corpora import assert_carried, documents, prose, table, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "a", "é", "'s", "7", "!", " ", " ", "\x85", "語", "😀"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "a", "é", "'s", "7", ".", ",", "í", " ", " ", "\x85", "語", "😀"]
 
 
 def best_fit_decreasing(sizes, capacity):
@@ -79,7 +79,8 @@ def test_islands_beat_best_fit_whatever_the_layout(spark):
 
 
 def test_sequences_hold_every_document_s_ids_exactly_once(spark, tokenizer):
-    rows = [(n, prose(n % 9, n)) for n in range(60)] + [(60, "a" + " a" * 62), (61, prose(3_000, 1))]
+    rows = [(n, prose(n % 9, n)) for n in range(60)]
+    rows += [(60, "a" + " a" * 62), (61, prose(3_000, 1))]
     rows += [(62, None), (None, "no id"), (63, "twice"), (63, "twice")]
     docs = with_clashing_columns(table(spark, rows))
     packed = pack_pieces(cut_documents(docs, 64), PackingSettings(capacity=64, shard_pieces=25))
@@ -89,7 +90,8 @@ def test_sequences_hold_every_document_s_ids_exactly_once(spark, tokenizer):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         ends = range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)
         starts = [max(end - 64, 0) for end in ends]
-        expected.update((doc_id, n, a, tuple(ids[a:b])) for n, (a, b) in enumerate(zip(starts, ends)))
+        for piece, (start, end) in enumerate(zip(starts, ends)):
+            expected[doc_id, piece, start, tuple(ids[start:end])] += 1
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     found = Counter()

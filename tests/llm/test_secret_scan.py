@@ -34,7 +34,7 @@ def found_texts(spark, texts):
     return [[(kind, text[a:b]) for kind, a, b in own] for text, own in zip(texts, spans)]
 
 
-@pytest.mark.parametrize(("statistic", "freedom"), [(3.841, 1), (5.991, 2), (11.07, 5), (82.53, 63)])
+@pytest.mark.parametrize("statistic, freedom", [(3.841, 1), (5.991, 2), (11.07, 5), (82.53, 63)])
 def test_chi_squared_tail_at_the_tabulated_five_percent_points(statistic, freedom):
     assert chi_squared_tail(statistic, freedom) == pytest.approx(0.05, abs=1e-4)
 
@@ -74,7 +74,8 @@ def test_patterns_give_spans_in_code_points(spark):
 
 
 def test_random_keys_are_found_and_identifiers_are_left_alone(spark):
-    keys = [key(name, n, n) for name in ENCODINGS if name != "hex" for n in range(32, 62)]
+    unmatched = [name for name in ENCODINGS if name != "hex"]
+    keys = [key(name, n, f"{name} {n}") for name in unmatched for n in range(32, 62)]
     names = ["".join(words(n % 6 + 4, n)).lower() for n in range(100)]
     names += ["".join(map(str.title, words(n % 6 + 4, n))) for n in range(200)]
     names += [glue.join(words(n % 6 + 4, n)) for glue in "-_/" for n in range(100)]
@@ -87,7 +88,8 @@ def test_random_keys_are_found_and_identifiers_are_left_alone(spark):
 
 def test_odd_rows(spark):
     long, secret = prose(8_000, 1), f"token = {key('hex', 40, 1)}"
-    rows = [(0, None, 1), (1, "", None), (2, f"{long} {secret}", 0), (None, key("base64", 40, 1), 0)]
+    rows = [(0, None, 1), (1, "", None), (2, f"{long} {secret}", 0)]
+    rows += [(None, key("base64", 40, 1), 0)]
     rows += [(3, f"{secret}!", 0)] * 2
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string, size long"))
     redacted = redact_secrets(docs, length="size")

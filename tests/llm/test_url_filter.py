@@ -43,7 +43,7 @@ def test_viterbi_finds_the_likeliest_of_all_splits(name, counts):
 
 
 def test_names_are_split_into_the_words_of_the_pages(spark):
-    html = "<p class=cheappills>Cheap pills&amp;roads, ro été</p><script>if(a<b)ads()</script> cheap"
+    html = "<p id=cheappills>Cheap pills&amp;roads, ro été</p><script>if(a<b)ads()</script> cheap"
     counts = count_words(table(spark, [(html,), (None,)], "html string"))
     assert dict(counts.collect()) == {"cheap": 2, "pills": 1, "roads": 1, "ro": 1}
     names = table(spark, zip(["cheappills", "qzxroads", "qzx", "", None]), "name string")
@@ -56,10 +56,12 @@ def test_names_are_split_into_the_words_of_the_pages(spark):
 
 def test_weights_are_smoothed_log_ratios_of_token_shares(spark):
     rows = [(["a", "a", "b"], True), (["b"], False), (["c"], False)]
-    model = fit_naive_bayes(table(spark, rows, "tokens array<string>, blocked boolean"), smoothing=1)
+    labelled = table(spark, rows, "tokens array<string>, blocked boolean")
+    model = fit_naive_bayes(labelled, smoothing=1)
     ratios = {"a": (3 / 6) / (1 / 5), "b": (2 / 6) / (2 / 5), "c": (1 / 6) / (2 / 5)}
     assert model.prior == pytest.approx(math.log(2 / 3))
-    assert {token: math.exp(w) for token, w in model.weights.rows.collect()} == pytest.approx(ratios)
+    odds = {token: math.exp(weight) for token, weight in model.weights.rows.collect()}
+    assert odds == pytest.approx(ratios)
 
 
 def test_unseen_concatenations_are_classified_from_examples(spark, word_counts):
