@@ -21,6 +21,7 @@ from cabstand.llm.characters import (
 )
 from cabstand.llm.frames import shield, slices, text_key, unshield, whole_text
 from cabstand.operators.lookup import Lookup
+from cabstand.scratch import materialize
 
 # Marks that end a sentence before a space, marks that need no space, and what may follow either.
 SENTENCE_ENDS = ".!?…"
@@ -78,9 +79,10 @@ def remove_repeated_sentences(
         found.withColumn("is_repeat", F.col("is_repeat") | (F.rank().over(in_order) > 1))
         .where("is_repeat")
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_set(F.expr("shiftleft(bigint(start), 32) + end"))).alias("cuts"))
+        .agg(F.expr("sort_array(collect_set(shiftleft(bigint(start), 32) + end)) AS cuts"))
     )
-    joined = Lookup.compute(cuts).join_to(worked, _DOCUMENT, "left")
+    # The cuts grow with the corpus, so they are never broadcast.
+    joined = Lookup(materialize(cuts), is_small=False).join_to(worked, _DOCUMENT, "left")
     cleaned = joined.withColumn("cleaned", F.arrow_udf(_apply_cuts, _CLEANED)("text", "cuts"))
     results = {
         text.lower(): F.when(~F.col("is_null"), F.coalesce("cleaned.text", "text")),
