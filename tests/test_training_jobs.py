@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from cabstand import cli
+from cabstand.concurrency import run_together
 from cabstand.models.boosting_settings import BoostingSettings
 from cabstand.models.registry import ModelRegistry, load_model
 from cabstand.operators.features import finished_trip_features
@@ -98,17 +99,29 @@ def stored(spark, built_tables):
     return inputs.stored_trips(spark, built_tables).toPandas()
 
 
-def test_training_on_a_random_split(spark, built_tables, stored):
-    [run] = training.train_job(spark, built_tables).collect()
+@pytest.fixture(scope="module")
+def results(spark, built_tables):
+    """A small fit mostly waits for its many short jobs, so these queries are run side by side."""
+    queries = [
+        training.parameter_sweep,
+        training.train_job,
+        training.gbt_regression,
+        training.train_job_time_based,
+        training.train_then_score,
+    ]
+    return dict(zip(queries, run_together(spark, lambda run: run(spark, built_tables), queries)))
+
+
+def test_training_on_a_random_split(results, stored):
+    [run] = results[training.train_job].collect()
     assert (run.nrows, run.validation_rows) == (len(stored), -(-len(stored) // 5))
     assert (run.num_features, run.n_estimators, run.num_leaves) == (13, 1000, 31)
     assert run.rmse < 0.25 * stored.trip_duration.std()
-    scored = training.gbt_regression(spark, built_tables)
-    assert validation_errors(scored).rmse == pytest.approx(run.rmse)
+    assert validation_errors(results[training.gbt_regression]).rmse == pytest.approx(run.rmse)
 
 
-def test_training_on_a_date_range(spark, built_tables, stored):
-    [run] = training.train_job_time_based(spark, built_tables).collect()
+def test_training_on_a_date_range(results, stored):
+    [run] = results[training.train_job_time_based].collect()
     in_range = stored[stored.pickup_datetime.between("2024-02-01", "2024-05-31 23:59:59")]
     latest = in_range.sort_values(["pickup_datetime", "id"])[len(in_range) * 4 // 5 :]
     assert (run.nrows, run.validation_rows) == (len(in_range), len(latest))
@@ -116,14 +129,14 @@ def test_training_on_a_date_range(spark, built_tables, stored):
     assert run.rmse < 0.25 * latest.trip_duration.std()
 
 
-def test_the_sweep_marks_its_lowest_error(spark, built_tables):
-    runs = training.parameter_sweep(spark, built_tables).sort("rmse", "num_leaves").collect()
+def test_the_sweep_marks_its_lowest_error(results):
+    runs = results[training.parameter_sweep].sort("rmse", "num_leaves").collect()
     assert [run.is_best for run in runs] == [True, False, False, False]
     assert len({run.run_id for run in runs}) == 4
 
 
-def test_predictions_for_new_trips_follow_their_length(spark, built_tables, stored):
-    scored = training.train_then_score(spark, built_tables).toPandas()
+def test_predictions_for_new_trips_follow_their_length(spark, built_tables, results, stored):
+    scored = results[training.train_then_score].toPandas()
     assert len(scored) == load_table(spark, built_tables, "new_trips").count()
     assert np.isfinite(scored.pred_trip_duration).all()
     usual, known = (rows[rows.haversine_km.between(0.5, 8)] for rows in (scored, stored))
