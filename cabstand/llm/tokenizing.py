@@ -2,6 +2,7 @@
 
 import json
 import os
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,12 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # An encoder keeps the ids of the words it has met, up to this many bytes of words.
 _REMEMBERED_BYTES = 8 * 2**20
-_WORDS_PER_CALL = 2_000
+
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωА-я]+$"
+
+# Byte-level BPE spells a byte as itself or, if that is not printable, as a letter from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_LETTERS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 class SharedTokenizer:
@@ -71,30 +77,42 @@ class Encoder:
         return ids[ranges(offsets[numbers], lengths)], offsets_of(lengths)[first_words]
 
     def _tokenize(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL].to_pylist()
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
+        """The ids of strings end to end, and how many each has.
+
+        A plain word needs no splitting, and goes straight to the model, which is thrice as fast.
+        """
+        ids, lengths, model = array("I"), [], self.tokenizer.model
+        is_plain = pc.and_(pc.match_substring_regex(strings, _PLAIN_WORD), self._by_word)
+        for string, plain in zip(strings.to_numpy(zero_copy_only=False), np.asarray(is_plain)):
+            if plain:
+                spelled = string.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                own = [token.id for token in model.tokenize(spelled)]
+            else:
+                own = self.tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+            ids.extend(own)
+            lengths.append(len(own))
         return np.array(ids, np.uint32), np.array(lengths, np.int64)
 
 
 def _never_merges_words(definition: dict) -> bool:
-    """Whether no token can span a space that follows a visible character, as in byte-level BPE."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether texts are split into words as in byte-level BPE, which no token then spans."""
+    splitter, special = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(token["rstrip"] or token["lstrip"] for token in special)
+        and not any(token["content"].isalpha() for token in special)
+        and not any(set(token["content"]) & set(" \n.,") for token in special)
     )
 
 
 def _split_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """Cut texts before each space that follows a visible character, without copying them.
+    """Cut texts, without copying them, at places that surely lie between two tokens.
 
+    These are before a space or line end that follows a visible character, between a letter and a
+    full stop or comma, and between a lone line end and a letter.
     Also returns the number of each text's first word, and then the number of all words.
     """
     _, offsets, data = texts.buffers()
@@ -105,9 +123,14 @@ def _split_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.nd
     # Surely visible are printable ASCII and the two-byte characters from U+00C0 on.
     visible = (content > 0x20) & (content < 0x7F)
     visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
+    is_letter = (content | 0x20) - ord("a") < 26
+    is_line_end, is_stop = content == ord("\n"), (content == ord(".")) | (content == ord(","))
+
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & (content[1:] == 0x20)
+    is_cut[1:-1] = visible[:-1] & (is_line_end | (content == ord(" ")))[1:]
+    is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
+    is_cut[2:-1] |= visible[:-2] & is_line_end[1:-1] & is_letter[2:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
     return words, np.searchsorted(cuts, bounds)
