@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabstand.llm.frames import slices
+from cabstand.llm.frames import map_batches
 
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
 _TEXTS = {"turns_sha256": "transcript", "loss_sha256": "loss_text"}
@@ -44,14 +44,13 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
     schema = to_arrow_schema(layout)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        few = (batch[some] for batch in batches for some in slices(batch["transcript"]))
-        rows = (row for batch in few for row in batch.to_pylist())
+        rows = (row for batch in batches for row in batch.to_pylist())
         summed = (_sum_parts(own) for _, own in groupby(rows, itemgetter("conv_id")))
         for some in batched(summed, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digests, layout)
+    return map_batches(in_order, digests, layout)
 
 
 def _sum_parts(parts: Iterable[dict]) -> dict:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,7 +16,12 @@ from cabstand.session import shuffle_partitions
 
 # Texts are worked on in slices of about this size, so that the arrays made of them stay in cache.
 SLICE_BYTES = 2**18
+
+# Slices to be tokenized are larger, as the encoder goes over all words it remembers once for each.
+ENCODING_SLICE_BYTES = 4 * 2**20
+
 _ROW_BYTES = 64
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str) -> Column:
@@ -60,6 +65,7 @@ def annotate(
         parts = [pa.record_batch(compute(texts[part]), schema) for part in slices(texts)]
         return pa.concat_batches(parts).to_struct_array()
 
+    _bound_batches(df.sparkSession)
     # Unpacked by a generator, or else a later filter on a result would compute them all again.
     worked = shield(df, _text=text).select("*", F.inline(F.array(results("_text"))))
     return unshield(worked, df, **{name: F.col(name) for name in layout.names})
@@ -81,7 +87,17 @@ def map_slices(
             for part in slices(batch[sized_by], size):
                 yield pa.record_batch(compute(batch[part]), schema)
 
-    return df.mapInArrow(rows, layout)
+    return map_batches(df, rows, layout)
+
+
+def map_batches(
+    df: DataFrame,
+    convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    layout: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` over batches of a few megabytes."""
+    _bound_batches(df.sparkSession)
+    return df.mapInArrow(convert, layout)
 
 
 def slices(rows: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> list[slice]:
@@ -98,6 +114,15 @@ def spread_single_file(df: DataFrame) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session has a size for the batches that go to Python, give it a small one.
+
+    A batch exists several times outside the heap, and texts fill the default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, "3m")
+
+
 def _row_bytes(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if not pa.types.is_list(rows.type):
         return pc.binary_length(rows).to_numpy()

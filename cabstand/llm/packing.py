@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.characters import expand, is_first, offsets_of
 from cabstand.llm.evolution import Island
-from cabstand.llm.frames import map_slices, shield, unshield, whole_text
+from cabstand.llm.frames import ENCODING_SLICE_BYTES, map_slices, shield, unshield, whole_text
 from cabstand.llm.tokenizing import SharedTokenizer
 from cabstand.operators.columns import content_hash
 from cabstand.operators.ordering import number_rows
 from cabstand.scratch import materialize_measured
 from cabstand.session import shuffle_partitions
 
-# Large slices, since the encoder looks up all the words that it remembers once per slice.
-_ENCODING_SLICE_BYTES = 4 * 2**20
-
 _ISLAND = ["shard", "island"]
 _PIECES = "piece int, start long, length long, ids binary"
 
@@ -70,7 +67,7 @@ def cut_documents(
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     fields = f"{rows.select('doc_id').schema.toDDL()}, {_PIECES}"
-    return map_slices(rows, cut, fields, size=_ENCODING_SLICE_BYTES)
+    return map_slices(rows, cut, fields, size=ENCODING_SLICE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:

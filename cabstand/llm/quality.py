@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.characters import offsets_of
-from cabstand.llm.frames import annotate, map_slices, slices, text_key, whole_text
+from cabstand.llm.frames import annotate, map_batches, map_slices, slices, text_key, whole_text
 from cabstand.llm.terms import TERMS, term_counts
 
 # The weight of the overall share of good examples in each vote, beside that of the neighbours.
@@ -133,8 +133,8 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
                 holding[:TERMS] += np.count_nonzero(term_counts(batch["text"][part]), axis=0)
         yield pa.record_batch({"term": np.arange(TERMS + 1), "holding": holding})
 
-    summed = texts.mapInArrow(frequencies, "term long, holding long").groupBy("term").sum("holding")
-    terms, counts = summed.toArrow().columns
+    per_task = map_batches(texts, frequencies, "term long, holding long")
+    terms, counts = per_task.groupBy("term").sum("holding").toArrow().columns
     holding = np.zeros(TERMS + 1)
     holding[terms.to_numpy()] = counts.to_numpy()
     return (1 + np.log((1 + holding[TERMS]) / (1 + holding[:TERMS]))).astype(np.float32)

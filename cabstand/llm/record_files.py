@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabstand.llm.frames import map_slices
+from cabstand.llm.frames import map_batches, map_slices
 from cabstand.sources.filesystem import SharedPath
 
 # About 100 MB of compressed web pages. A file is the unit of reading, and so has to stay small.
@@ -74,7 +74,7 @@ def read_records(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").load(path)
-    return files.select("_metadata.file_name", "content").mapInArrow(records, layout)
+    return map_batches(files.select("_metadata.file_name", "content"), records, layout)
 
 
 def read_exactly(stream: BinaryIO, length: int) -> bytes | None:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from cabstand.llm.characters import (
     runs,
     span_hashes,
 )
-from cabstand.llm.frames import shield, slices, text_key, unshield, whole_text
+from cabstand.llm.frames import map_batches, shield, slices, text_key, unshield, whole_text
 from cabstand.operators.lookup import Lookup
 from cabstand.scratch import materialize
 
@@ -28,6 +29,9 @@ SENTENCE_ENDS = ".!?…"
 WIDE_SENTENCE_ENDS = "。！？"
 CLOSERS = "\"')]”’»"
 
+# A task settles the repeats within so many slices of text, about 16 MB, before the shuffle.
+_SLICES_PER_LOT = 64
+
 _LAST_ID = 2**63 - 1
 _DOCUMENT = ["id", "text_key"]
 _RUNS = "run long, id long, text_key long, start int, end int, is_repeat boolean"
@@ -71,9 +75,9 @@ def remove_repeated_sentences(
         "text_key": text_key(text),
     }
     worked = shield(docs, **identity, text=whole_text(text), is_null=F.isnull(text))
-    found = worked.select(*_DOCUMENT, "text").mapInArrow(partial(_runs, size=size), _RUNS)
+    found = map_batches(worked.select(*_DOCUMENT, "text"), partial(_runs, size=size), _RUNS)
 
-    # Each batch sends one occurrence of a run, so even a run in every document is a small group.
+    # A run comes at most once from each lot, so even one in every document is a small group.
     in_order = Window.partitionBy("run").orderBy(*_DOCUMENT, "start")
     cuts = (
         found.withColumn("is_repeat", F.col("is_repeat") | (F.rank().over(in_order) > 1))
@@ -93,13 +97,10 @@ def remove_repeated_sentences(
 
 
 def _runs(batches: Iterator[pa.RecordBatch], size: RunSize) -> Iterator[pa.RecordBatch]:
-    """The runs of each batch. Repeats within it are settled here, and get keys of their own."""
-    for batch in batches:
-        texts = batch["text"]
-        parts = [_hash_runs(texts[part], part.start, size) for part in slices(texts)]
-        run, row, start, end = map(np.concatenate, zip(*parts))
-        ids, keys = batch["id"].to_numpy()[row], batch["text_key"].to_numpy()[row]
-
+    """The runs of each lot. Repeats within it are settled here, and get keys of their own."""
+    hashed = (_hash_runs(batch[part], size) for batch in batches for part in slices(batch["text"]))
+    for lot in batched(hashed, _SLICES_PER_LOT):
+        run, ids, keys, start, end = map(np.concatenate, zip(*lot))
         _, which, counts = np.unique(run, return_inverse=True, return_counts=True)
         again = np.flatnonzero(counts[which] > 1)
         again = again[np.lexsort((start[again], keys[again], ids[again], run[again]))]
@@ -114,12 +115,12 @@ def _runs(batches: Iterator[pa.RecordBatch], size: RunSize) -> Iterator[pa.Recor
         yield pa.record_batch(columns, names).filter(~is_copy)
 
 
-def _hash_runs(texts: pa.Array, first_row: int, size: RunSize) -> tuple[np.ndarray, ...]:
-    """The hash, row, start and end of the shortest run from each sentence and up to each.
+def _hash_runs(rows: pa.RecordBatch, size: RunSize) -> tuple[np.ndarray, ...]:
+    """The hash, document, start and end of the shortest run from each sentence and up to each.
 
     Any longer run is covered by these, so they stand for all runs.
     """
-    chars = Characters(texts)
+    chars = Characters(rows["text"])
     words = runs(chars.kinds() != SPACE, cut_after=is_one_of(chars.points, WIDE_SENTENCE_ENDS))
     bounds = _sentence_bounds(chars, words)
     bound = np.arange(len(bounds))
@@ -138,7 +139,8 @@ def _hash_runs(texts: pa.Array, first_row: int, size: RunSize) -> tuple[np.ndarr
     hashes = span_hashes(span_hashes(chars.lowered(), words), Spans(first, last))
     origin = chars.offsets[owner[first]]
     starts, ends = words.starts[first] - origin, words.ends[last - 1] - origin
-    return hashes, owner[first] + first_row, starts.astype(np.int32), ends.astype(np.int32)
+    document = (rows[name].to_numpy()[owner[first]] for name in _DOCUMENT)
+    return hashes, *document, starts.astype(np.int32), ends.astype(np.int32)
 
 
 def _sentence_bounds(chars: Characters, words: Spans) -> np.ndarray:
