@@ -3,9 +3,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cabstand.models.boosting import fit_boosted_trees
+from cabstand.models.boosting_settings import BoostingSettings
 from cabstand.models.routing import EMPTY_LEAF, Node, Router, leaves_of
-from cabstand.models.tree_growth import TreeGrower
 from cabstand.models.trees import TreeEnsemble, predict_with_each
+from cabstand.operators.splits import TRAIN, VALIDATION
+from cabstand.schema import LABEL
 from tests.builders import INF, NAN, columns, tuples
 
 
@@ -67,13 +70,23 @@ def test_a_model_survives_its_table_form(spark):
     assert TreeEnsemble.from_nodes(model.to_nodes(spark)) == model
 
 
-def grow(features, residual, unordered=(), leaves=2, depth=10, min_leaf_rows=1):
-    everything = np.arange(len(residual)), np.arange(len(features))
-    return TreeGrower(features, unordered).grow(residual, *everything, leaves, depth, min_leaf_rows)
+@pytest.fixture
+def grow(spark):
+    """Fit one tree on all the given rows; a copy of the first stands in as the validation set."""
+
+    def one_tree(features, residual, unordered=(), leaves=2, depth=10, min_leaf_rows=1):
+        given = features | {LABEL: residual}
+        rows = {name: np.append(own, own[0]) for name, own in given.items()}
+        subset = [TRAIN] * len(residual) + [VALIDATION]
+        split = columns(spark, **rows, row_no=range(len(subset)), subset=subset)
+        limits = BoostingSettings(1, 1.0, leaves, depth, min_leaf_rows)
+        return fit_boosted_trees(split, list(features), limits, unordered=unordered).model.trees[0]
+
+    return one_tree
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_the_first_split_is_the_best_of_all(seed):
+def test_the_first_split_is_the_best_of_all(grow, seed):
     random = np.random.default_rng(seed)
     features = {name: random.choice([NAN, *range(30)], 200) for name in "abc"}
     residual = random.normal(size=200)
@@ -87,14 +100,14 @@ def test_the_first_split_is_the_best_of_all(seed):
 
 
 @pytest.mark.parametrize("missing_effect", [-1.0, 1.0])
-def test_categories_are_grouped_by_effect_and_missing_stays_left(missing_effect):
+def test_categories_are_grouped_by_effect_and_missing_stays_left(grow, missing_effect):
     day = np.tile([0, 1, 2, 3, NAN], 20)
     residual = np.tile([1, -1, 1, -1, missing_effect], 20)
     root = grow({"day": day}, residual, unordered=["day"])[1]
     assert root.categories == ([0, 2] if missing_effect < 0 else [1, 3])
 
 
-def test_growth_respects_its_limits():
+def test_growth_respects_its_limits(grow):
     random = np.random.default_rng(0)
     features = {"x": random.normal(size=2000), "empty": np.full(2000, NAN), "flat": np.ones(2000)}
     assert len(leaves_of(grow(features, features["x"], leaves=31))) == 31
