@@ -1,6 +1,5 @@
 """Files of byte records, each its own gzip member, on any file system that Spark can reach."""
 
-import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -19,6 +18,7 @@ from cabstand.sources.filesystem import SharedPath
 RECORDS_PER_FILE = 5_000
 
 _BATCH_BYTES = 4 * 2**20
+_CHUNK_BYTES = 8 * 2**10
 _ROW_BYTES = 256
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -97,10 +97,46 @@ def _open_member(record: bytes, level: int) -> bytes:
 
 
 def _parse_file(content: pa.Buffer, parse: Callable) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content[:2].to_pybytes() == _GZIP_MAGIC:
-        stream = gzip.GzipFile(fileobj=stream)
+    is_packed = content[:2].to_pybytes() == _GZIP_MAGIC
     try:
-        yield from parse(stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield from parse(io.BufferedReader(_Members(content)) if is_packed else io.BytesIO(content))
+    except zlib.error:
         yield {"error": "damaged compression"}
+
+
+class _Members(io.RawIOBase):
+    """The bytes in a run of gzip members. On small members, ``gzip`` takes twice as long."""
+
+    def __init__(self, packed: pa.Buffer) -> None:
+        self._packed = memoryview(packed)
+        self._member, self._used, self._position = None, 0, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, position: int, whence: int = io.SEEK_SET) -> int:
+        self._member, self._used, self._position = None, 0, 0
+        while self._position < position and self.read(min(position - self._position, _CHUNK_BYTES)):
+            pass
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        unpacked = b""
+        while not unpacked and (self._member or self._used < len(self._packed)):
+            member = self._member or zlib.decompressobj(_GZIP_FORMAT)
+            chunk = self._packed[self._used : self._used + _CHUNK_BYTES]
+            unpacked = member.decompress(chunk, len(buffer))
+            if not (chunk or unpacked or member.eof):
+                raise zlib.error("the last member is cut short")
+            left_over = member.unused_data if member.eof else member.unconsumed_tail
+            self._used += len(chunk) - len(left_over)
+            self._member = None if member.eof else member
+        buffer[: len(unpacked)] = unpacked
+        self._position += len(unpacked)
+        return len(unpacked)

@@ -46,16 +46,19 @@ def test_records_are_cut_by_their_declared_length(version):
     assert data[page["offset"] :].startswith(b"http://a.example/")
 
 
-def test_damage_costs_only_the_record_that_it_is_in():
-    good = record(1, "http://good.example/", b"fine")
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_damage_costs_only_the_record_that_it_is_in(spark, tmp_path, pack):
+    good = record(1, "http://good.example/", BINARY * 30)
     damaged = [
         record(1, "http://a.example/", b"line\nline", date="19961304142103"),
         record(2, "http://b.example/", b"of the other version"),
         record(1, "http://c.example/", b"too long", length=3),
         record(1, "http://d.example/", b"too short", length=10**15),
     ]
-    found = list(parse_arc(io.BytesIO(archive(1, *(bad + good for bad in damaged)))))[1:]
-    assert [row.get("payload") for row in found] == [None, b"fine"] * 4
+    members = [archive(1), *(bad + good for bad in damaged)]
+    (tmp_path / "damaged").write_bytes(b"".join(map(pack, members)))
+    found = read_arc(spark, str(tmp_path)).collect()[1:]
+    assert [row.payload for row in found] == [None, BINARY * 30] * 4
     errors = ["unreadable header line"] * 2 + ["wrong declared length"] * 2
     assert [row["error"] for row in found[::2]] == errors
 
