@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cabstand.llm.characters import offsets_of, ranges
-from cabstand.llm.frames import map_slices, whole_text
+from cabstand.llm.frames import ENCODING_SLICE_BYTES, map_slices, whole_text
 from cabstand.llm.tokenizing import SharedTokenizer
 from cabstand.operators.lookup import Lookup
 from cabstand.operators.ordering import number_rows
-from cabstand.session import shuffle_partitions
 
 # The reserved ids, counted from the end of the tokenizer's vocabulary.
 BEGIN, ROLE_START, ROLE_END, TURN_END = range(4)
@@ -91,7 +90,6 @@ def format_conversations(
     turn = F.struct(F.isnull("turn"), "turn", "role", "text")
     parts = (
         _with_parts(rows, max_part_turns)
-        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "part")
         .groupBy(*_PART)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(*_PART, "turns.role", "turns.text")
@@ -99,7 +97,8 @@ def format_conversations(
     tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path, plain_text=True)
     fields = "input_ids array<int>, loss_mask array<boolean>, formatted string"
     assemble = partial(_assemble, template=template, tokenizer=tokenizer)
-    return map_slices(parts, assemble, f"{parts.select(*_PART).schema.toDDL()}, {fields}")
+    keys = parts.select(*_PART).schema.toDDL()
+    return map_slices(parts, assemble, f"{keys}, {fields}", size=ENCODING_SLICE_BYTES)
 
 
 def decode_conversations(
