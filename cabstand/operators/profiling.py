@@ -21,6 +21,7 @@ from cabstand.operators.quantiles import (
     QUARTILES,
     approximate_quantiles,
     exact_quantiles,
+    exact_summary,
 )
 from cabstand.schema import LABEL, PICKUP_DATE, SPEED
 
@@ -76,18 +77,17 @@ def describe(
     """
     columns = columns or numeric_columns(df)
     values = measurements(df, columns)
-    moments = [
-        F.count("*").alias("n"),
-        F.avg(VALUE).alias("mean"),
-        F.stddev_samp(VALUE).alias("std"),
-        F.min(VALUE).alias("min_value"),
-        F.max(VALUE).alias("max_value"),
-    ]
-    by_column = values.groupBy(MEASURE)
     if rank_error is None:
-        stats = by_column.agg(*moments).join(exact_quantiles(values).drop("n"), MEASURE)
+        stats = exact_summary(values)
     else:
-        stats = by_column.agg(*moments, *approximate_quantiles(F.col(VALUE), rank_error))
+        stats = values.groupBy(MEASURE).agg(
+            F.count("*").alias("n"),
+            F.avg(VALUE).alias("mean"),
+            F.stddev_samp(VALUE).alias("std"),
+            F.min(VALUE).alias("min_value"),
+            F.max(VALUE).alias("max_value"),
+            *approximate_quantiles(F.col(VALUE), rank_error),
+        )
     ordered = stats.select(MEASURE, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
     return for_every_column(ordered, columns, counts=["n"])
 

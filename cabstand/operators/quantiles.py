@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.numbers import is_finite
 from cabstand.operators.columns import VALUE, measurements, series_keys
 from cabstand.operators.lookup import Lookup
+from cabstand.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -34,18 +35,25 @@ _SETTLED = "(low = high OR size <= 2)"
 
 def exact_quantiles(values: DataFrame, shares: Mapping[str, float] = QUARTILES) -> DataFrame:
     """One row per series of a ``measurements`` table: its size ``n`` and a column per share."""
-    keys = series_keys(values)
-    wanted = " OR ".join(_holds(rank) for share in shares.values() for rank in _ranks(share))
+    first = _bucket_extremes(values, series_keys(values), _FIRST_BUCKET)
+    return _narrow_down(values, first, shares)
 
-    first = _count_buckets(values, keys, _FIRST_BUCKET)
-    sized = first.withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
-    buckets = Lookup.compute(sized.where(wanted))
-    while not buckets.rows.where(f"NOT {_SETTLED}").isEmpty():
-        finer = _split_unsettled(values, buckets, keys).where(wanted)
-        buckets = Lookup.compute(finer.unionByName(buckets.rows.where(_SETTLED)))
 
-    quantiles = [_interpolate(share).alias(name) for name, share in shares.items()]
-    return buckets.rows.groupBy(*keys, "n").agg(*quantiles)
+def exact_summary(values: DataFrame) -> DataFrame:
+    """The quartiles as above, with ``mean``, ``std`` and extremes from the same first pass."""
+    keys = series_keys(values)
+    moments = "avg(value) AS centre", "var_pop(value) AS spread"
+    first = materialize(_bucket_extremes(values, keys, _FIRST_BUCKET, *moments))
+    series = Window.partitionBy(*keys)
+    mean = F.sum(F.col("size") * F.col("centre")).over(series) / F.sum("size").over(series)
+    squares = "sum(size * (spread + pow(centre - mean, 2)))"
+    figures = (
+        f"sqrt(try_divide({squares}, sum(size) - 1)) AS std",
+        "min(low) AS min_value",
+        "max(high) AS max_value",
+    )
+    summary = first.withColumn("mean", mean).groupBy(*keys, "mean").agg(*map(F.expr, figures))
+    return summary.join(_narrow_down(values, first.drop("centre", "spread"), QUARTILES), keys)
 
 
 def column_quantiles(
@@ -77,14 +85,28 @@ def approximate_quantiles(
     return [estimates[index].cast("double").alias(name) for index, name in enumerate(shares)]
 
 
-def _bucket_extremes(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    summary = map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high"))
+def _narrow_down(values: DataFrame, first: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """The quantiles, by splitting the ``first`` buckets that hold them until all are settled."""
+    keys = series_keys(values)
+    wanted = " OR ".join(_holds(rank) for share in shares.values() for rank in _ranks(share))
+    sized = _with_ranks(first, keys).withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
+    buckets = Lookup.compute(sized.where(wanted))
+    while not buckets.rows.where(f"NOT {_SETTLED}").isEmpty():
+        finer = _split_unsettled(values, buckets, keys).where(wanted)
+        buckets = Lookup.compute(finer.unionByName(buckets.rows.where(_SETTLED)))
+
+    quantiles = [_interpolate(share).alias(name) for name, share in shares.items()]
+    return buckets.rows.groupBy(*keys, "n").agg(*quantiles)
+
+
+def _bucket_extremes(values: DataFrame, keys: Sequence[str], bucket: str, *more: str) -> DataFrame:
+    summary = map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high", *more))
     return values.groupBy(*keys, F.expr(f"{bucket} AS bucket")).agg(*summary)
 
 
-def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+def _with_ranks(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     before = F.sum("size").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("size")
-    return _bucket_extremes(values, keys, bucket).withColumn("first_rank", before).drop("bucket")
+    return buckets.withColumn("first_rank", before).drop("bucket")
 
 
 def _split_unsettled(values: DataFrame, buckets: Lookup, keys: Sequence[str]) -> DataFrame:
@@ -93,7 +115,8 @@ def _split_unsettled(values: DataFrame, buckets: Lookup, keys: Sequence[str]) ->
         .where(f"NOT {_SETTLED} AND value >= low AND value <= high")
         .withColumnRenamed("first_rank", "passed")
     )
-    counted = _count_buckets(inside, [*keys, "n", "passed"], _FINER_BUCKET)
+    parent = [*keys, "n", "passed"]
+    counted = _with_ranks(_bucket_extremes(inside, parent, _FINER_BUCKET), parent)
     return counted.withColumn("first_rank", F.expr("passed + first_rank")).drop("passed")
 
 
