@@ -1,5 +1,6 @@
 import logging
 from datetime import datetime
+from logging.handlers import BufferingHandler
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ from cabstand.models.registry import ModelRegistry, load_model
 from cabstand.operators.features import finished_trip_features
 from cabstand.operators.metrics import error_metrics
 from cabstand.operators.splits import VALIDATION, in_subset
+from cabstand.plans import study
 from cabstand.plans.inference import score_batch
-from cabstand.plans.study import run_study
 from cabstand.plans.training import TrainingData, train_model
 from cabstand.queries import inputs, places, training
 from cabstand.schema import HUB_FEATURES, STUDY_FEATURES
@@ -26,11 +27,6 @@ def validation_errors(scored):
     return error_metrics(scored.where(in_subset(VALIDATION))).first()
 
 
-def reported(caplog, subject):
-    [figures] = [record.args for record in caplog.records if record.msg.startswith(subject)]
-    return figures
-
-
 def test_runs_are_logged_and_registered_versions_are_kept(spark, tmp_path):
     store = FeatureStore(spark, f"{tmp_path}/store")
     registry = ModelRegistry(spark, f"{tmp_path}/models")
@@ -100,7 +96,18 @@ def stored(spark, built_tables):
 
 
 @pytest.fixture(scope="module")
-def results(spark, built_tables):
+def reported():
+    """Gives the figures of all reports on a subject that the study has logged."""
+    handler, level = BufferingHandler(capacity=10_000), study.logger.level
+    study.logger.addHandler(handler)
+    study.logger.setLevel(logging.INFO)
+    yield lambda subject: [entry.args for entry in handler.buffer if entry.msg.startswith(subject)]
+    study.logger.setLevel(level)
+    study.logger.removeHandler(handler)
+
+
+@pytest.fixture(scope="module")
+def results(spark, built_tables, reported):
     """A small fit mostly waits for its many short jobs, so these queries are run side by side."""
     queries = [
         training.parameter_sweep,
@@ -108,6 +115,9 @@ def results(spark, built_tables):
         training.gbt_regression,
         training.train_job_time_based,
         training.train_then_score,
+        training.gbt_log_target,
+        training.early_stopping_curve,
+        training.random_forest,
     ]
     return dict(zip(queries, run_together(spark, lambda run: run(spark, built_tables), queries)))
 
@@ -154,13 +164,13 @@ def test_the_linear_baseline_is_the_least_squares_fit_of_its_train_rows(spark, b
 
 
 @pytest.mark.parametrize("query", [training.random_forest, training.gbt_log_target])
-def test_tree_models_explain_most_of_the_held_out_variance(spark, built_tables, query, caplog):
-    caplog.set_level(logging.INFO, "cabstand")
-    scored = query(spark, built_tables)
+def test_tree_models_explain_most_of_the_held_out_variance(
+    spark, built_tables, results, reported, query
+):
+    scored = results[query]
     assert scored.count() == inputs.studied_trips(spark, built_tables).count()
     assert validation_errors(scored).r2 > 0.9
-    expected = validation_errors(scored).asDict()
-    assert reported(caplog, "validation errors") == pytest.approx(expected)
+    assert pytest.approx(validation_errors(scored).asDict()) in reported("validation errors")
 
 
 def test_distance_matters_most_to_the_forest(spark, built_tables):
@@ -170,14 +180,13 @@ def test_distance_matters_most_to_the_forest(spark, built_tables):
     assert shares["pickup_hour"] > shares["passenger_count"]
 
 
-def test_the_error_curve_ends_fifty_trees_after_its_best(spark, built_tables, caplog):
-    caplog.set_level(logging.INFO, "cabstand")
-    curve = training.early_stopping_curve(spark, built_tables).sort("round_no").collect()
+def test_the_error_curve_ends_fifty_trees_after_its_best(results, reported):
+    curve = results[training.early_stopping_curve].sort("round_no").collect()
     [best] = [point for point in curve if point.is_best]
     assert [point.round_no for point in curve] == list(range(1, best.round_no + 51))
     assert best == min(curve, key=lambda point: point.validation_rmse)
     assert curve[-1].train_rmse < curve[0].train_rmse
-    assert reported(caplog, "best boosting round") == (best.round_no, len(curve))
+    assert (best.round_no, len(curve)) in reported("best boosting round")
 
 
 def test_saved_hub_models_score_every_new_trip(spark, small_tables):
@@ -195,7 +204,7 @@ def test_saved_hub_models_score_every_new_trip(spark, small_tables):
 
 
 def test_the_study_writes_its_tables_and_compares_its_predictions(spark, medium_tables, tmp_path):
-    comparison = run_study(inputs.raw_trips(spark, medium_tables), str(tmp_path)).collect()
+    comparison = study.run_study(inputs.raw_trips(spark, medium_tables), str(tmp_path)).collect()
     written = {path.name: read_parquet(spark, str(path)) for path in tmp_path.iterdir()}
     assert not any(table.isEmpty() for table in written.values())
     assert {"pickup_cluster", "dropoff_cluster", "subset"} < set(written["modelling_table"].columns)
