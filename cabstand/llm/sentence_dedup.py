@@ -7,6 +7,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,15 +44,17 @@ class RunSize:
     """When consecutive sentences are too many to recur by chance.
 
     A run needs ``sentences`` sentences and ``min_words`` words. One with ``ample_words`` words
-    counts however few its sentences are.
+    counts however few its sentences are. A passage of ``passage_words`` words is found even if it
+    holds no such run, because it starts and ends inside sentences or is wrapped into other lines.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.ample_words) < 1:
+        if min(self.sentences, self.min_words, self.ample_words, self.passage_words) < 1:
             raise ValueError("a run has at least one sentence and one word")
 
 
@@ -62,8 +65,9 @@ def remove_repeated_sentences(
 
     Earlier means under a smaller integer id, or before in the same text. A sentence ends at closing
     punctuation or a line end, and runs are compared by a 64-bit hash without regard to case or
-    spacing. Every row stays. ``removed_spans`` gives the cuts in code points of the original text,
-    and ``removed_chars`` their total.
+    spacing. A sentence is cut in part only if that part is two fifths of ``passage_words`` or more.
+    Every row stays. ``removed_spans`` gives the cuts in code points of the original text, and
+    ``removed_chars`` their total.
 
     A text without cuts is returned as it is, null or empty ones too. Null ids come last. Different
     texts under one id are ordered by their hashes, and rows equal in id and text are one document
@@ -116,15 +120,29 @@ def _runs(batches: Iterator[pa.RecordBatch], size: RunSize) -> Iterator[pa.Recor
 
 
 def _hash_runs(rows: pa.RecordBatch, size: RunSize) -> tuple[np.ndarray, ...]:
-    """The hash, document, start and end of the shortest run from each sentence and up to each.
-
-    Any longer run is covered by these, so they stand for all runs.
-    """
+    """Each run's hash and document, and the start and end of what goes if it is a repeat."""
     chars = Characters(rows["text"])
     words = runs(chars.kinds() != SPACE, cut_after=is_one_of(chars.points, WIDE_SENTENCE_ENDS))
+    spellings, owner = span_hashes(chars.lowered(), words), chars.owners(words.starts)
     bounds = _sentence_bounds(chars, words)
-    bound = np.arange(len(bounds))
 
+    whole = _whole_runs(bounds, owner, size)
+    ragged = _ragged_runs(spellings, owner, size.passage_words)
+    hashes = span_hashes(spellings, Spans(*np.hstack([whole, ragged])))
+    first, last = np.hstack([whole, _trim_to_sentences(ragged, bounds)])
+
+    origin = chars.offsets[owner[first]]
+    starts, ends = words.starts[first] - origin, words.ends[last - 1] - origin
+    document = (rows[name].to_numpy()[owner[first]] for name in _DOCUMENT)
+    return hashes, *document, starts.astype(np.int32), ends.astype(np.int32)
+
+
+def _whole_runs(bounds: np.ndarray, owner: np.ndarray, size: RunSize) -> Spans:
+    """The words of the shortest run from each sentence and up to each.
+
+    Any longer run is covered by these, so they stand for all runs.
+    """
+    bound = np.arange(len(bounds))
     onward = np.maximum(bound + size.sentences, np.searchsorted(bounds, bounds + size.min_words))
     onward = np.minimum(onward, np.searchsorted(bounds, bounds + size.ample_words))
     back = np.searchsorted(onward, bound, side="right") - 1
@@ -132,15 +150,38 @@ def _hash_runs(rows: pa.RecordBatch, size: RunSize) -> tuple[np.ndarray, ...]:
     fits = onward < len(bounds)
     first = bounds[np.concatenate([bound[fits], back[is_new]])]
     last = bounds[np.concatenate([onward[fits], bound[is_new]])]
-
-    owner = chars.owners(words.starts)
     in_one_text = owner[first] == owner[last - 1]
-    first, last = first[in_one_text], last[in_one_text]
-    hashes = span_hashes(span_hashes(chars.lowered(), words), Spans(first, last))
-    origin = chars.offsets[owner[first]]
-    starts, ends = words.starts[first] - origin, words.ends[last - 1] - origin
-    document = (rows[name].to_numpy()[owner[first]] for name in _DOCUMENT)
-    return hashes, *document, starts.astype(np.int32), ends.astype(np.int32)
+    return Spans(first[in_one_text], last[in_one_text])
+
+
+def _ragged_runs(spellings: np.ndarray, owner: np.ndarray, passage_words: int) -> Spans:
+    """Runs that may start and end inside sentences, one within every passage of that many words.
+
+    A passage is stood for by those four fifths of it that have the least hash (winnowing). Its
+    copies choose alike wherever they lie, and overlapping passages mostly share their choice.
+    """
+    if len(spellings) < passage_words:
+        return Spans(*np.zeros((2, 0), np.int64))
+    slack = passage_words // 5
+    width = passage_words - slack
+    places = np.arange(len(spellings) - width + 1)
+    choices = sliding_window_view(span_hashes(spellings, Spans(places, places + width)), slack + 1)
+    in_one_text = owner[: len(choices)] == owner[passage_words - 1 :]
+    chosen = (places[: len(choices)] + choices.argmin(axis=1))[in_one_text]
+    first = chosen[is_first(chosen)]
+    return Spans(first, first + width)
+
+
+def _trim_to_sentences(ragged: Spans, bounds: np.ndarray) -> Spans:
+    """Leave out the broken sentence at either end of a run, unless it is half the run or more."""
+    first, last = ragged
+    half = (last - first) / 2
+    opening = bounds[np.searchsorted(bounds, first)]
+    closing = bounds[np.searchsorted(bounds, last, side="right") - 1]
+    return Spans(
+        np.where(opening - first < half, opening, first),
+        np.where(last - closing < half, closing, last),
+    )
 
 
 def _sentence_bounds(chars: Characters, words: Spans) -> np.ndarray:

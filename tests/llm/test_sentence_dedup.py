@@ -1,6 +1,7 @@
 """Sentence-run removal against a comparison of all runs."""
 
 import random
+import textwrap
 
 import pytest
 
@@ -14,6 +15,7 @@ from tests.llm.corpora import (
     sentences,
     table,
     with_clashing_columns,
+    words,
 )
 
 
@@ -55,6 +57,48 @@ def test_a_passage_stays_in_the_first_document_whatever_its_case_and_spacing(spa
     assert texts[1][start:end] == shouted
 
 
+@pytest.mark.parametrize("sentence_words", [4, 13, 20, 26, 45, 200])
+def test_fifty_words_are_found_wherever_they_start_and_end(spark, sentence_words):
+    passages, sources, copies = [], [], []
+    for start in range(60):
+        source = " ".join(sentences(200 // sentence_words, start, sentence_words))
+        passage = " ".join(source.split()[start : start + 50])
+        passages.append(passage)
+        sources.append(source)
+        copies.append(" ".join([*words(30, f"before {start}"), passage, *words(30, f"by {start}")]))
+    cleaned = remove_repeated_sentences(documents(spark, sources + copies))
+    spans = in_order(cleaned, "removed_spans")
+    assert not any(spans[: len(sources)])
+    for passage, copy, cuts in zip(passages, copies, spans[len(sources) :]):
+        assert cuts and all(start < end and copy[start:end] in passage for start, end in cuts)
+
+
+def test_a_passage_without_punctuation_is_found_in_other_lines(spark):
+    passage = " ".join(words(300, 0))
+    texts = [textwrap.fill(passage, 72), textwrap.fill(passage, 1_000)]
+    first, second = in_order(remove_repeated_sentences(documents(spark, texts)), "text")
+    assert first == texts[0]
+    assert len(second.split()) <= 20
+
+
+def test_a_short_sentence_with_a_changed_word_stays_whole(spark):
+    original = sentences(21, 0, length=15)
+    changed = original[10].replace(original[10].split()[7], "other")
+    texts = [" ".join(original), " ".join([*original[:10], changed, *original[11:]])]
+    cleaned = remove_repeated_sentences(documents(spark, texts))
+    assert in_order(cleaned, "text") == [texts[0], changed]
+
+
+def test_cuts_inside_sentences_do_not_depend_on_the_layout(spark):
+    pool, draw = words(400, 0), random.Random(3)
+    texts = [" ".join(pool[draw.randrange(340) :][: draw.randrange(90)]) for _ in range(60)]
+    together, apart = (
+        in_order(remove_repeated_sentences(documents(spark, texts).repartition(count)), "text")
+        for count in (1, 7)
+    )
+    assert together == apart != texts
+
+
 def test_odd_rows(spark):
     passage, long = prose(4, 0), prose(8_000, 1)
     rows = [(None, passage), (1, passage), (1, passage), (2, None), (3, ""), (4, " \n ")]
