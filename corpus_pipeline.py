@@ -40,9 +40,12 @@ def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 1,024 tokens. A null text is empty."""
+    """Place every piece of every row in a sequence of 1,024 tokens. A null text is empty.
+
+    The pieces keep their token ``ids``, which ``assemble_sequences`` lays end to end for training.
+    """
     pieces = cut_documents(spread_single_file(docs))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
