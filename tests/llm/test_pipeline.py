@@ -1,11 +1,13 @@
 """The stages of the corpus pipeline, on documents with planted faults. The token is made up."""
 
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from cabstand.llm.packing import assemble_sequences
 from cabstand.scratch import materialize
 from cabstand.sources.tables import load_table, table_path
 from tests.llm.corpora import edited, prose, table, with_clashing_columns
@@ -58,8 +60,25 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, folder, tokenizer
     assert piece.ids_crc32 == zlib.crc32(np.array([*tokenizer.encode(redacted).ids, 2], "<u4"))
 
 
-def test_a_run_packs_what_all_stages_kept(spark, folder):
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {0, 6, 7, None}
+@pytest.fixture(scope="module")
+def packed(spark, folder):
+    return corpus_pipeline.run(spark, folder)
+
+
+def test_a_run_packs_what_all_stages_kept(packed):
+    assert {row.doc_id for row in packed.collect()} == {0, 6, 7, None}
+
+
+def test_the_assembled_sequences_spell_the_cleaned_texts(packed, tokenizer):
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
+    assert max(map(len, sequences.values())) == 1024
+
+    found = defaultdict(list)
+    for piece in packed.orderBy("piece").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    texts = dict(TEXTS) | {6: LEAKY.format("[SECRET]")}
+    assert found == {key: [*tokenizer.encode(texts[key]).ids, 2] for key in (0, 6, 7, None)}
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
