@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cabstand.schema import PICKUP_DATE
 from cabstand.scratch import scratch_scope
 from cabstand.sources.csv import CsvFiles, CsvFormat, read_widened
-from cabstand.sources.parquet import read_parquet, write_parquet
+from cabstand.sources.filesystem import SharedPath
+from cabstand.sources.parquet import SCHEMA_FILE, read_parquet, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -18,16 +19,20 @@ def quarantine_beside(path: str) -> str:
     return f"{path.rstrip('/')}_quarantine"
 
 
-def is_parquet(path: str) -> bool:
-    """Whether a path ends in ``parquet``. Any other is taken to hold CSV."""
-    return path.rstrip("/").endswith("parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path ends in ``parquet`` or holds a Parquet table. Any other is taken for CSV."""
+    if path.rstrip("/").endswith("parquet"):
+        return True
+    folder = SharedPath(spark, path)
+    name = folder.first_data_file()
+    return name.endswith(".parquet") if name else (folder / SCHEMA_FILE).exists()
 
 
 def read_trips(
     spark: SparkSession, path: str, quarantine: str, csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Read trips as Parquet or as checked CSV, whose rejected lines replace the ``quarantine``."""
-    if is_parquet(path):
+    if is_parquet(spark, path):
         return read_parquet(spark, path)
     records, rejects = CsvFiles.at(spark, path, csv_format).validate()
     set_aside(rejects, quarantine)

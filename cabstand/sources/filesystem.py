@@ -41,6 +41,18 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def first_data_file(self) -> str | None:
+        """The name of a file that Spark would read here or in a partition folder, if any."""
+        file_system, path = self._resolve()
+        for status in file_system.listStatus(path) if file_system.exists(path) else ():
+            name = status.getPath().getName()
+            if status.isFile():
+                if not name.startswith(("_", ".")):
+                    return name
+            elif "=" in name and (found := (self / name).first_data_file()):
+                return found
+        return None
+
     def read_json(self) -> Any:
         """The content of a file written by :meth:`create_json`."""
         file_system, path = self._resolve()

@@ -10,12 +10,12 @@ from pyspark.sql.types import DataType, StructType
 from cabstand.functions import fields
 from cabstand.operators.csv_records import HeadedLines, list_rejects
 from cabstand.plans.inference import score_batch
-from cabstand.plans.ingest import convert_csv, convert_csv_leniently
+from cabstand.plans.ingest import convert_csv, convert_csv_leniently, is_parquet
 from cabstand.queries.ingest import csv_rejects, parse_timestamp
 from cabstand.schema import TRIPS
 from cabstand.sources.archive import unpack_archive
 from cabstand.sources.csv import CsvFiles, CsvFormat, read_widened
-from cabstand.sources.parquet import read_parquet
+from cabstand.sources.parquet import read_parquet, write_parquet
 from cabstand.sources.tables import load_table
 from cabstand.streaming.ingest import ingest_csv
 from cabstand.streaming.runner import file_stream, run_stream
@@ -231,3 +231,19 @@ def test_lenient_time_parsing_reads_real_times_and_nulls_impossible_ones(spark,
 
     rows = parse_timestamp(spark, small_tables).where("pickup_text IS NOT NULL").collect()
     assert rows and all(row.pickup_datetime == real_time(row.pickup_text) for row in rows)
+
+
+@pytest.mark.parametrize(("rows", "partition_by"), [(2, []), (2, ["day"]), (0, ["day"])])
+def test_a_parquet_table_is_not_taken_for_csv_whatever_its_name(
+    spark, tmp_path, rows, partition_by
+):
+    path = str(tmp_path / "trips")
+    write_parquet(columns(spark, id=["a", "b"], day=[1, 2]).limit(rows), path, partition_by)
+    assert is_parquet(spark, path)
+
+
+@pytest.mark.parametrize("within", ["", "/a.csv", "/*.csv"])
+def test_exports_are_csv_even_beside_their_converted_table(spark, tmp_path, within):
+    folder = exports(tmp_path / "exports", a="id\n1\n")
+    write_parquet(columns(spark, id=["1"]), f"{folder}/converted.parquet")
+    assert not is_parquet(spark, folder + within)
