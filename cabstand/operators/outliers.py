@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -12,6 +12,7 @@ from cabstand.functions.numbers import percentage
 from cabstand.operators.columns import MEASURE, VALUE, for_every_column, measurements
 from cabstand.operators.lookup import Lookup
 from cabstand.operators.quantiles import column_quantiles, exact_quantiles
+from cabstand.operators.skew import GROUPS_COUNTED, GroupSizes, group_key
 from cabstand.schema import LABEL
 
 # The fences lie this many interquartile ranges beyond the first and third quartile.
@@ -113,9 +114,27 @@ def list_outliers(df: DataFrame, fences: Fences) -> DataFrame:
 
 def outlier_report(df: DataFrame, fences: Fences) -> DataFrame:
     """One row with the fences and the shares beyond them, out of all rows, valued or not."""
+    return df.agg(*_report_figures(fences))
+
+
+def report_with_largest_groups(
+    df: DataFrame, fences: Fences, group: Column
+) -> tuple[Row, GroupSizes]:
+    """From one pass: the :func:`outlier_report`, and the groups that keep the most rows."""
+    level, kept = F.grouping_id().alias("_level"), F.count_if(fences.inside()).alias("_kept")
+    by_group = df.withColumn("_group", group_key(group)).rollup("_group")
+    counted = by_group.agg(level, kept, F.struct(*_report_figures(fences)).alias("_report"))
+    rows = counted.orderBy(F.desc("_level"), F.desc("_kept")).take(1 + GROUPS_COUNTED)
+    if not rows:
+        return outlier_report(df, fences).first(), {}
+    overall, *groups = rows
+    return overall["_report"], {row["_group"]: row["_kept"] for row in groups}
+
+
+def _report_figures(fences: Fences) -> tuple[Column, ...]:
     total = F.count("*")
     low, high = F.count_if(fences.too_low()), F.count_if(fences.too_high())
-    return df.agg(
+    return (
         total.alias("total_rows"),
         *fences.as_columns(),
         (low + high).alias("outliers"),

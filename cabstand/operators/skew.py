@@ -5,7 +5,7 @@ compress to almost nothing, and so hot keys are also found here by counting rows
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,10 @@ SALT = "_salt"
 # A group with at least this share of the rows is cut into pieces.
 HOT_GROUP_SHARE = 0.05
 MIN_PIECE_ROWS = 2_000
-_GROUPS_COUNTED = 1_000
+GROUPS_COUNTED = 1_000
+
+# The rows of a table's largest groups, by their ``group_key``.
+GroupSizes = Mapping[int, int]
 
 
 def with_salt(df: DataFrame, salts: Column) -> DataFrame:
@@ -31,10 +34,22 @@ def with_salt(df: DataFrame, salts: Column) -> DataFrame:
     return placed.withColumn(SALT, salt).drop("_origin")
 
 
-def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring each group's rows together in one task or, for a hot group, in its share of tasks."""
-    key = F.xxhash64(*columns)
-    largest = dict(df.groupBy(key).count().orderBy(F.desc("count")).take(_GROUPS_COUNTED))
+def group_key(*columns: Column | str) -> Column:
+    """One number that stands for a group, whatever its columns' types and nulls."""
+    return F.xxhash64(*columns)
+
+
+def spread_by(
+    df: DataFrame, columns: Sequence[str], largest: GroupSizes | None = None
+) -> DataFrame:
+    """Bring each group's rows together in one task or, for a hot group, in its share of tasks.
+
+    The ``largest`` groups are counted unless given. Their sizes only steer the rows, so estimates
+    will do.
+    """
+    key = group_key(*columns)
+    if largest is None:
+        largest = dict(df.groupBy(key).count().orderBy(F.desc("count")).take(GROUPS_COUNTED))
     total = sum(largest.values())
     # Pieces land on tasks by hash, so several per task even out better than one.
     piece_rows = max(total / shuffle_partitions(df.sparkSession) / 4, MIN_PIECE_ROWS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cabstand.operators.columns import quoted, small_table
-from cabstand.operators.skew import spread_by
+from cabstand.operators.skew import GroupSizes, spread_by
 from cabstand.sources.filesystem import SharedPath
 
 # Folder names carry no types and an empty partitioned table has no files, so the layout is saved.
@@ -17,16 +17,21 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 
 def write_parquet(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite: bool = False
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    overwrite: bool = False,
+    largest: GroupSizes | None = None,
 ) -> None:
     """Write a table. Overwriting replaces all of it, also partitions that ``df`` lacks.
 
-    Without ``overwrite`` a partitioned table is appended to, and a plain one must be new.
+    Without ``overwrite`` a partitioned table is appended to, and a plain one must be new. Knowing
+    the ``largest`` partitions beforehand saves a pass over ``df``.
     """
     mode = "overwrite" if overwrite else "append" if partition_by else "errorifexists"
     if mode == "append":
         check_schema(df, path)
-    writer = partitioned_writer(df, partition_by) if partition_by else df.write
+    writer = partitioned_writer(df, partition_by, largest) if partition_by else df.write
     writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
     record_schema(df.sparkSession, path, df.schema)
 
@@ -40,9 +45,11 @@ def clear_table(spark: SparkSession, path: str, schema: StructType) -> None:
     record_schema(spark, path, schema)
 
 
-def partitioned_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+def partitioned_writer(
+    df: DataFrame, columns: Sequence[str], largest: GroupSizes | None = None
+) -> DataFrameWriter:
     """A writer that gives a quiet partition one file and shares a hot one out among tasks."""
-    writer = spread_by(df, columns).write.partitionBy(*columns)
+    writer = spread_by(df, columns, largest).write.partitionBy(*columns)
     return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.operators.skew import GroupSizes
 from cabstand.schema import PICKUP_DATE
 from cabstand.scratch import collect_bounded
 from cabstand.sources.filesystem import OwnFolder, SharedPath
@@ -67,9 +68,12 @@ class FeatureStore:
             rows = rows.where(where)
         return rows.limit(limit) if limit else rows
 
-    def replace(self, features: DataFrame, partitioned: bool = True) -> None:
+    def replace(
+        self, features: DataFrame, partitioned: bool = True, busiest_dates: GroupSizes | None = None
+    ) -> None:
         """Make ``features`` the whole content. No earlier date survives."""
-        write_parquet(features, self.path, [PICKUP_DATE] if partitioned else [], overwrite=True)
+        folders = [PICKUP_DATE] if partitioned else []
+        write_parquet(features, self.path, folders, overwrite=True, largest=busiest_dates)
 
     def append(self, features: DataFrame) -> None:
         """Add rows in new files, leaving the stored files as they are."""

@@ -1,12 +1,16 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from cabstand.operators.features import finished_trip_features, store_rows
 from cabstand.operators.joins import join_fanout, join_features
-from cabstand.plans.store_jobs import backfill_store, merge_feed
+from cabstand.operators.outliers import find_fences, outlier_report
+from cabstand.operators.skew import group_key
+from cabstand.plans.store_jobs import backfill_store, build_store, merge_feed
 from cabstand.schema import TRIP_FEED
+from cabstand.sources import parquet
 from cabstand.sources.filesystem import SharedPath
 from cabstand.sources.parquet import write_parquet
 from cabstand.sources.store import FeatureStore, in_date_range
@@ -203,3 +207,21 @@ def test_a_date_matches_only_its_exact_text(spark):
     trips = columns(spark, pickup_date=["2024-01-02", "2024-1-2", "2024-01-02 ", "0000-00-00"])
     days = columns(spark, pickup_date=[date(2024, 1, 2)], rain=[3])
     assert tuples(join_features(trips, days).dropna()) == [("2024-01-02", 3)]
+
+
+@pytest.mark.parametrize("days", [[], [1] * 30 + [2] * 9 + [None] * 3])
+def test_a_build_sizes_its_dates_in_the_pass_of_its_report(spark, tmp_path, monkeypatch, days):
+    rows = [
+        trip(no, january(day), trip_duration=600 + no if no else 10**6)
+        for no, day in enumerate(days)
+    ]
+    raw, source, target = table(spark, rows), str(tmp_path / "raw"), str(tmp_path / "store")
+    raw.write.parquet(source)
+    spread_by = Mock(wraps=parquet.spread_by)
+    monkeypatch.setattr(parquet, "spread_by", spread_by)
+
+    assert build_store(spark, source, target) == outlier_report(raw, find_fences(raw)).first()
+    stored = FeatureStore(spark, target).read()
+    *_, sizes = spread_by.call_args.args
+    assert sizes == dict(stored.groupBy(group_key("pickup_date")).count().collect())
+    assert sorted(sizes.values()) == ([3, 9, 29] if days else [])
