@@ -47,7 +47,7 @@ def test_secret_report_lists_the_patterns_matches(spark, medium_tables):
 
     def digest(text):
         spans = [
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least

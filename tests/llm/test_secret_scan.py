@@ -65,14 +65,21 @@ def test_the_threshold_is_the_last_grade_within_the_false_discovery_rate():
 def test_patterns_give_spans_in_code_points(spark):
     digits, access = "0123456789abcdef01234567", "AKIA" + "AB12" * 4
     cases = {
-        f'😀 Api_Key"  = "{digits}"': [("assign", digits), ("hex", digits)],
+        f'😀 Api_Key"  = "{digits}"': [("assign", f'Api_Key"  = "{digits}'), ("hex", digits)],
         f"{access} {access[:-1]} {digits[:-1]}": [("access", access)],
-        "passwd: 12345, PASSWORD='hunter.2', to\u212aen=abcdef": [("assign", "hunter.2")],
-        "token=token=abcdef": [("assign", "token=abcdef")],
+        "passwd: 12345, PASSWORD='hunter.2', to\u212aen=abcdef": [("assign", "PASSWORD='hunter.2")],
+        "token=token=abcdef": [("assign", "token=token=abcdef")],
     }
     assert found_texts(spark, list(cases)) == list(cases.values())
 
 
+def test_an_assignment_is_reported_whole_and_loses_only_its_value(spark):
+    # The password is made up for the test.
+    docs = documents(spark, ["é password: 'hunter.2' token=short"])
+    assert in_order(find_secrets(docs), "secret_spans") == [[("assign", 2, 21)]]
+    assert in_order(redact_secrets(docs), "text") == ["é password: '[SECRET]' token=short"]
+
+
 def test_random_keys_are_found_and_identifiers_are_left_alone(spark):
     unmatched = [name for name in ENCODINGS if name != "hex"]
     keys = [key(name, n, f"{name} {n}") for name in unmatched for n in range(32, 62)]
