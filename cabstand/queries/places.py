@@ -27,12 +27,12 @@ def dropoff_geohubs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def geohub_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Describe each pickup and dropoff hub by size, centre and bounding box."""
-    return summarise_hubs(with_hubs(studied_trips(spark, sf_dir)))
+    return summarise_hubs(_labelled_trips(spark, sf_dir))
 
 
 def geohub_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the traffic and the typical travel time from each pickup hub to each dropoff hub."""
-    labelled = with_hubs(studied_trips(spark, sf_dir))
+    labelled = _labelled_trips(spark, sf_dir, LABEL, "haversine_km", SPEED)
     journeys = materialize(labelled.select(*HUB_FEATURES, LABEL, "haversine_km", SPEED))
     means = {"mean_km": "haversine_km", "mean_speed": SPEED}
     return profile_groups(journeys, HUB_FEATURES, means, medians={"median_seconds": LABEL})
@@ -41,7 +41,7 @@ def geohub_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def assign_geohubs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give incoming trips the hubs of past trips, for models that have hub features."""
     saved = output_path(spark, "hubs")
-    save_hubs(with_hubs(studied_trips(spark, sf_dir)), saved)
+    save_hubs(_labelled_trips(spark, sf_dir), saved)
     incoming = load_table(spark, sf_dir, "new_trips").select("id", *COORDINATES)
     return assign_hubs(incoming, saved).drop(*COORDINATES)
 
@@ -66,5 +66,9 @@ def kmeans_geohubs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_zones(studied_trips(spark, sf_dir), PICKUP)
 
 
+def _labelled_trips(spark: SparkSession, sf_dir: str, *carried: str) -> DataFrame:
+    return with_hubs(studied_trips(spark, sf_dir).select(*COORDINATES, *carried))
+
+
 def _labelled_points(spark: SparkSession, sf_dir: str, side: str) -> DataFrame:
     return with_hubs(studied_trips(spark, sf_dir).select("id", *trip_end(side)), sides=(side,))
