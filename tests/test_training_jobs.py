@@ -7,6 +7,7 @@ import pytest
 
 from cabstand import cli
 from cabstand.concurrency import run_together
+from cabstand.models import histograms
 from cabstand.models.boosting_settings import BoostingSettings
 from cabstand.models.registry import ModelRegistry, load_model
 from cabstand.operators.features import finished_trip_features
@@ -14,7 +15,7 @@ from cabstand.operators.metrics import error_metrics
 from cabstand.operators.splits import VALIDATION, in_subset
 from cabstand.plans import study
 from cabstand.plans.inference import score_batch
-from cabstand.plans.training import TrainingData, train_model
+from cabstand.plans.training import TrainingData, compare_settings, train_model
 from cabstand.queries import inputs, places, training
 from cabstand.schema import HUB_FEATURES, STUDY_FEATURES
 from cabstand.sources.parquet import read_parquet
@@ -53,6 +54,24 @@ def test_runs_are_logged_and_registered_versions_are_kept(spark, tmp_path):
         assert validation_errors(scored).rmse == pytest.approx(record.rmse)
 
 
+def test_compared_settings_share_one_binning_and_fit_as_they_do_alone(spark, tmp_path, monkeypatch):
+    def counted(*arguments):
+        binnings.append(bin_table(*arguments))
+        return binnings[-1]
+
+    store = FeatureStore(spark, f"{tmp_path}/store")
+    store.replace(finished_trip_features(table(spark, varied_trips(500))))
+    registry, data = ModelRegistry(spark, f"{tmp_path}/models"), TrainingData(store.path)
+    candidates = [BoostingSettings(5, learning_rate=rate, num_leaves=4) for rate in (0.2, 0.1)]
+    binnings, bin_table = [], histograms.bin_table
+    monkeypatch.setattr(histograms, "bin_table", counted)
+    monkeypatch.setattr(histograms, "ROUNDS_PER_CHECKPOINT", 2)
+    errors = {run.learning_rate: run.rmse for run in compare_settings(registry, data, candidates)}
+    assert len(binnings) == 1
+    for settings in candidates:
+        assert errors[settings.learning_rate] == train_model(registry, data, settings).rmse
+
+
 @pytest.mark.parametrize("uri", ["models:/eta/1", "models:/eta/latest", "runs:/none", "eta"])
 def test_an_unknown_model_is_reported(spark, tmp_path, uri):
     with pytest.raises(LookupError, match="no model"):
