@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -51,22 +51,24 @@ class Router:
             end = _list_tests(tree, 1, self._width * _WORD, tests)
             self._words.append(range(self._width, math.ceil(end / _WORD)))
             self._width = self._words[-1].stop
-        self._tables = {name: _tabulate(found, self._width) for name, found in tests.items()}
+        self.cuts, self._tables = {}, {}
+        for name, found in tests.items():
+            self.cuts[name], self._tables[name] = _tabulate(found, self._width)
 
     def route(self, columns: Mapping[str, np.ndarray], rows: int) -> Iterator[np.ndarray]:
         """Per tree, each row's place in :func:`leaves_of`. Absent columns count as missing."""
-        lookups = [
-            (table, np.searchsorted(cuts, columns[name]))
-            for name, (cuts, table) in self._tables.items()
-            if name in columns
-        ]
+        tested = self.cuts.keys() & columns.keys()
+        return self.look_up({n: np.searchsorted(self.cuts[n], columns[n]) for n in tested}, rows)
+
+    def look_up(self, ranks: Mapping[str, np.ndarray], rows: int) -> Iterator[np.ndarray]:
+        """As :meth:`route`, from how many of its feature's ``cuts`` lie below each value."""
         places = np.empty((self._width, rows), dtype=np.uint8)
         step = max(_WORDS_IN_CACHE // max(self._width, 1), 1)
         for start in range(0, rows, step):
             chunk = slice(start, min(start + step, rows))
             bits = np.full((chunk.stop - start, self._width), _ALL_BITS, dtype=np.uint64)
-            for table, entries in lookups:
-                bits &= table.take(entries[chunk], axis=0)
+            for name, entries in ranks.items():
+                bits &= self._tables[name].take(entries[chunk], axis=0)
             # Counts the zeros under a word's lowest set bit, and gives 64 for an empty word.
             places[:, chunk] = np.bitwise_count(~bits & (bits - 1)).T
 
@@ -77,6 +79,32 @@ class Router:
             yield place
 
 
+class RouterChain:
+    """Routers for one block of trees after another, which share one search for each value."""
+
+    def __init__(self, blocks: Iterable[Sequence[Tree]]) -> None:
+        self._routers, self._cuts = list(map(Router, blocks)), {}
+        for router in self._routers:
+            for name, cuts in router.cuts.items():
+                self._cuts[name] = np.union1d(self._cuts.get(name, ()), cuts)
+
+    def route(self, columns: Mapping[str, np.ndarray], rows: int) -> Iterator[np.ndarray]:
+        """As :meth:`Router.route`, for the trees of all blocks."""
+        # A value goes where the next cut goes, so a router has only to place the cuts that occur.
+        rounded = {}
+        for name in self._cuts.keys() & columns.keys():
+            cuts = self._cuts[name]
+            found, places = np.unique(np.searchsorted(cuts, columns[name]), return_inverse=True)
+            rounded[name] = cuts[found], places
+        for router in self._routers:
+            ranks = {
+                name: np.searchsorted(router.cuts[name], values).take(places)
+                for name, (values, places) in rounded.items()
+                if name in router.cuts
+            }
+            yield from router.look_up(ranks, rows)
+
+
 def _list_tests(tree: Tree, number: int, first_bit: int, tests: dict[str, list]) -> int:
     """File each test under its feature, with the bits on its left. Return the next free bit."""
     node = tree.get(number, EMPTY_LEAF)

@@ -3,14 +3,14 @@
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.models.routing import EMPTY_LEAF, Node, Router, Tree, leaves_of
+from cabstand.models.routing import EMPTY_LEAF, Node, RouterChain, Tree, leaves_of
 from cabstand.operators.columns import numeric_columns, small_table
 from cabstand.schema import PREDICTION
 from cabstand.scratch import collect_bounded
@@ -105,12 +105,11 @@ def predict_with_each(models: Mapping[int, TreeEnsemble], df: DataFrame) -> Data
 def _sum_trees(
     trees: Sequence[Tree], names: Sequence[str], batches: Iterator[tuple[pa.Array, ...]]
 ) -> Iterator[pa.Array]:
-    routers = [Router(block) for block in batched(trees, TREES_PER_ROUTER)]
+    routers = RouterChain(batched(trees, TREES_PER_ROUTER))
     worth = [np.array([tree.get(n, EMPTY_LEAF).value for n in leaves_of(tree)]) for tree in trees]
     for batch in batches:
         columns = {name: array.to_numpy(zero_copy_only=False) for name, array in zip(names, batch)}
         total = np.zeros(len(batch[0]))
-        routes = chain.from_iterable(router.route(columns, len(total)) for router in routers)
-        for leaf_values, reached in zip(worth, routes):
+        for leaf_values, reached in zip(worth, routers.route(columns, len(total))):
             total += leaf_values.take(reached)
         yield pa.array(total)

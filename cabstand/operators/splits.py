@@ -72,12 +72,22 @@ def split_at_random(
     The rows are shuffled by a seeded hash of their id, or of their content if they have none,
     and then dealt out like cards. Copies follow one another, so they are split in proportion too.
     """
-    share = F.lit(_exact_share(fraction))
+    share = _exact_share(fraction)
     identity = F.col("id") if "id" in df.columns else content_hash(df)
     hashed = df.withColumn("_shuffle", F.xxhash64(F.lit(seed), identity))
     shuffled = number_rows(hashed, [F.col("_shuffle")]).rows.drop("_shuffle")
-    row_no = F.col(ROW_NO)
-    return _with_subset(shuffled, F.ceil(row_no * share) > F.ceil((row_no - 1) * share))
+    return _with_subset(shuffled, _is_dealt(share))
+
+
+def _is_dealt(share: Decimal) -> Column:
+    """Whether the ``share`` of the rows so far, rounded up, grows with this row.
+
+    Every scan of a split table works this out anew, which is many times faster in whole numbers.
+    """
+    row_no, (dealt, out_of) = F.col(ROW_NO), share.as_integer_ratio()
+    if dealt * out_of >= 2**63:
+        return F.ceil(row_no * F.lit(share)) > F.ceil((row_no - 1) * F.lit(share))
+    return F.pmod(row_no % out_of * dealt - 1, F.lit(out_of)) < dealt
 
 
 def _exact_share(fraction: float) -> Decimal:

@@ -1,4 +1,5 @@
 import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,17 @@ def test_the_training_matrix_keeps_rows_with_missing_features_or_times(spark):
 def test_an_impossible_fraction_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         splits.split_at_random(table(spark, []), 20)
+
+
+@pytest.mark.parametrize("fraction", [0.2, 0.35, 0.999, 0.123456789, 1 / 3, 1e-12])
+def test_a_row_validates_whenever_the_share_so_far_grows(spark, fraction):
+    split = splits.split_at_random(columns(spark, x=range(300)), fraction)
+    due = [math.ceil(no * Fraction(str(fraction))) for no in range(301)]
+    expected = [no for no in range(1, 301) if due[no] > due[no - 1]]
+    assert values(validating(split), "row_no") == expected
+
+
+def test_reading_a_random_split_takes_no_decimal_arithmetic(spark, capsys):
+    splits.split_at_random(columns(spark, x=range(10))).explain()
+    plan = capsys.readouterr().out
+    assert splits.VALIDATION in plan and "decimal(" not in plan

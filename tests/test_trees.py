@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,7 +7,7 @@ from hypothesis import strategies as st
 from cabstand.models.boosting import fit_boosted_trees
 from cabstand.models.boosting_settings import BoostingSettings
 from cabstand.models.routing import EMPTY_LEAF, Node, Router, leaves_of
-from cabstand.models.trees import TreeEnsemble, predict_with_each
+from cabstand.models.trees import TreeEnsemble, _sum_trees, predict_with_each
 from cabstand.operators.splits import TRAIN, VALIDATION
 from cabstand.schema import LABEL
 from tests.builders import INF, NAN, columns, tuples
@@ -47,6 +48,26 @@ def test_routing_agrees_with_walking_each_tree(sizes):
         assert [leaves[place] for place in reached] == [walk(tree, row) for row in rows]
 
 
+def test_a_value_is_searched_for_once_however_many_trees_score_it(monkeypatch):
+    def counted(cuts, values, **options):
+        searched.append(np.size(values))
+        return search(cuts, values, **options)
+
+    random = np.random.default_rng(0)
+    trees = [random_tree(random, 4) for _ in range(300)]
+    trees += [stump("a", cut, 1.0, 2.0) for cut in np.linspace(0, 7, 70).tolist()]
+    trees = [tree | {no: Node(None, random.random()) for no in leaves_of(tree)} for tree in trees]
+    batch = {name: random.choice([NAN, -INF, INF, 2.5, 0.5, *range(8)], 600) for name in "abc"}
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", counted)
+    [totals] = _sum_trees(trees, list(batch), [tuple(map(pa.array, batch.values()))])
+
+    rows = [dict(zip(batch, map(float, row))) for row in zip(*batch.values())]
+    expected = [sum(tree[walk(tree, row)].value for tree in trees) for row in rows]
+    assert totals.to_pylist() == pytest.approx(expected, rel=1e-12)
+    assert sum(searched) < 1.2 * len(batch) * len(rows)
+
+
 def test_missing_absent_and_text_features_go_left(spark):
     trees = [stump("x", 2, 1, 2), stump("X", 0, 10, 20), stump("text", 0, 100, 200)]
     rows = columns(spark, no=[1, 2, 3, 4], x=[2, 2.1, NAN, None], text=["5"] * 4)
